@@ -39,7 +39,7 @@ def previous_row(
     prefix: str = "prev_",
     bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Add ``prefix + v`` for each ``v`` in ``values``: the values of the
+    """Add ``prefix + c`` for each ``c`` in ``order`` and ``values``: the
     previous row of the same key in ``order`` (``order`` must start with
     ``time_col``), NULL for a key's first row.  Also adds ``prefix + 'exists'``.
     """
@@ -59,8 +59,8 @@ def previous_row(
     joined = scanned.join(carry, [*keys, _BUCKET], "inner")
     prev = F.coalesce(F.col("_prev_in"), F.col("_carry"))
     out = joined.withColumn(prefix + "exists", prev.isNotNull())
-    for v in values:
-        out = out.withColumn(prefix + v, prev[v])
+    for c in carried:
+        out = out.withColumn(prefix + c, prev[c])
     return out.drop("_prev_in", "_carry", _BUCKET)
 
 
