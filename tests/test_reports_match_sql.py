@@ -3,7 +3,7 @@ over the same tables (order ignored), on the regular and the odd tables."""
 
 import pytest
 
-from fleetdeck.plans import dispatch, riders, telemetry
+from fleetdeck.plans import alerts, congestion, dispatch, doors, riders, sensors, telemetry
 from tests.oracle import assert_matches
 
 CASES = {
@@ -37,6 +37,29 @@ CASES = {
 }
 
 
+CASES.update({
+    "sensor_drift": (sensors.sensor_drift_job, sensors.SENSOR_DRIFT_SQL),
+    "sensor_drift_all": (sensors.sensor_drift_all_job, sensors.SENSOR_DRIFT_ALL_SQL),
+    "latest_sensor_readings": (sensors.latest_sensor_readings_job, sensors.LATEST_SENSOR_READINGS_SQL),
+    "latest_co2_reading": (sensors.latest_co2_reading_job, sensors.LATEST_CO2_READING_SQL),
+    "battery_daily_average": (sensors.battery_daily_average_job, sensors.BATTERY_DAILY_AVERAGE_SQL),
+    "total_mileage": (sensors.total_mileage_job, sensors.TOTAL_MILEAGE_SQL),
+    "sensor_daily_stats": (sensors.sensor_daily_stats_job, sensors.SENSOR_DAILY_STATS_SQL),
+    "sensor_spike_readings": (sensors.sensor_spike_readings_job, sensors.SENSOR_SPIKE_READINGS_SQL),
+    "congestion_hourly_profile": (congestion.congestion_hourly_profile_job, congestion.CONGESTION_HOURLY_PROFILE_SQL),
+    "daily_top_congested_segments": (
+        congestion.daily_top_congested_segments_job, congestion.DAILY_TOP_CONGESTED_SEGMENTS_SQL),
+    "segment_congestion_refresh": (
+        congestion.segment_congestion_refresh_job, congestion.SEGMENT_CONGESTION_REFRESH_SQL),
+    "door_current_state": (doors.door_current_state_job, doors.DOOR_CURRENT_STATE_SQL),
+    "door_open_sessions": (doors.door_open_sessions_job, doors.DOOR_OPEN_SESSIONS_SQL),
+    "door_open_while_moving": (doors.door_open_while_moving_job, doors.DOOR_OPEN_WHILE_MOVING_SQL),
+    "alert_counts_by_type": (alerts.alert_counts_by_type_job, alerts.ALERT_COUNTS_BY_TYPE_SQL),
+    "alert_type_share": (alerts.alert_type_share_job, alerts.ALERT_TYPE_SHARE_SQL),
+    "alert_locations": (alerts.alert_locations_job, alerts.ALERT_LOCATIONS_SQL),
+})
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_report_matches_sql(spark, request, folder, name):
