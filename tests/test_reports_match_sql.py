@@ -3,7 +3,7 @@ over the same tables (order ignored), on the regular and the odd tables."""
 
 import pytest
 
-from fleetdeck.plans import alerts, congestion, dispatch, doors, riders, sensors, telemetry
+from fleetdeck.plans import alerts, congestion, dispatch, doors, ingest, planning, quality, riders, sensors, telemetry
 from tests.oracle import assert_matches
 
 CASES = {
@@ -57,6 +57,14 @@ CASES.update({
     "alert_counts_by_type": (alerts.alert_counts_by_type_job, alerts.ALERT_COUNTS_BY_TYPE_SQL),
     "alert_type_share": (alerts.alert_type_share_job, alerts.ALERT_TYPE_SHARE_SQL),
     "alert_locations": (alerts.alert_locations_job, alerts.ALERT_LOCATIONS_SQL),
+    "route_daily_revenue": (planning.route_daily_revenue_job, planning.ROUTE_DAILY_REVENUE_SQL),
+    "route_load_factor_daily": (planning.route_load_factor_daily_job, planning.ROUTE_LOAD_FACTOR_DAILY_SQL),
+    "revenue_hierarchy_totals": (planning.revenue_hierarchy_totals_job, planning.REVENUE_HIERARCHY_TOTALS_SQL),
+    "relational_integrity_report": (quality.relational_integrity_report_job, quality.RELATIONAL_INTEGRITY_REPORT_SQL),
+    "seat_conflicts": (quality.seat_conflicts_job, quality.SEAT_CONFLICTS_SQL),
+    "ticket_load": (quality.ticket_load_job, quality.TICKET_LOAD_SQL),
+    "telemetry_ingest": (ingest.telemetry_ingest_job, ingest.TELEMETRY_INGEST_SQL),
+    "alert_ingest": (ingest.alert_ingest_job, ingest.ALERT_INGEST_SQL),
 })
 
 
