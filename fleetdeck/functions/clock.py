@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # Spark setting that fixes the clock of saved runs (see job_as_of).
 AS_OF_CONF = "fleetdeck.as_of"
 # Clock of saved runs when the setting is absent: the present of the fleet's
-# reference data set, so saved reports are reproducible.
+# sample data set, so saved reports are reproducible.
 SAVED_RUN_AS_OF = "2026-04-30 12:00:00"
 
 

@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 
 from fleetdeck.plans import admin
-from tests.oracle import assert_matches, rows_of
+from tests.sqlcheck import assert_matches, rows_of
 
 AS_OF = "2026-04-30 12:00:00"
 

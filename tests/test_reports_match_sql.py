@@ -4,7 +4,7 @@ over the same tables (order ignored), on the regular and the odd tables."""
 import pytest
 
 from fleetdeck.plans import alerts, congestion, dispatch, doors, ingest, planning, quality, riders, sensors, telemetry
-from tests.oracle import assert_matches
+from tests.sqlcheck import assert_matches
 
 CASES = {
     "remaining_seats": (riders.remaining_seats_job, riders.REMAINING_SEATS_SQL),

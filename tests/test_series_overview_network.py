@@ -7,7 +7,7 @@ import pytest
 from fleetdeck.plans import network, overview, series
 from fleetdeck.sources.tables import FleetTables
 from fleetdeck.sources.timeseries import read_range
-from tests.oracle import assert_matches, rows_of, run_sql
+from tests.sqlcheck import assert_matches, rows_of, run_sql
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

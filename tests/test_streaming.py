@@ -6,7 +6,7 @@ import pytest
 
 from fleetdeck.streaming import jobs
 from fleetdeck.streaming.sources import stream_table
-from tests.oracle import assert_matches, rows_of
+from tests.sqlcheck import assert_matches, rows_of
 
 CASES = {
     "telemetry_stream_ingest": (jobs.telemetry_stream_ingest_job, jobs.TELEMETRY_STREAM_INGEST_SQL),
