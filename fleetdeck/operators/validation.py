@@ -78,11 +78,16 @@ def sensor_rules() -> list[Rule]:
 
 
 def passes(rules: Sequence[Rule]) -> Column:
-    """True exactly when every rule holds (NULL counts as failure)."""
-    cond = F.lit(True)
+    """Filter condition that keeps a row exactly when every rule holds.
+
+    A plain conjunction: as a filter a NULL result drops the row like false,
+    and unlike a ``coalesce`` per rule it lets Catalyst push the range and
+    equality parts of the rules into the Parquet scan.
+    """
+    cond = None
     for _, rule in rules:
-        cond = cond & F.coalesce(rule, F.lit(False))
-    return cond
+        cond = rule if cond is None else cond & rule
+    return F.lit(True) if cond is None else cond
 
 
 def violations(rules: Sequence[Rule]) -> Column:
