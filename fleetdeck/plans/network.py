@@ -62,3 +62,21 @@ WITH RECURSIVE e AS (
 )
 SELECT node AS stop_id, d AS distance_m FROM walk
 """
+
+STOP_CONNECTED_COMPONENTS_SQL = """
+WITH RECURSIVE n AS (
+  SELECT stop_id AS node FROM route_stop WHERE stop_id IS NOT NULL
+  UNION SELECT from_stop_id FROM road_segment WHERE from_stop_id IS NOT NULL
+  UNION SELECT to_stop_id FROM road_segment WHERE to_stop_id IS NOT NULL
+), e AS (
+  SELECT from_stop_id AS a, to_stop_id AS b FROM road_segment WHERE from_stop_id IS NOT NULL AND to_stop_id IS NOT NULL
+  UNION SELECT to_stop_id, from_stop_id FROM road_segment WHERE from_stop_id IS NOT NULL AND to_stop_id IS NOT NULL
+), lab(node, comp) USING KEY (node) AS (
+  SELECT node, node FROM n
+  UNION
+  SELECT e.b, MIN(lab.comp) FROM lab JOIN e ON e.a = lab.node
+  LEFT JOIN recurring.lab AS known ON known.node = e.b
+  GROUP BY e.b HAVING MIN(lab.comp) < MIN(known.comp)
+)
+SELECT node AS stop_id, comp AS component_id FROM lab
+"""
