@@ -6,8 +6,8 @@ into buckets one interval wide: a left row at time t can only match right rows
 in the bucket of ``t - within`` up to the bucket of ``t`` (two buckets), so the
 left rows are expanded to those buckets and joined on ``(key, bucket)`` - an
 equi-join that hashes a hot key's rows across many tasks.  The newest match per
-left row is then picked by a ``max(struct)`` aggregate.  No per-key sort of the
-large side, no Python.
+left row is then picked by a ``max(struct)`` aggregate and joined back to the
+left rows.  No per-key sort of the large side, no Python.
 """
 
 from __future__ import annotations
@@ -71,16 +71,20 @@ def asof_join(
         & (rt >= lt - within)
         & (rt <= lt)
     )
-    joined = l.join(r, cond, "left")
     match = F.struct(
         F.col("_r_time").alias(right_time),
         *[F.col(f"_r_{c}").alias(c) for c in payload if c != right_time],
     )
-    best = F.max(F.when(F.col("_r_time").isNotNull(), match)).alias("_match")
-    # Every expanded copy of a left row carries the same left columns.
-    row = F.any_value(F.struct(*[F.col(c) for c in lcols])).alias("_left")
-    picked = joined.groupBy(F.col(left_key).alias("_l_key")).agg(row, best)
-    wanted = [right_time, *[c for c in right_payload if c != right_time]]
-    return picked.select(
-        *[F.col("_left")[c].alias(c) for c in lcols], *[F.col("_match")[c].alias(prefix + c) for c in wanted]
+    # An inner join lets Spark broadcast whichever side is small at run time
+    # (usually the left rows), so the large right side is probed in place
+    # rather than shuffled; the best match per left row is then joined back
+    # to the left rows, which keeps those without a match.
+    best = (
+        l.select(left_key, "_l_by", "_l_time", "_bucket")
+        .join(r, cond, "inner")
+        .groupBy(F.col(left_key).alias("_l_key"))
+        .agg(F.max(match).alias("_match"))
     )
+    wanted = [right_time, *[c for c in right_payload if c != right_time]]
+    out = left.join(best, left[left_key] == best["_l_key"], "left")
+    return out.select(*[left[c] for c in lcols], *[F.col("_match")[c].alias(prefix + c) for c in wanted])

@@ -153,17 +153,26 @@ def stop_pair_availability(
     offered between them and their seats left in total.
 
     The pair table comes from the fixed route layout (stops per route squared),
-    so it does not grow with trips or tickets; each trip meets only its own
-    route's pairs.
+    so it does not grow with trips or tickets, and trips meet it as counts
+    per (route, capacity, seated tickets).
     """
     pairs = stop_pairs(route_stop).where(F.col("from_stop") != F.col("to_stop"))
-    return (
+    # Trips differ here only by route, capacity and seated tickets, so they
+    # are counted per such combination before meeting the stop pairs.
+    kinds = (
         _upcoming_trips(trip, route, vehicle, ticket, as_of)
-        .join(pairs, "route_id")
+        .groupBy("route_id", "max_capacity", "valid_seats")
+        .agg(F.count(F.lit(1)).alias("_trips"))
+    )
+    return (
+        kinds.join(pairs, "route_id")
         .withColumn("available_seats", _seats_left())
         .where(F.col("available_seats") > 0)
         .groupBy("from_stop", "to_stop")
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum("available_seats").cast("bigint").alias("seats"))
+        .agg(
+            F.sum("_trips").cast("bigint").alias("trips"),
+            F.sum(F.col("_trips") * F.col("available_seats")).cast("bigint").alias("seats"),
+        )
     )
 
 
