@@ -1,11 +1,16 @@
-"""Time arithmetic on ``timestamp_ntz`` columns that holds in any session time zone."""
+"""Time arithmetic on ``timestamp_ntz`` columns that holds in any session time zone.
+
+A ``timestamp_ntz`` is a wall-clock reading (here: UTC wall time).  Its fields
+- date, hour, minute, second with fraction - do not depend on the session
+zone, so epoch arithmetic is built from them rather than from a cast to a
+zoned timestamp, which would shift around daylight-saving changes.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _col(c) -> Column:
@@ -13,8 +18,16 @@ def _col(c) -> Column:
 
 
 def epoch_micros(c) -> Column:
-    """Microseconds since 1970-01-01 of a UTC wall-time ``timestamp_ntz``."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(c))
+    """Microseconds since 1970-01-01 00:00 of a wall-time ``timestamp_ntz``."""
+    ts = _col(c)
+    days = F.unix_date(F.to_date(ts)).cast("bigint")
+    seconds = F.extract(F.lit("SECOND"), ts)  # decimal(8,6): seconds with microseconds
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
 
 
 def seconds_between(start, end) -> Column:
