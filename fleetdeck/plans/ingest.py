@@ -52,10 +52,14 @@ def store_validated(
     quarantine_path: str,
     time_col: str = "ts",
     strict: bool = False,
+    cluster_by: str = "vehicle_id",
 ) -> None:
     """Write accepted rows (without reasons) partitioned by UTC ``day`` of
     ``time_col``, and rejected rows with ``violations`` to quarantine.
 
+    Accepted rows are range-partitioned on (day, ``cluster_by``, time) before
+    the write, so each task writes a sorted slice of one day: few large files
+    per day, and a vehicle sending most of a day's rows is split over tasks.
     With ``strict=True`` a single count of rejected rows runs first and any
     rejection raises ``RejectedRowsError`` before anything is written.
     """
@@ -64,8 +68,9 @@ def store_validated(
         bad = rejected.count()
         if bad:
             raise RejectedRowsError(f"{bad} rows break the declared rules; nothing was written")
-    write_table(accepted.withColumn("day", day_of(time_col)), accepted_path, partition_by=["day"],
-                sort_within=["day", time_col])
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = accepted.withColumn("day", day_of(time_col)).repartitionByRange(parts, "day", cluster_by, time_col)
+    write_table(laid_out, accepted_path, partition_by=["day"], sort_within=["day", cluster_by, time_col])
     write_table(rejected, quarantine_path)
 
 

@@ -27,15 +27,16 @@ def series_layout(df: DataFrame, series_key: str, time_col: str, values: list[st
 def write_series(df: DataFrame, path: str, series_key: str, time_col: str, files_per_day: int | None = None) -> None:
     """Write a series laid out by :func:`series_layout` to ``path``.
 
-    Rows are range-partitioned on (day, key) so each task writes a contiguous
-    slice of one or a few days - few, large, sorted files instead of one file
-    per task and day.  ``files_per_day`` sets the number of range partitions
+    Rows are range-partitioned on (day, key, time) so each task writes a
+    contiguous slice - few, large, sorted files instead of one file per task
+    and day - and a series holding most of a day's rows is still split over
+    several tasks.  ``files_per_day`` sets the number of range partitions
     (default: the session's shuffle partitions).
     """
     spark = df.sparkSession
     parts = files_per_day or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartitionByRange(parts, "day", series_key)
+        df.repartitionByRange(parts, "day", series_key, time_col)
         .sortWithinPartitions("day", series_key, time_col)
         .write.mode("overwrite")
         .partitionBy("day")
