@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdeck.functions.clock import as_of_value, cutoff, job_as_of, ts_literal
+from fleetdeck.functions.clock import job_as_of
+from fleetdeck.operators.filters import filter_on_date, filter_since
 from fleetdeck.operators.topk import top_k
 from fleetdeck.sources.tables import FleetTables
 
@@ -16,12 +15,7 @@ def vehicles_in_progress_today(vehicle: DataFrame, trip: DataFrame, as_of=None)
     """One row per IN_PROGRESS trip scheduled on the UTC date of ``as_of``,
     with its vehicle's position; a vehicle with two such trips shows twice.
     The day is a half-open timestamp range, so the filter reaches the scan."""
-    day = as_of_value(as_of).replace(hour=0, minute=0, second=0, microsecond=0)
-    today = trip.where(
-        (F.col("status") == "IN_PROGRESS")
-        & (F.col("sched_start") >= ts_literal(day))
-        & (F.col("sched_start") < ts_literal(day + dt.timedelta(days=1)))
-    ).select("vehicle_id")
+    today = filter_on_date(trip.where(F.col("status") == "IN_PROGRESS"), "sched_start", as_of).select("vehicle_id")
     return today.join(vehicle, "vehicle_id").select("vehicle_id", "plate", "lon", "lat", "updated_at")
 
 
@@ -37,7 +31,7 @@ def congested_segments(road_segment: DataFrame, threshold: float = 1.8) -> DataF
 def live_vehicle_load(vehicle: DataFrame, trip: DataFrame, route: DataFrame, minutes: float = 5, as_of=None) -> DataFrame:
     """Trips in progress whose vehicle reported strictly after ``as_of - minutes``,
     with position and load, ordered by route name then start (NULLs last)."""
-    fresh = vehicle.where(F.col("updated_at") > cutoff(as_of, minutes=minutes)).select(
+    fresh = filter_since(vehicle, "updated_at", as_of, inclusive=False, minutes=minutes).select(
         "vehicle_id", "plate", "lon", "lat", "current_load", "max_capacity"
     )
     running = trip.where(F.col("status") == "IN_PROGRESS").select("vehicle_id", "route_id", "direction", "sched_start")
@@ -67,7 +61,7 @@ def top_congested_segments(road_congestion_ts: DataFrame, minutes: float = 5, k:
     """The ``k`` segments with the highest mean factor since ``as_of - minutes``;
     ties to the lower segment id, NULL means and NULL ids last."""
     means = (
-        road_congestion_ts.where(F.col("ts") >= cutoff(as_of, minutes=minutes))
+        filter_since(road_congestion_ts, "ts", as_of, minutes=minutes)
         .groupBy("segment_id")
         .agg(F.avg("congestion_fact").alias("avgCF"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetdeck.functions.clock import cutoff, job_as_of
 from fleetdeck.functions.time import day_of
+from fleetdeck.operators.filters import global_sum
 from fleetdeck.operators.latest import latest_per_key
 from fleetdeck.sources.tables import FleetTables
 
@@ -76,12 +77,10 @@ def battery_daily_average(sensor_reading: DataFrame, sensor_id: int = 3, days: f
 def total_mileage(sensor_reading: DataFrame, sensor_id: int = 7, hours: float = 24, as_of=None) -> DataFrame:
     """Plain sum of one distance-increment sensor since ``as_of - hours``:
     one row (0 if every value is NULL) when it has readings, else none."""
-    return (
-        sensor_reading.where((F.col("sensor_id") == F.lit(sensor_id)) & (F.col("ts") >= cutoff(as_of, hours=hours)))
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_s"))
-        .where(F.col("_n") > 0)
-        .select(F.coalesce("_s", F.lit(0.0)).alias("totalKm"))
+    readings = sensor_reading.where(
+        (F.col("sensor_id") == F.lit(sensor_id)) & (F.col("ts") >= cutoff(as_of, hours=hours))
     )
+    return global_sum(readings, "value", "totalKm", rows_required=True)
 
 
 def sensor_daily_stats(sensor_reading: DataFrame) -> DataFrame:
