@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fleetdeck.functions.clock import as_of_value, cutoff, job_as_of, ts_literal
 from fleetdeck.functions.time import day_of, utc_hour
 from fleetdeck.operators.topk import top_k_per_group
-from fleetdeck.sources.tables import FleetTables
+from fleetdeck.sources.lake import replace_table
+from fleetdeck.sources.tables import TABLE_SCHEMAS, FleetTables
 
 
 def _measured(road_congestion_ts: DataFrame) -> DataFrame:
@@ -62,6 +63,16 @@ def segment_congestion_refresh(road_segment: DataFrame, road_congestion_ts: Data
     )
 
 
+def refresh_segment_table(segments_path: str, road_congestion_ts: DataFrame, minutes: float = 5,
+                          as_of=None) -> DataFrame:
+    """Refresh the stored segment table at ``segments_path`` from recent
+    measurements and write it in place; a rerun with the same inputs writes the
+    same rows.  Returns the stored table."""
+    spark = road_congestion_ts.sparkSession
+    current = spark.read.schema(TABLE_SCHEMAS["road_segment"]).parquet(segments_path)
+    return replace_table(segment_congestion_refresh(current, road_congestion_ts, minutes, as_of), segments_path)
+
+
 def congestion_forecast(road_congestion_ts: DataFrame, horizon_hours: int = 6, history_days: float = 28,
                         as_of=None) -> DataFrame:
     """Forecast each segment's factor for the next ``horizon_hours`` whole

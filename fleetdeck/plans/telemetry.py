@@ -17,7 +17,8 @@ from fleetdeck.operators.latest import latest_per_key
 from fleetdeck.operators.sequence import count_before, previous_row
 from fleetdeck.operators.topk import nan_low
 from fleetdeck.operators.validation import accepted_rows, telemetry_rules
-from fleetdeck.sources.tables import FleetTables
+from fleetdeck.sources.lake import replace_table
+from fleetdeck.sources.tables import TABLE_SCHEMAS, FleetTables
 
 TELEMETRY_COLUMNS = ["_id", "vehicle_id", "ts", "speed", "temp", "battery", "lon", "lat"]
 NAN = float("nan")
@@ -112,6 +113,16 @@ def vehicle_position_merge(vehicle: DataFrame, telemetry: DataFrame, as_of=None)
     )
 
 
+def merge_vehicle_positions(vehicle_path: str, telemetry: DataFrame, as_of=None) -> DataFrame:
+    """Advance the stored vehicle table at ``vehicle_path`` to the newest valid
+    positions and write it in place (through a reliable checkpoint, so the
+    table being read is never overwritten while it is still needed).  A rerun
+    with the same inputs writes the same rows.  Returns the stored table."""
+    spark = telemetry.sparkSession
+    current = spark.read.schema(TABLE_SCHEMAS["vehicle"]).parquet(vehicle_path)
+    return replace_table(vehicle_position_merge(current, telemetry, as_of), vehicle_path)
+
+
 # ------------------------------------------------------------------ rollups
 
 def telemetry_minute_rollup(telemetry: DataFrame) -> DataFrame:

@@ -144,11 +144,24 @@ def test_merge_replaces_table_in_place_and_rerun_changes_nothing(spark, sf001):
     work = tempfile.mkdtemp(prefix="merge-")
     t = FleetTables(spark, sf001)
     write_table(t.vehicle, work + "/vehicle")
+    write_table(t.road_segment, work + "/segments")
     for _ in range(2):
-        current = spark.read.schema(t.vehicle.schema).parquet(work + "/vehicle")
-        replace_table(telemetry.vehicle_position_merge(current, t.vehicle_telemetry, as_of=T0), work + "/vehicle")
-    stored = spark.read.parquet(work + "/vehicle").select(*t.vehicle.columns)
-    assert_matches(stored, sf001, telemetry.VEHICLE_POSITION_MERGE_SQL)
+        telemetry.merge_vehicle_positions(work + "/vehicle", t.vehicle_telemetry, as_of=T0)
+        congestion.refresh_segment_table(work + "/segments", t.road_congestion_ts, as_of=T0)
+        stored = spark.read.parquet(work + "/vehicle").select(*t.vehicle.columns)
+        assert_matches(stored, sf001, telemetry.VEHICLE_POSITION_MERGE_SQL)
+        segments = spark.read.parquet(work + "/segments").select(*t.road_segment.columns)
+        assert_matches(segments, sf001, congestion.SEGMENT_CONGESTION_REFRESH_SQL)
+
+
+def test_replace_table_keeps_rows_when_reading_itself(spark, odd):
+    work = tempfile.mkdtemp(prefix="replace-")
+    t = FleetTables(spark, odd)
+    write_table(t.users, work + "/users")
+    current = spark.read.parquet(work + "/users")
+    replace_table(current.where("card_balance IS NULL OR card_balance >= 0"), work + "/users")
+    assert spark.read.parquet(work + "/users").count() == t.users.where(
+        "card_balance IS NULL OR card_balance >= 0").count()
 
 
 def test_saved_query_runs_by_name_with_parameters(spark, sf001):
