@@ -90,10 +90,11 @@ def congestion_forecast(road_congestion_ts: DataFrame, horizon_hours: int = 6, h
         (F.col("ts") >= cutoff(moment, days=history_days)) & (F.col("ts") <= ts_literal(moment))
     )
     hourly = history.groupBy("segment_id", utc_hour("ts").alias("hour_of_day")).agg(
-        F.avg("congestion_fact").alias("_hour_mean"), F.count(F.lit(1)).alias("_hour_n")
-    )
-    overall = history.groupBy("segment_id").agg(
-        F.avg("congestion_fact").alias("_mean"), F.count(F.lit(1)).alias("_n")
+        F.sum("congestion_fact").alias("_hour_sum"), F.count(F.lit(1)).alias("_hour_n")
+    ).withColumn("_hour_mean", F.col("_hour_sum") / F.col("_hour_n"))
+    # The segment's overall mean comes from its hourly sums: one pass over history.
+    overall = hourly.groupBy("segment_id").agg(
+        (F.sum("_hour_sum") / F.sum("_hour_n")).alias("_mean"), F.sum("_hour_n").alias("_n")
     )
     steps = overall.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(horizon_hours - 1)))).withColumn(
         "forecast_ts", ts_literal(start) + F.make_dt_interval(F.lit(0), F.col("_step"))
@@ -103,7 +104,7 @@ def congestion_forecast(road_congestion_ts: DataFrame, horizon_hours: int = 6, h
         "forecast_ts",
         "hour_of_day",
         F.coalesce("_hour_mean", "_mean").alias("forecast_cf"),
-        F.coalesce("_hour_n", "_n").alias("samples"),
+        F.coalesce("_hour_n", "_n").cast("bigint").alias("samples"),
     )
 
 

@@ -87,10 +87,11 @@ def revenue_hierarchy_totals(ticket: DataFrame, trip: DataFrame, route: DataFram
 
 def distinct_riders_per_route_approx(ticket: DataFrame, trip: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct riders per route over all tickets (HyperLogLog++).
-    Tickets are first reduced to distinct (trip, rider) pairs."""
-    pairs = ticket.select("trip_id", "user_id").distinct()
+    Sketches absorb repeated riders, so tickets go straight into the join and
+    each task merges its rows into one small sketch per route."""
     return (
-        pairs.join(trip.select("trip_id", "route_id"), "trip_id")
+        ticket.select("trip_id", "user_id")
+        .join(trip.select("trip_id", "route_id"), "trip_id")
         .groupBy("route_id")
         .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("riders_estimate"))
     )
