@@ -53,6 +53,8 @@ def sensor_timeseries_load_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def congestion_timeseries_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store congestion measurements as a per-segment series in a fresh folder
+    and return what was stored."""
     work = scratch_dir(spark, "congestion-series")
     load_congestion_series(FleetTables(spark, tables_dir).road_congestion_ts, f"{work}/series")
     return read_series(spark, f"{work}/series", CONGESTION_SERIES_SCHEMA)

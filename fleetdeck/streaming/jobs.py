@@ -216,6 +216,8 @@ def _run_partials(spark: SparkSession, tables_dir: str, table: str, purpose: str
 
 
 def telemetry_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw telemetry through validation into a day-partitioned table
+    (rejects to quarantine) and return the accepted rows it stored, each once."""
     work = scratch_dir(spark, "telemetry-stream-ingest")
     for q in start_telemetry_ingest(stream_table(spark, tables_dir, "vehicle_telemetry"), f"{work}/telemetry",
                                     f"{work}/quarantine", f"{work}/checkpoint"):
@@ -224,26 +226,34 @@ def telemetry_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def telemetry_window_stats_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle and 5-minute UTC window: readings, mean speed and highest
+    temperature of valid telemetry, maintained from the telemetry stream."""
     out = _run_partials(spark, tables_dir, "vehicle_telemetry", "telemetry-window-stats", telemetry_window_partial)
     return telemetry_window_stats(spark, out)
 
 
 def congestion_alert_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments whose mean congestion in a 5-minute UTC window exceeds 1.8,
+    maintained from the congestion stream."""
     out = _run_partials(spark, tables_dir, "road_congestion_ts", "congestion-alerts", congestion_window_partial)
     return congestion_alerts(spark, out)
 
 
 def alert_counts_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly counts of valid vehicle alerts by type, maintained from the alert stream."""
     out = _run_partials(spark, tables_dir, "vehicle_alerts", "alert-counts", alert_hour_partial)
     return alert_hour_counts(spark, out)
 
 
 def sensor_latest_state_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest reading of every sensor, maintained from readings arriving in any order."""
     out = _run_partials(spark, tables_dir, "sensor_reading", "sensor-latest-state", sensor_state_partial)
     return sensor_latest_state(spark, out)
 
 
 def door_open_alarm_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alarms for doors open longer than 10 minutes or never closed, from door
+    records arriving in any order."""
     out = _run_partials(spark, tables_dir, "door_status", "door-alarms", door_record_partial)
     return door_open_alarms(spark, out)
 
