@@ -1,7 +1,7 @@
 """Column-level helpers: the report clock, time arithmetic and text normalisation."""
 
 from fleetdeck.functions.clock import as_of_value, cutoff, ts_literal, job_as_of
-from fleetdeck.functions.time import day_of, epoch_micros, seconds_between, time_bucket, utc_hour
+from fleetdeck.functions.time import day_of, epoch_micros, minute_of, seconds_between, time_bucket, utc_hour
 from fleetdeck.functions.text import normalized
 
 __all__ = [
@@ -11,6 +11,7 @@ __all__ = [
     "job_as_of",
     "day_of",
     "epoch_micros",
+    "minute_of",
     "seconds_between",
     "time_bucket",
     "utc_hour",

@@ -49,3 +49,10 @@ def day_of(c) -> Column:
 def utc_hour(c) -> Column:
     """UTC hour of day, 0 to 23."""
     return F.hour(_col(c)).cast("int")
+
+
+def minute_of(c) -> Column:
+    """``c`` truncated to the start of its minute, as ``timestamp_ntz``
+    (built from its fields, so no time-zone conversion takes place)."""
+    ts = _col(c)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.lit(0))

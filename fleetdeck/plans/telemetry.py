@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetdeck.functions.clock import as_of_value, cutoff, job_as_of, ts_literal
 from fleetdeck.functions.text import normalized
-from fleetdeck.functions.time import day_of, epoch_micros, seconds_between, utc_hour
+from fleetdeck.functions.time import day_of, epoch_micros, minute_of, seconds_between, utc_hour
 from fleetdeck.operators.latest import latest_per_key
 from fleetdeck.operators.sequence import count_before, previous_row
 from fleetdeck.operators.topk import nan_low
@@ -129,7 +129,7 @@ def telemetry_minute_rollup(telemetry: DataFrame) -> DataFrame:
     """Valid telemetry downsampled to one row per vehicle and UTC minute."""
     return (
         valid_telemetry(telemetry)
-        .groupBy("vehicle_id", F.date_trunc("minute", "ts").cast("timestamp_ntz").alias("minute"))
+        .groupBy("vehicle_id", minute_of("ts").alias("minute"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
             F.avg("speed").alias("avg_speed"),

@@ -204,3 +204,18 @@ def test_hierarchy_children_sum_to_parents(spark):
     assert out[(2, "R1", "OUT", None)] == 3.0 and out[(2, "R1", None, None)] == 4.0
     assert out[(1, None, None, None)] == 8.0
     assert sum(v for k, v in out.items() if k[0] == 3) == sum(v for k, v in out.items() if k[0] == 1) == 15.0
+
+
+def test_time_fields_ignore_the_session_zone(spark):
+    from fleetdeck.functions.time import epoch_micros, minute_of
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2026-03-08 02:30:15.250000",)], "t string").select(
+            F.col("t").cast("timestamp_ntz").alias("t"))
+        row = df.select(minute_of("t").alias("m"), epoch_micros("t").alias("e")).first()
+        assert row.m.isoformat() == "2026-03-08T02:30:00"
+        assert row.e == 1772937015250000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
