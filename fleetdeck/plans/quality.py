@@ -43,6 +43,25 @@ def seat_conflicts(ticket: DataFrame) -> DataFrame:
     )
 
 
+def overbooked_trips(trip: DataFrame, vehicle: DataFrame, ticket: DataFrame) -> DataFrame:
+    """Trips whose valid seated tickets outnumber the vehicle's seats, with
+    the excess: the trips where riders will be left standing or turned away.
+    Tickets are counted per trip before meeting trips and vehicles."""
+    seated = (
+        ticket.where((F.col("status") == "VALID") & F.col("seat_no").isNotNull())
+        .groupBy("trip_id")
+        .agg(F.count(F.lit(1)).alias("valid_seats"))
+    )
+    return (
+        trip.select("trip_id", "route_id", "vehicle_id", "sched_start")
+        .join(vehicle.select("vehicle_id", "max_capacity"), "vehicle_id")
+        .join(seated, "trip_id")
+        .where(F.col("valid_seats") > F.col("max_capacity"))
+        .select("trip_id", "route_id", "vehicle_id", "sched_start", "max_capacity", "valid_seats",
+                (F.col("valid_seats") - F.col("max_capacity")).cast("bigint").alias("excess"))
+    )
+
+
 def ticket_load(ticket: DataFrame) -> DataFrame:
     """Each distinct ticket row once (NULL equal to NULL), values unchanged."""
     return ticket.distinct()
@@ -68,6 +87,11 @@ def seat_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seat_conflicts(FleetTables(spark, tables_dir).ticket)
 
 
+def overbooked_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = FleetTables(spark, tables_dir)
+    return overbooked_trips(t.trip, t.vehicle, t.ticket)
+
+
 def ticket_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ticket_load(FleetTables(spark, tables_dir).ticket)
 
@@ -100,3 +124,11 @@ WHERE status = 'VALID' AND seat_no IS NOT NULL GROUP BY trip_id, seat_no HAVING
 TICKET_LOAD_SQL = """
 SELECT DISTINCT trip_id, user_id, seat_no, status, price, purchase_time FROM ticket
 """
+
+OVERBOOKED_TRIPS_SQL = """
+WITH s AS (SELECT trip_id, COUNT(*) AS n FROM ticket WHERE status = 'VALID' AND seat_no IS NOT NULL GROUP BY trip_id)
+SELECT t.trip_id, t.route_id, t.vehicle_id, t.sched_start, v.max_capacity, s.n AS valid_seats,
+       CAST(s.n - v.max_capacity AS BIGINT) AS excess
+FROM trip t JOIN vehicle v ON v.vehicle_id = t.vehicle_id JOIN s ON s.trip_id = t.trip_id
+WHERE s.n > v.max_capacity
+"""

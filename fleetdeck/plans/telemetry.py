@@ -7,6 +7,8 @@ the rules reach the scan as far as Parquet can take them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -205,6 +207,28 @@ def speed_heatmap(telemetry: DataFrame, days: float = 7, as_of=None) -> DataFram
     return wide.select("vehicle_id", *[F.col(str(h)).alias(f"h{h:02d}") for h in hours])
 
 
+def telemetry_clock_faults(telemetry: DataFrame, as_of=None, past_days: float = 365, future_hours: float = 24
+                           ) -> DataFrame:
+    """Per vehicle, readings whose device clock is implausible: stamped more
+    than ``past_days`` before ``as_of`` (a clock reset to 1970, say) or more
+    than ``future_hours`` after it.  Such readings fall out of every look-back
+    window or land in the wrong day, so devices that send them need service.
+    Vehicles without faulty readings are absent."""
+    moment = as_of_value(as_of)
+    too_old = F.col("ts") < cutoff(moment, days=past_days)
+    too_new = F.col("ts") > ts_literal(moment + dt.timedelta(hours=future_hours))
+    return (
+        telemetry.where(F.col("vehicle_id").isNotNull() & (too_old | too_new))
+        .groupBy("vehicle_id")
+        .agg(
+            F.count_if(too_old).alias("too_old"),
+            F.count_if(too_new).alias("too_new"),
+            F.min("ts").alias("earliest_ts"),
+            F.max("ts").alias("latest_ts"),
+        )
+    )
+
+
 # ------------------------------------------------------------- clean-up
 
 def telemetry_dedup(telemetry: DataFrame) -> DataFrame:
@@ -399,6 +423,10 @@ def speed_heatmap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return speed_heatmap(FleetTables(spark, tables_dir).vehicle_telemetry, as_of=job_as_of(spark))
 
 
+def telemetry_clock_faults_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return telemetry_clock_faults(FleetTables(spark, tables_dir).vehicle_telemetry, as_of=job_as_of(spark))
+
+
 def telemetry_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return telemetry_dedup(FleetTables(spark, tables_dir).vehicle_telemetry)
 
@@ -567,3 +595,14 @@ HEAVY_HITTER_VEHICLES_SQL = """
 WITH c AS (SELECT vehicle_id, COUNT(*) AS n FROM vehicle_telemetry WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id)
 SELECT vehicle_id, n AS rows_estimate FROM c WHERE n >= 0.01 * (SELECT SUM(n) FROM c)
 """
+
+TELEMETRY_CLOCK_FAULTS_SQL = """
+SELECT vehicle_id,
+       COUNT(*) FILTER (WHERE ts < TIMESTAMP '2026-04-30 12:00:00' - INTERVAL 365 DAY) AS too_old,
+       COUNT(*) FILTER (WHERE ts > TIMESTAMP '2026-04-30 12:00:00' + INTERVAL 24 HOUR) AS too_new,
+       MIN(ts) AS earliest_ts, MAX(ts) AS latest_ts
+FROM vehicle_telemetry
+WHERE vehicle_id IS NOT NULL
+  AND (ts < TIMESTAMP '2026-04-30 12:00:00' - INTERVAL 365 DAY OR ts > TIMESTAMP '2026-04-30 12:00:00' + INTERVAL 24 HOUR)
+GROUP BY vehicle_id
+"""

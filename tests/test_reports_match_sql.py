@@ -63,6 +63,8 @@ CASES.update({
     "relational_integrity_report": (quality.relational_integrity_report_job, quality.RELATIONAL_INTEGRITY_REPORT_SQL),
     "seat_conflicts": (quality.seat_conflicts_job, quality.SEAT_CONFLICTS_SQL),
     "ticket_load": (quality.ticket_load_job, quality.TICKET_LOAD_SQL),
+    "overbooked_trips": (quality.overbooked_trips_job, quality.OVERBOOKED_TRIPS_SQL),
+    "telemetry_clock_faults": (telemetry.telemetry_clock_faults_job, telemetry.TELEMETRY_CLOCK_FAULTS_SQL),
     "telemetry_ingest": (ingest.telemetry_ingest_job, ingest.TELEMETRY_INGEST_SQL),
     "alert_ingest": (ingest.alert_ingest_job, ingest.ALERT_INGEST_SQL),
 })
