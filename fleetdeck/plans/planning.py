@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdeck.functions.clock import as_of_value, cutoff, job_as_of, ts_literal
+from fleetdeck.functions.clock import as_of_value, job_as_of, ts_literal
 from fleetdeck.functions.time import day_of
 from fleetdeck.operators.reshape import hierarchy_totals
 from fleetdeck.sources.tables import FleetTables

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetdeck.functions.text import normalized
 from fleetdeck.functions.time import day_of
 from fleetdeck.operators.latest import latest_per_key
 from fleetdeck.operators.validation import alert_rules, split_valid, telemetry_rules, accepted_rows

@@ -2,7 +2,6 @@
 
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from fleetdeck.operators.reshape import flatten_structs, hierarchy_totals, infer_timestamps, pivot_mean

@@ -1,5 +1,4 @@
 import heapq
-import os
 import tempfile
 
 import pytest
