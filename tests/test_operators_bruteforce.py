@@ -67,3 +67,13 @@ def test_latest_per_key_ranks_null_time_lowest(spark):
         "ts", F.col("ts").cast("timestamp_ntz"))
     got = {r["k"]: (r["_id"], r["v"]) for r in latest_per_key(df, ["k"], "ts", ["_id"]).collect()}
     assert got == {1: ("a", 2.0), 2: ("c", 4.0)}
+
+
+def test_ordered_scan_spreads_a_hot_key_over_time_buckets(spark):
+    rows, df = _events(spark, n=200)
+    counted = count_before(df, ["k"], ["ts", "_id"], "ts", F.col("flag"), "n", bucket_seconds=600)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(k#" in plan and "_seq_bucket" in plan.split("hashpartitioning(k#", 1)[1].split(")")[0]
+    # Most of the hot key's rows sit in different buckets, so different tasks scan them.
+    buckets = counted.where("k = 1").select(F.floor(F.unix_seconds(F.col("ts").cast("timestamp")) / 600)).distinct()
+    assert buckets.count() > 10
