@@ -91,9 +91,14 @@ def passes(rules: Sequence[Rule]) -> Column:
 
 
 def violations(rules: Sequence[Rule]) -> Column:
-    """Names of failed rules, in rule order; an empty array when all hold."""
-    flags = [F.when(~F.coalesce(rule, F.lit(False)), F.lit(name)) for name, rule in rules]
-    return F.array_compact(F.array(*flags))
+    """Names of failed rules, in rule order; an empty array when all hold.
+
+    Built as a ``concat`` of one-element or empty arrays, which stays inside
+    generated code (a lambda-based filter such as ``array_compact`` would not).
+    """
+    none = F.array().cast("array<string>")
+    parts = [F.when(F.coalesce(rule, F.lit(False)), none).otherwise(F.array(F.lit(name))) for name, rule in rules]
+    return F.concat(*parts)
 
 
 def with_violations(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetdeck.operators.validation import violations
 from fleetdeck.sources.lake import scratch_dir, write_table
 from fleetdeck.sources.tables import FleetTables
 from fleetdeck.sources.timeseries import read_series, series_layout, write_series
@@ -21,10 +22,9 @@ def sensor_series(sensor_reading: DataFrame) -> DataFrame:
 
 def sensor_series_rejects(sensor_reading: DataFrame) -> DataFrame:
     """Readings that cannot be placed in a series (no sensor or no time), with the reason."""
+    rules = [("sensor_id", F.col("sensor_id").isNotNull()), ("ts", F.col("ts").isNotNull())]
     return sensor_reading.where(F.col("sensor_id").isNull() | F.col("ts").isNull()).withColumn(
-        "violations",
-        F.array_compact(F.array(F.when(F.col("sensor_id").isNull(), F.lit("sensor_id")),
-                                F.when(F.col("ts").isNull(), F.lit("ts")))),
+        "violations", violations(rules)
     )
 
 
