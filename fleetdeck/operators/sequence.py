@@ -46,16 +46,14 @@ def previous_row(
     keys, order, values = list(keys), list(order), list(values)
     carried = order + [v for v in values if v not in order]
     row = F.struct(*[F.col(c) for c in carried])
-    b = df.withColumn(_BUCKET, time_bucket(time_col, bucket_seconds))
+    # One explicit shuffle by (key, bucket) feeds both the scan and the
+    # per-bucket summary, so Spark computes the input and shuffles it once.
+    b = df.withColumn(_BUCKET, time_bucket(time_col, bucket_seconds)).repartition(*keys, _BUCKET)
 
     w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    scanned = b.withColumn("_prev_in", F.lag(row).over(w_in)).withColumn(
-        "_is_last", F.lead(F.lit(True)).over(w_in).isNull()
-    )
+    scanned = b.withColumn("_prev_in", F.lag(row).over(w_in))
 
-    # The last row of each bucket, taken from the scanned rows (the same
-    # scan and shuffle), carried to the next non-empty bucket of the key.
-    last = scanned.where("_is_last").select(*keys, _BUCKET, row.alias("_last"))
+    last = b.groupBy(*keys, _BUCKET).agg(F.max(row).alias("_last"))
     carry = last.withColumn(
         "_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy(_BUCKET))
     ).select(*keys, _BUCKET, "_carry")
@@ -65,7 +63,7 @@ def previous_row(
     out = joined.withColumn(prefix + "exists", prev.isNotNull())
     for c in carried:
         out = out.withColumn(prefix + c, prev[c])
-    return out.drop("_prev_in", "_is_last", "_carry", _BUCKET)
+    return out.drop("_prev_in", "_carry", _BUCKET)
 
 
 def count_before(
@@ -85,20 +83,16 @@ def count_before(
     """
     keys, order = list(keys), list(order)
     one = F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-    b = df.withColumn(_BUCKET, time_bucket(time_col, bucket_seconds)).withColumn("_flag", one)
-
-    w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    before = w_in.rowsBetween(Window.unboundedPreceding, -1)
-    scanned = (
-        b.withColumn("_within", F.coalesce(F.sum("_flag").over(before), F.lit(0)))
-        .withColumn("_is_last", F.lead(F.lit(True)).over(w_in).isNull())
+    b = (
+        df.withColumn(_BUCKET, time_bucket(time_col, bucket_seconds))
+        .withColumn("_flag", one)
+        .repartition(*keys, _BUCKET)
     )
 
-    # Each bucket's total is known at its last row; earlier buckets' totals
-    # become the offset of the next one.
-    per_bucket = scanned.where("_is_last").select(
-        *keys, _BUCKET, (F.col("_within") + F.col("_flag")).alias("_n")
-    )
+    w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = b.withColumn("_within", F.coalesce(F.sum("_flag").over(w_in), F.lit(0)))
+
+    per_bucket = b.groupBy(*keys, _BUCKET).agg(F.sum("_flag").alias("_n"))
     w_carry = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.withColumn("_offset", F.coalesce(F.sum("_n").over(w_carry), F.lit(0))).select(
         *keys, _BUCKET, "_offset"
@@ -106,5 +100,5 @@ def count_before(
 
     joined = scanned.join(carry, [*keys, _BUCKET], "inner")
     return joined.withColumn(out_col, (F.col("_offset") + F.col("_within")).cast("bigint")).drop(
-        "_flag", "_within", "_is_last", "_offset", _BUCKET
+        "_flag", "_within", "_offset", _BUCKET
     )
