@@ -55,6 +55,37 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    name: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a relational table from a live database in ``num_partitions``
+    parallel range queries on ``partition_column`` (an integer key), and cast
+    it to the declared schema of fleet table ``name``.
+
+    Filters and projections applied afterwards are pushed into the database
+    queries by Spark's JDBC source.
+    """
+    df = spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties=properties or {},
+    )
+    schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def scan_documents(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
     """Read a document collection stored as JSON Lines (or Parquet by extension).
 
