@@ -1,7 +1,7 @@
 """Run a saved report from the command line and write its result.
 
-    spark-submit -m fleetdeck vehicle_utilization --tables s3://bucket/fleet/tables \\
-        --out s3://bucket/fleet/results/utilization --as-of "2026-04-30 12:00:00" --param days=7
+    spark-submit --py-files fleetdeck.zip fleetdeck/__main__.py vehicle_utilization \\
+        --tables s3://bucket/fleet/tables --out s3://bucket/fleet/results/utilization --as-of "2026-04-30 12:00:00" --param days=7
 
 ``--param name=value`` binds a report parameter (numbers are parsed); the
 clock defaults to the ``fleetdeck.as_of`` setting, else the saved-run clock.
