@@ -74,15 +74,18 @@ def refresh_segment_table(segments_path: str, road_congestion_ts: DataFrame, min
 
 
 def congestion_forecast(road_congestion_ts: DataFrame, horizon_hours: int = 6, history_days: float = 28,
-                        as_of=None) -> DataFrame:
+                        prior_samples: float = 30, as_of=None) -> DataFrame:
     """Forecast each segment's factor for the next ``horizon_hours`` whole
     hours after ``as_of`` from its daily pattern.
 
-    The model is a seasonal mean: the segment's mean factor in the same UTC
-    hour of day over the last ``history_days`` (measurements up to ``as_of``),
-    falling back to the segment's overall mean in that period when the hour
-    was never measured.  ``samples`` tells how many measurements back each
-    value.  Every step is a grouped aggregate and an equi-join on the segment.
+    The model is a shrunk seasonal mean over the last ``history_days`` of
+    measurements up to ``as_of``: the segment's mean in the same UTC hour of
+    day, pulled toward the segment's overall mean with the weight of
+    ``prior_samples`` measurements, ``(hour_sum + prior * mean) / (hour_n +
+    prior)``.  An hour seen rarely thus falls back to the overall level, one
+    seen often follows its own pattern.  ``samples`` is the number of
+    measurements in that hour.  Every step is a grouped aggregate and an
+    equi-join on the segment.
     """
     moment = as_of_value(as_of)
     start = moment.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
@@ -91,20 +94,23 @@ def congestion_forecast(road_congestion_ts: DataFrame, horizon_hours: int = 6, h
     )
     hourly = history.groupBy("segment_id", utc_hour("ts").alias("hour_of_day")).agg(
         F.sum("congestion_fact").alias("_hour_sum"), F.count(F.lit(1)).alias("_hour_n")
-    ).withColumn("_hour_mean", F.col("_hour_sum") / F.col("_hour_n"))
-    # The segment's overall mean comes from its hourly sums: one pass over history.
-    overall = hourly.groupBy("segment_id").agg(
-        (F.sum("_hour_sum") / F.sum("_hour_n")).alias("_mean"), F.sum("_hour_n").alias("_n")
     )
+    # The segment's overall mean comes from its hourly sums: one pass over history.
+    overall = hourly.groupBy("segment_id").agg((F.sum("_hour_sum") / F.sum("_hour_n")).alias("_mean"))
     steps = overall.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(horizon_hours - 1)))).withColumn(
         "forecast_ts", ts_literal(start) + F.make_dt_interval(F.lit(0), F.col("_step"))
     ).withColumn("hour_of_day", utc_hour("forecast_ts"))
+    prior = F.lit(float(prior_samples))
+    hour_sum = F.coalesce("_hour_sum", F.lit(0.0))
+    hour_n = F.coalesce("_hour_n", F.lit(0))
     return steps.join(hourly, ["segment_id", "hour_of_day"], "left").select(
         "segment_id",
         "forecast_ts",
         "hour_of_day",
-        F.coalesce("_hour_mean", "_mean").alias("forecast_cf"),
-        F.coalesce("_hour_n", "_n").cast("bigint").alias("samples"),
+        F.when(hour_n + prior > 0, (hour_sum + prior * F.col("_mean")) / (hour_n + prior))
+        .otherwise(F.col("_mean"))
+        .alias("forecast_cf"),
+        hour_n.cast("bigint").alias("samples"),
     )
 
 

@@ -78,24 +78,41 @@ def test_sample_is_repeatable_and_within_bounds(spark, sf001):
     assert sorted(r[0] for r in other) != ids
 
 
-def test_congestion_forecast_equals_hourly_history_means(spark, sf001):
+def test_congestion_forecast_equals_shrunk_hourly_means(spark, sf001):
     got = congestion.congestion_forecast_job(spark, sf001)
     assert got.columns == ["segment_id", "forecast_ts", "hour_of_day", "forecast_cf", "samples"]
     want_sql = """
     WITH h AS (SELECT * FROM road_congestion_ts WHERE segment_id IS NOT NULL AND congestion_fact IS NOT NULL
                AND ts >= TIMESTAMP '2026-04-02 12:00:00' AND ts <= TIMESTAMP '2026-04-30 12:00:00'),
-    s AS (SELECT segment_id, AVG(congestion_fact) m, COUNT(*) n FROM h GROUP BY 1),
-    p AS (SELECT segment_id, hour(ts) hr, AVG(congestion_fact) m, COUNT(*) n FROM h GROUP BY 1, 2),
+    s AS (SELECT segment_id, AVG(congestion_fact) m FROM h GROUP BY 1),
+    p AS (SELECT segment_id, hour(ts) hr, SUM(congestion_fact) hs, COUNT(*) n FROM h GROUP BY 1, 2),
     g AS (SELECT s.segment_id, TIMESTAMP '2026-04-30 13:00:00' + INTERVAL (i) HOUR AS forecast_ts FROM s,
           range(6) r(i))
     SELECT g.segment_id, g.forecast_ts, CAST(hour(g.forecast_ts) AS INTEGER) AS hour_of_day,
-           COALESCE(p.m, s.m) AS forecast_cf, COALESCE(p.n, s.n) AS samples
+           (COALESCE(p.hs, 0) + 30 * s.m) / (COALESCE(p.n, 0) + 30) AS forecast_cf,
+           CAST(COALESCE(p.n, 0) AS BIGINT) AS samples
     FROM g JOIN s ON s.segment_id = g.segment_id LEFT JOIN p ON p.segment_id = g.segment_id
       AND p.hr = hour(g.forecast_ts)
     """
     assert_matches(got, sf001, want_sql)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_congestion_forecast_holds_up_on_held_out_hours(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    t = FleetTables(spark, d).road_congestion_ts
+    cut = "2026-04-29 12:00:00"
+    actual = (t.where(F.col("segment_id").isNotNull() & F.col("congestion_fact").isNotNull()
+                      & (F.col("ts") >= F.lit("2026-04-29 13:00:00").cast("timestamp_ntz"))
+                      & (F.col("ts") < F.lit("2026-04-29 19:00:00").cast("timestamp_ntz")))
+              .groupBy("segment_id", F.hour("ts").alias("hour_of_day")).agg(F.avg("congestion_fact").alias("y")))
+
+    def mae(prior):
+        f = congestion.congestion_forecast(t, prior_samples=prior, as_of=cut)
+        return actual.join(f, ["segment_id", "hour_of_day"]).agg(F.avg(F.abs(F.col("y") - F.col("forecast_cf")))).first()[0]
+
+    shrunk, raw, flat = mae(30), mae(0), mae(1e12)
+    assert shrunk <= raw and shrunk <= 1.05 * flat
 def test_ridership_forecast_equals_weekday_means(spark, sf001):
     got = planning.ridership_forecast_job(spark, sf001)
     want_sql = """
