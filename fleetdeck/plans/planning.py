@@ -98,38 +98,54 @@ def distinct_riders_per_route_approx(ticket: DataFrame, trip: DataFrame, rsd: fl
 
 
 def ridership_forecast(ticket: DataFrame, trip: DataFrame, horizon_days: int = 7, history_weeks: int = 8,
-                       as_of=None) -> DataFrame:
+                       prior_days: float = 4, as_of=None) -> DataFrame:
     """Forecast tickets sold per route for each of the next ``horizon_days``
     UTC days after ``as_of``.
 
-    The model is a weekday mean: for each route, the mean daily tickets (not
-    refunded) sold on the same weekday over the last ``history_weeks`` full
-    weeks before the day of ``as_of``, days without sales counting as 0.
-    ``weeks`` is the number of weeks averaged.
+    History is the tickets (not refunded) bought in the ``history_weeks``
+    weeks before the day of ``as_of``.  A route is observed from its first
+    sale in that period, and every day since counts, days without sales as 0.
+    The forecast for a day is the route's mean on that weekday, pulled toward
+    its mean over all observed days with the weight of ``prior_days`` days:
+    ``(weekday_sum + prior * daily_mean) / (weekday_days + prior)``.  ``days``
+    is the number of observed days of that weekday behind the value.
     """
-    moment = as_of_value(as_of)
-    today = moment.date()
+    today = as_of_value(as_of).date()
     first = today - dt.timedelta(weeks=history_weeks)
     daily = (
         _paid(ticket)
-        .where(
-            (F.col("purchase_time") >= ts_literal(first)) & (F.col("purchase_time") < ts_literal(today))
-        )
+        .where((F.col("purchase_time") >= ts_literal(first)) & (F.col("purchase_time") < ts_literal(today)))
         .groupBy("trip_id", day_of("purchase_time").alias("day"))
         .agg(F.count(F.lit(1)).alias("_n"))
         .join(trip.select("trip_id", "route_id"), "trip_id")
-        .groupBy("route_id", F.dayofweek("day").alias("weekday"))
-        .agg(F.sum("_n").alias("_sold"))
+        .groupBy("route_id", "day")
+        .agg(F.sum("_n").alias("_n"))
+    )
+    observed = (
+        daily.groupBy("route_id")
+        .agg(F.min("day").alias("_start"))
+        .select("route_id", F.explode(F.sequence("_start", F.lit(today - dt.timedelta(days=1)))).alias("day"))
+        .join(daily, ["route_id", "day"], "left")
+        .withColumn("weekday", F.dayofweek("day"))
     )
-    routes = daily.select("route_id").distinct()
-    days = routes.withColumn(
-        "day", F.explode(F.sequence(F.lit(today + dt.timedelta(days=1)), F.lit(today + dt.timedelta(days=horizon_days))))
+    by_weekday = observed.groupBy("route_id", "weekday").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_sum"), F.count(F.lit(1)).alias("_days")
+    )
+    level = by_weekday.groupBy("route_id").agg((F.sum("_sum") / F.sum("_days")).alias("_mean"))
+    horizon = level.withColumn(
+        "day",
+        F.explode(F.sequence(F.lit(today + dt.timedelta(days=1)), F.lit(today + dt.timedelta(days=horizon_days)))),
     ).withColumn("weekday", F.dayofweek("day"))
-    return days.join(daily, ["route_id", "weekday"], "left").select(
+    prior = F.lit(float(prior_days))
+    wsum = F.coalesce("_sum", F.lit(0))
+    wdays = F.coalesce("_days", F.lit(0))
+    return horizon.join(by_weekday, ["route_id", "weekday"], "left").select(
         "route_id",
         "day",
-        (F.coalesce("_sold", F.lit(0)) / F.lit(float(history_weeks))).alias("forecast_tickets"),
-        F.lit(history_weeks).alias("weeks"),
+        F.when(wdays + prior > 0, (wsum + prior * F.col("_mean")) / (wdays + prior))
+        .otherwise(F.col("_mean"))
+        .alias("forecast_tickets"),
+        wdays.cast("bigint").alias("days"),
     )
 
 

@@ -113,23 +113,50 @@ def test_congestion_forecast_holds_up_on_held_out_hours(spark, request, folder):
 
     shrunk, raw, flat = mae(30), mae(0), mae(1e12)
     assert shrunk <= raw and shrunk <= 1.05 * flat
-def test_ridership_forecast_equals_weekday_means(spark, sf001):
+def test_ridership_forecast_equals_shrunk_weekday_means(spark, sf001):
     got = planning.ridership_forecast_job(spark, sf001)
     want_sql = """
     WITH d AS (
-      SELECT t.route_id, isodow(CAST(k.purchase_time AS DATE)) % 7 + 1 AS wd, COUNT(*) AS n
+      SELECT t.route_id, CAST(k.purchase_time AS DATE) AS day, COUNT(*) AS n
       FROM ticket k JOIN trip t ON t.trip_id = k.trip_id
       WHERE k.status IS NOT NULL AND k.status <> 'REFUNDED'
         AND k.purchase_time >= TIMESTAMP '2026-03-05 00:00:00' AND k.purchase_time < TIMESTAMP '2026-04-30 00:00:00'
       GROUP BY 1, 2
-    ), r AS (SELECT DISTINCT route_id FROM d),
-    g AS (SELECT r.route_id, CAST(DATE '2026-05-01' + INTERVAL (i) DAY AS DATE) AS day FROM r, range(7) x(i))
-    SELECT g.route_id, g.day, COALESCE(d.n, 0) / 8.0 AS forecast_tickets, 8 AS weeks
-    FROM g LEFT JOIN d ON d.route_id = g.route_id AND d.wd = isodow(g.day) % 7 + 1
+    ), o AS (
+      SELECT r.route_id, CAST(g.day AS DATE) AS day, COALESCE(d.n, 0) AS n
+      FROM (SELECT route_id, MIN(day) AS start FROM d GROUP BY 1) r,
+           generate_series(r.start, DATE '2026-04-29', INTERVAL 1 DAY) g(day)
+      LEFT JOIN d ON d.route_id = r.route_id AND d.day = CAST(g.day AS DATE)
+    ), w AS (SELECT route_id, isodow(day) % 7 + 1 AS wd, SUM(n) AS s, COUNT(*) AS c FROM o GROUP BY 1, 2),
+    m AS (SELECT route_id, SUM(s) / SUM(c) AS m FROM w GROUP BY 1),
+    h AS (SELECT m.route_id, m.m, CAST(DATE '2026-05-01' + INTERVAL (i) DAY AS DATE) AS day FROM m, range(7) x(i))
+    SELECT h.route_id, h.day, (COALESCE(w.s, 0) + 4 * h.m) / (COALESCE(w.c, 0) + 4) AS forecast_tickets,
+           CAST(COALESCE(w.c, 0) AS BIGINT) AS days
+    FROM h LEFT JOIN w ON w.route_id = h.route_id AND w.wd = isodow(h.day) % 7 + 1
     """
     assert_matches(got, sf001, want_sql)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_ridership_forecast_holds_up_on_held_out_days(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    t = FleetTables(spark, d)
+    cut = "2026-04-23 12:00:00"
+    sold = (t.ticket.where(F.col("status").isNotNull() & (F.col("status") != "REFUNDED"))
+            .where((F.col("purchase_time") >= F.lit("2026-04-24").cast("timestamp_ntz"))
+                   & (F.col("purchase_time") < F.lit("2026-04-30").cast("timestamp_ntz")))
+            .join(t.trip.select("trip_id", "route_id"), "trip_id")
+            .groupBy("route_id", F.to_date("purchase_time").alias("day")).agg(F.count("*").alias("y")))
+
+    def mae(prior):
+        f = planning.ridership_forecast(t.ticket, t.trip, horizon_days=6, prior_days=prior, as_of=cut)
+        joined = f.join(sold, ["route_id", "day"], "left").fillna(0, ["y"])
+        return joined.agg(F.avg(F.abs(F.col("y") - F.col("forecast_tickets")))).first()[0]
+
+    shrunk, raw, flat = mae(4), mae(0), mae(1e12)
+    assert shrunk <= raw * 1.02 and shrunk <= 1.05 * flat
+
+
 def test_anomaly_scores_against_pandas(spark, sf001):
     cols, rows = _valid(sf001)
     valid = pd.DataFrame(rows, columns=cols)
