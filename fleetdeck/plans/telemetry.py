@@ -245,8 +245,15 @@ def telemetry_dedup(telemetry: DataFrame) -> DataFrame:
 
 def telemetry_gaps(telemetry: DataFrame, gap_minutes: float = 10) -> DataFrame:
     """Silent periods: consecutive distinct valid reading times of a vehicle
-    more than ``gap_minutes`` apart, over the whole history."""
-    times = valid_telemetry(telemetry).select("vehicle_id", "ts").distinct()
+    more than ``gap_minutes`` apart, over the whole history.
+
+    Repeated times need no de-duplication pass: a repeat follows its twin with
+    a zero gap, which the strict ``> gap_minutes`` test drops for any
+    non-negative limit, so each pair of distinct times is reported once.
+    """
+    times = valid_telemetry(telemetry).select("vehicle_id", "ts")
+    if gap_minutes < 0:
+        times = times.distinct()
     scanned = previous_row(times, ["vehicle_id"], ["ts"], "ts", [])
     gap = seconds_between("prev_ts", "ts")
     return scanned.where(F.col("prev_exists") & (gap > F.lit(gap_minutes * 60.0))).select(
