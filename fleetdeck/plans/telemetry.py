@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetdeck.functions.clock import as_of_value, cutoff, job_as_of, ts_literal
@@ -234,11 +234,15 @@ def telemetry_clock_faults(telemetry: DataFrame, as_of=None, past_days: float =
 def telemetry_dedup(telemetry: DataFrame) -> DataFrame:
     """Drop readings resent under a new ``_id``: rows equal in every other
     column (NULL equal to NULL, NaN to NaN) keep the copy with the smallest
-    ``_id``, all columns as stored.  A hash aggregate, so each task drops the
-    copies it holds before the shuffle."""
+    ``_id``, all columns as stored.
+
+    A ``row_number() == 1`` per group of copies: Spark plans it with a group
+    limit before the shuffle, groups of copies are a few rows each however
+    skewed the vehicles are, and the kept row is the stored row itself.
+    """
     body = ["vehicle_id", "ts", "speed", "temp", "battery", "lon", "lat"]
-    first = F.min(F.struct(*[F.col(c) for c in TELEMETRY_COLUMNS])).alias("_row")
-    return telemetry.groupBy(*body).agg(first).select(*[F.col("_row")[c].alias(c) for c in TELEMETRY_COLUMNS])
+    first = F.row_number().over(Window.partitionBy(*body).orderBy(F.col("_id").asc_nulls_last()))
+    return telemetry.withColumn("_copy", first).where(F.col("_copy") == 1).select(*TELEMETRY_COLUMNS)
 
 
 # --------------------------------------------------------- sequences in time
