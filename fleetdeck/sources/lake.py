@@ -28,10 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     master = spark.sparkContext.master
     if master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="fleetdeck-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
-        return root
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetdeck-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write state")
 
 
