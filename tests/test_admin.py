@@ -1,3 +1,5 @@
+"""Administrator reports against reference SQL and hand-made edge cases (rows made up for the tests)."""
+
 from decimal import Decimal
 
 import pytest

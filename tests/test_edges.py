@@ -1,4 +1,8 @@
-"""Hand-made boundary cases: NULLs, NaN, ties, exact cutoffs and empty inputs."""
+"""Hand-made boundary cases: NULLs, NaN, ties, exact cutoffs and empty inputs.
+
+All rows here are made up for the tests, including the deliberately invalid
+readings and labels.
+"""
 
 from decimal import Decimal
 

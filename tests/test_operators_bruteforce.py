@@ -1,4 +1,7 @@
-"""The skew-safe operators equal plain per-key computations, for any bucket width."""
+"""The skew-safe operators equal plain per-key computations, for any bucket width.
+
+The random events are made up for the tests.
+"""
 
 import random
 

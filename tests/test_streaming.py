@@ -83,6 +83,7 @@ def test_ingest_stream_is_exactly_once_across_restarts(spark, sf001):
 
 
 def test_late_sensor_reading_never_replaces_newer(spark):
+    # Two readings made up for the test: the older one arrives in a later batch.
     older = [("b", 1, "2026-04-30 10:00:00", 5.0)]
     newer = [("a", 1, "2026-04-30 11:00:00", 7.0)]
     schema = "_id string, sensor_id bigint, ts string, value double"
