@@ -23,6 +23,24 @@ def dataset_overview(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def dataset_storage(spark: SparkSession, tables_dir: str, names=None) -> DataFrame:
+    """Storage per table in MiB to one place, with the engine version, as the
+    overview panel shows beside the counts.  File sizes come from a listing
+    (only the ``length`` column of a binary-file scan is read, never the
+    file contents)."""
+    names = list(names or TABLE_SCHEMAS)
+    sizes = [
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        .agg(F.sum("length").alias("bytes"))
+        .select(F.lit(name).alias("table_name"), F.round(F.col("bytes") / F.lit(1024.0 * 1024.0), 1).alias("storage_mib"))
+        for name in names
+    ]
+    return reduce(DataFrame.unionByName, sizes).withColumn("engine_version", F.version())
+
+
 def dataset_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = FleetTables(spark, tables_dir)
     return dataset_overview({name: t.table(name) for name in TABLE_SCHEMAS})

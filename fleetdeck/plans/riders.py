@@ -118,9 +118,12 @@ def _upcoming_trips(trip: DataFrame, route: DataFrame, vehicle: DataFrame, ticke
     )
 
 
-def _seats_left() -> F.Column:
-    # Each valid ticket is counted once per qualifying stop pair, as the saved query does.
-    return (F.col("max_capacity") - F.col("pairs") * F.col("valid_seats")).cast("bigint")
+def _seats_left(count_seats_once: bool = False) -> F.Column:
+    # By default each valid ticket is counted once per qualifying stop pair, as
+    # the saved query does; on a loop route that over-counts, so callers may
+    # count every ticket once instead.
+    taken = F.col("valid_seats") if count_seats_once else F.col("pairs") * F.col("valid_seats")
+    return (F.col("max_capacity") - taken).cast("bigint")
 
 
 def available_trips(
@@ -132,22 +135,27 @@ def available_trips(
     from_stop: int = 1,
     to_stop: int | None = None,
     as_of=None,
+    count_seats_once: bool = False,
 ) -> DataFrame:
     """Upcoming PLANNED trips whose route visits ``from_stop`` before
-    ``to_stop`` (default ``from_stop + 2``) and that still have seats."""
+    ``to_stop`` (default ``from_stop + 2``) and that still have seats.
+
+    Seats are per trip, not per leg.  A trip whose route passes the stop pair
+    P times counts each valid ticket P times unless ``count_seats_once``."""
     to_stop = from_stop + 2 if to_stop is None else to_stop
     pairs = stop_pairs(route_stop, from_stop, to_stop).select("route_id", "pairs")
     return (
         _upcoming_trips(trip, route, vehicle, ticket, as_of)
         .join(pairs, "route_id")
-        .withColumn("available_seats", _seats_left())
+        .withColumn("available_seats", _seats_left(count_seats_once))
         .where(F.col("available_seats") > 0)
         .select("trip_id", "route_name", "sched_start", "plate", "available_seats")
     )
 
 
 def stop_pair_availability(
-    trip: DataFrame, route: DataFrame, vehicle: DataFrame, route_stop: DataFrame, ticket: DataFrame, as_of=None
+    trip: DataFrame, route: DataFrame, vehicle: DataFrame, route_stop: DataFrame, ticket: DataFrame, as_of=None,
+    count_seats_once: bool = False,
 ) -> DataFrame:
     """For every ordered pair of different stops: upcoming trips that would be
     offered between them and their seats left in total.
@@ -166,7 +174,7 @@ def stop_pair_availability(
     )
     return (
         kinds.join(pairs, "route_id")
-        .withColumn("available_seats", _seats_left())
+        .withColumn("available_seats", _seats_left(count_seats_once))
         .where(F.col("available_seats") > 0)
         .groupBy("from_stop", "to_stop")
         .agg(

@@ -222,3 +222,17 @@ def test_time_fields_ignore_the_session_zone(spark):
         assert row.e == 1772937015250000
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_loop_routes_can_count_each_ticket_once(spark):
+    route_stop = spark.createDataFrame([(1, 1, 0), (1, 3, 1), (1, 1, 2), (1, 3, 3)],
+                                       "route_id bigint, stop_id bigint, seq_in_route int")
+    route = spark.createDataFrame([(1, "Loop")], "route_id bigint, route_name string")
+    trip = frame(spark, [(5, 1, 10, "PLANNED", "OUT", "2026-05-01 08:00:00")], TRIP)
+    vehicle = frame(spark, [(10, "P", "M", 10, 0, 0.0, 0.0, T0)], VEHICLE)
+    tickets = frame(spark, [(5, 1, 1, "VALID", Decimal("1"), T0), (5, 2, 2, "VALID", Decimal("1"), T0)], TICKET)
+    got = rows_of(riders.available_trips(trip, route, vehicle, route_stop, tickets, 1, 3, as_of=T0,
+                                         count_seats_once=True))
+    assert [r[-1] for r in got] == [8]
+    pairs = rows_of(riders.stop_pair_availability(trip, route, vehicle, route_stop, tickets, as_of=T0))
+    assert sorted(pairs) == [(1, 3, 1, 4), (3, 1, 1, 8)]

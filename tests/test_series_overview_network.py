@@ -1,4 +1,5 @@
 import heapq
+import os
 import tempfile
 
 import pytest
@@ -99,3 +100,10 @@ def test_components_equal_union_find(spark, request, folder):
 def test_shortest_distance_sql_runs(sf001):
     cols, rows = run_sql(sf001, network.STOP_SHORTEST_DISTANCE_SQL)
     assert cols == ["stop_id", "distance_m"] and rows
+
+
+def test_storage_overview_lists_sizes_without_reading_files(spark, sf001):
+    out = overview.dataset_storage(spark, sf001, ["trip", "ticket"]).collect()
+    sizes = {r.table_name: r.storage_mib for r in out}
+    want = {n: round(os.path.getsize(os.path.join(sf001, f"{n}.parquet")) / 1048576, 1) for n in ("trip", "ticket")}
+    assert sizes == want and out[0].engine_version
