@@ -46,8 +46,9 @@ def previous_row(
     keys, order, values = list(keys), list(order), list(values)
     carried = order + [v for v in values if v not in order]
     row = F.struct(*[F.col(c) for c in carried])
-    # One explicit shuffle by (key, bucket) feeds both the scan and the
-    # per-bucket summary, so Spark computes the input and shuffles it once.
+    # Rows are shuffled by (key, bucket); the per-bucket summary aggregates on
+    # that partitioning without a further shuffle of full rows, and only the
+    # small summary moves again, by key.
     b = df.withColumn(_BUCKET, time_bucket(time_col, bucket_seconds)).repartition(*keys, _BUCKET)
 
     w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
