@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdeck.functions.clock import cutoff, job_as_of
+from fleetdeck.functions.clock import job_as_of
 from fleetdeck.operators.asof import asof_join
+from fleetdeck.operators.filters import filter_since
 from fleetdeck.operators.validation import accepted_rows, alert_rules
 from fleetdeck.plans.telemetry import VALID_TELEMETRY_SQL, valid_telemetry
 from fleetdeck.sources.tables import FleetTables
@@ -20,7 +21,7 @@ def valid_alerts(alerts: DataFrame) -> DataFrame:
 def alert_counts_by_type(alerts: DataFrame, hours: float = 24, as_of=None) -> DataFrame:
     """Stored alerts per exact ``alert_type`` since ``as_of - hours``."""
     return (
-        alerts.where(F.col("ts") >= cutoff(as_of, hours=hours))
+        filter_since(alerts, "ts", as_of, hours=hours)
         .groupBy("alert_type")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
@@ -30,7 +31,8 @@ def alert_type_share(alerts: DataFrame, hours: float = 24, as_of=None) -> DataFr
     """Pie data: count and share of each alert type since ``as_of - hours``.
     The total is a scalar subquery over the per-type counts."""
     counts = (
-        alerts.where(F.col("alert_type").isNotNull() & (F.col("ts") >= cutoff(as_of, hours=hours)))
+        filter_since(alerts, "ts", as_of, hours=hours)
+        .where(F.col("alert_type").isNotNull())
         .groupBy("alert_type")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )

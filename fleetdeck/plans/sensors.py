@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdeck.functions.clock import cutoff, job_as_of
+from fleetdeck.functions.clock import job_as_of
 from fleetdeck.functions.time import day_of
-from fleetdeck.operators.filters import global_sum
+from fleetdeck.operators.filters import filter_since, global_sum
 from fleetdeck.operators.latest import latest_per_key
 from fleetdeck.sources.tables import FleetTables
 
@@ -22,11 +22,8 @@ def sensor_drift(sensor_reading: DataFrame, sensor_id: int = 2, hours: float = 2
     """One row when the sample standard deviation of the sensor's values since
     ``as_of - hours`` is strictly above ``threshold`` (needs two values)."""
     return (
-        sensor_reading.where(
-            (F.col("sensor_id") == F.lit(sensor_id))
-            & (F.col("ts") >= cutoff(as_of, hours=hours))
-            & F.col("value").isNotNull()
-        )
+        filter_since(sensor_reading, "ts", as_of, hours=hours)
+        .where((F.col("sensor_id") == F.lit(sensor_id)) & F.col("value").isNotNull())
         .groupBy("sensor_id")
         .agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("value").alias("stdDev"))
         .where((F.col("_n") >= 2) & (F.col("stdDev") > F.lit(threshold)))
@@ -37,9 +34,8 @@ def sensor_drift(sensor_reading: DataFrame, sensor_id: int = 2, hours: float = 2
 def sensor_drift_all(sensor_reading: DataFrame, hours: float = 24, threshold: float = 2, as_of=None) -> DataFrame:
     """Every sensor whose values since ``as_of - hours`` spread more than ``threshold``."""
     return (
-        sensor_reading.where(
-            F.col("sensor_id").isNotNull() & F.col("value").isNotNull() & (F.col("ts") >= cutoff(as_of, hours=hours))
-        )
+        filter_since(sensor_reading, "ts", as_of, hours=hours)
+        .where(F.col("sensor_id").isNotNull() & F.col("value").isNotNull())
         .groupBy("sensor_id")
         .agg(F.count(F.lit(1)).alias("readings"), F.stddev_samp("value").alias("stdDev"))
         .where((F.col("readings") >= 2) & (F.col("stdDev") > F.lit(threshold)))
@@ -67,7 +63,8 @@ def battery_daily_average(sensor_reading: DataFrame, sensor_id: int = 3, days: f
     """Mean of one sensor's values per UTC day since ``as_of - days``; ``day``
     is text ``yyyy-MM-dd``; days without readings are absent."""
     return (
-        sensor_reading.where((F.col("sensor_id") == F.lit(sensor_id)) & (F.col("ts") >= cutoff(as_of, days=days)))
+        filter_since(sensor_reading, "ts", as_of, days=days)
+        .where(F.col("sensor_id") == F.lit(sensor_id))
         .groupBy(F.date_format("ts", "yyyy-MM-dd").alias("day"))
         .agg(F.avg("value").alias("avgBat"))
         .orderBy("day")
@@ -77,9 +74,7 @@ def battery_daily_average(sensor_reading: DataFrame, sensor_id: int = 3, days: f
 def total_mileage(sensor_reading: DataFrame, sensor_id: int = 7, hours: float = 24, as_of=None) -> DataFrame:
     """Plain sum of one distance-increment sensor since ``as_of - hours``:
     one row (0 if every value is NULL) when it has readings, else none."""
-    readings = sensor_reading.where(
-        (F.col("sensor_id") == F.lit(sensor_id)) & (F.col("ts") >= cutoff(as_of, hours=hours))
-    )
+    readings = filter_since(sensor_reading, "ts", as_of, hours=hours).where(F.col("sensor_id") == F.lit(sensor_id))
     return global_sum(readings, "value", "totalKm", rows_required=True)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetdeck.functions.clock import as_of_value, cutoff, job_as_of, ts_literal
 from fleetdeck.functions.text import normalized
 from fleetdeck.functions.time import day_of, epoch_micros, minute_of, seconds_between, utc_hour
+from fleetdeck.operators.filters import filter_since
 from fleetdeck.operators.latest import latest_per_key
 from fleetdeck.operators.sequence import count_before, previous_row
 from fleetdeck.operators.topk import nan_low
@@ -39,7 +40,7 @@ def max_temp_per_vehicle(telemetry: DataFrame, hours: float = 24, as_of=None) ->
     only when a vehicle sent nothing else."""
     numbers = F.max(F.when(~F.isnan("temp"), F.col("temp")))
     return (
-        telemetry.where(F.col("ts") >= cutoff(as_of, hours=hours))
+        filter_since(telemetry, "ts", as_of, hours=hours)
         .groupBy("vehicle_id")
         .agg(F.coalesce(numbers, F.max("temp")).alias("max_temp"))
         .orderBy(nan_low("max_temp").desc_nulls_last())
@@ -50,7 +51,7 @@ def min_battery_per_vehicle(telemetry: DataFrame, hours: float = 24, as_of=None)
     """Emptiest battery reading per vehicle since ``as_of - hours`` (rows as
     stored); NaN ranks below every number, so it wins when present."""
     return (
-        telemetry.where(F.col("ts") >= cutoff(as_of, hours=hours))
+        filter_since(telemetry, "ts", as_of, hours=hours)
         .groupBy("vehicle_id")
         .agg(
             F.when(F.bool_or(F.isnan("battery")), F.lit(NAN)).otherwise(F.min("battery")).alias("min_battery")
@@ -62,7 +63,7 @@ def min_battery_per_vehicle(telemetry: DataFrame, hours: float = 24, as_of=None)
 def avg_speed_per_vehicle(telemetry: DataFrame, hours: float = 24, as_of=None) -> DataFrame:
     """Plain mean speed per vehicle since ``as_of - hours``, fastest first."""
     return (
-        telemetry.where(F.col("ts") >= cutoff(as_of, hours=hours))
+        filter_since(telemetry, "ts", as_of, hours=hours)
         .groupBy("vehicle_id")
         .agg(F.avg("speed").alias("avg_speed"))
         .orderBy(F.col("avg_speed").desc_nulls_last())
@@ -197,8 +198,7 @@ def speed_heatmap(telemetry: DataFrame, days: float = 7, as_of=None) -> DataFram
     so no extra pass discovers them."""
     hours = list(range(24))
     wide = (
-        valid_telemetry(telemetry)
-        .where(F.col("ts") >= cutoff(as_of, days=days))
+        filter_since(valid_telemetry(telemetry), "ts", as_of, days=days)
         .withColumn("hour", utc_hour("ts"))
         .groupBy("vehicle_id")
         .pivot("hour", hours)

@@ -74,3 +74,13 @@ def assert_matches(df, tables_dir: str, sql: str):
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w)), f"{g} != {w}"
+
+
+def assert_same_rows(df, other):
+    """Two DataFrames hold the same rows (order ignored, floats to 1e-9)."""
+    assert df.columns == other.columns
+    got = sorted(rows_of(df), key=_sort_key)
+    want = sorted(rows_of(other), key=_sort_key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(_same(x, y) for x, y in zip(g, w)), f"{g} != {w}"

@@ -3,11 +3,15 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetdeck.plans import network, overview, series
+from fleetdeck.plans import alerts, network, overview, sensors, series, telemetry
+from fleetdeck.sources.lake import write_table
 from fleetdeck.sources.tables import FleetTables
 from fleetdeck.sources.timeseries import read_range
-from tests.sqlcheck import assert_matches, rows_of, run_sql
+from tests.sqlcheck import assert_matches, assert_same_rows, rows_of, run_sql
+
+T0 = "2026-04-30 12:00:00"
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -107,3 +111,25 @@ def test_storage_overview_lists_sizes_without_reading_files(spark, sf001):
     sizes = {r.table_name: r.storage_mib for r in out}
     want = {n: round(os.path.getsize(os.path.join(sf001, f"{n}.parquet")) / 1048576, 1) for n in ("trip", "ticket")}
     assert sizes == want and out[0].engine_version
+
+
+def test_look_backs_prune_day_partitions(spark, odd):
+    work = tempfile.mkdtemp(prefix="days-")
+    t = FleetTables(spark, odd)
+    write_table(t.vehicle_telemetry.withColumn("day", F.to_date("ts")), work + "/tel", partition_by=["day"])
+    write_table(t.sensor_reading.withColumn("day", F.to_date("ts")), work + "/read", partition_by=["day"])
+    write_table(t.vehicle_alerts.withColumn("day", F.to_date("ts")), work + "/alerts", partition_by=["day"])
+    tel = spark.read.parquet(work + "/tel")
+    reads = spark.read.parquet(work + "/read")
+    alr = spark.read.parquet(work + "/alerts")
+    pairs = [
+        (telemetry.max_temp_per_vehicle(tel, as_of=T0), telemetry.max_temp_per_vehicle(t.vehicle_telemetry, as_of=T0)),
+        (telemetry.speed_heatmap(tel, as_of=T0), telemetry.speed_heatmap(t.vehicle_telemetry, as_of=T0)),
+        (sensors.battery_daily_average(reads, as_of=T0), sensors.battery_daily_average(t.sensor_reading, as_of=T0)),
+        (sensors.sensor_drift_all(reads, as_of=T0), sensors.sensor_drift_all(t.sensor_reading, as_of=T0)),
+        (alerts.alert_counts_by_type(alr, as_of=T0), alerts.alert_counts_by_type(t.vehicle_alerts, as_of=T0)),
+    ]
+    for partitioned, flat in pairs:
+        assert_same_rows(partitioned, flat)
+        plan = partitioned._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(day" in plan and "day#" in plan.split("PartitionFilters: [")[1][:120]
