@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetdeck.functions.clock import job_as_of
 from fleetdeck.operators.asof import asof_join
 from fleetdeck.operators.filters import filter_since
+from fleetdeck.operators.reshape import category_share
 from fleetdeck.operators.validation import accepted_rows, alert_rules
 from fleetdeck.plans.telemetry import VALID_TELEMETRY_SQL, valid_telemetry
 from fleetdeck.sources.tables import FleetTables
@@ -30,14 +31,10 @@ def alert_counts_by_type(alerts: DataFrame, hours: float = 24, as_of=None) -> Da
 def alert_type_share(alerts: DataFrame, hours: float = 24, as_of=None) -> DataFrame:
     """Pie data: count and share of each alert type since ``as_of - hours``.
     The total is a scalar subquery over the per-type counts."""
-    counts = (
-        filter_since(alerts, "ts", as_of, hours=hours)
-        .where(F.col("alert_type").isNotNull())
-        .groupBy("alert_type")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+    recent = filter_since(alerts, "ts", as_of, hours=hours).where(F.col("alert_type").isNotNull())
+    return category_share(recent, "alert_type").select(
+        "alert_type", F.col("total").alias("cnt"), F.col("share").cast("double").alias("share")
     )
-    total = counts.agg(F.sum("cnt")).scalar()
-    return counts.withColumn("share", F.col("cnt") / total)
 
 
 def alert_locations(alerts: DataFrame, telemetry: DataFrame, within_seconds: float = 60) -> DataFrame:

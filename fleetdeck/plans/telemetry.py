@@ -17,6 +17,7 @@ from fleetdeck.functions.text import normalized
 from fleetdeck.functions.time import day_of, epoch_micros, minute_of, seconds_between, utc_hour
 from fleetdeck.operators.filters import filter_since
 from fleetdeck.operators.latest import latest_per_key
+from fleetdeck.operators.reshape import pivot_mean
 from fleetdeck.operators.sequence import count_before, previous_row
 from fleetdeck.operators.topk import nan_low
 from fleetdeck.operators.validation import accepted_rows, telemetry_rules
@@ -197,13 +198,8 @@ def speed_heatmap(telemetry: DataFrame, days: float = 7, as_of=None) -> DataFram
     one column ``h00``..``h23`` per hour.  The 24 hours are given to ``pivot``,
     so no extra pass discovers them."""
     hours = list(range(24))
-    wide = (
-        filter_since(valid_telemetry(telemetry), "ts", as_of, days=days)
-        .withColumn("hour", utc_hour("ts"))
-        .groupBy("vehicle_id")
-        .pivot("hour", hours)
-        .agg(F.avg("speed"))
-    )
+    recent = filter_since(valid_telemetry(telemetry), "ts", as_of, days=days).withColumn("hour", utc_hour("ts"))
+    wide = pivot_mean(recent, "vehicle_id", "hour", "speed", hours)
     return wide.select("vehicle_id", *[F.col(str(h)).alias(f"h{h:02d}") for h in hours])
 
 
