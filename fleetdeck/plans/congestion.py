@@ -8,8 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdeck.functions.clock import as_of_value, cutoff, job_as_of, ts_literal
+from fleetdeck.functions.clock import as_of_value, job_as_of, ts_literal
 from fleetdeck.functions.time import day_of, utc_hour
+from fleetdeck.operators.filters import filter_since
 from fleetdeck.operators.topk import top_k_per_group
 from fleetdeck.sources.lake import replace_table
 from fleetdeck.sources.tables import TABLE_SCHEMAS, FleetTables
@@ -46,11 +47,8 @@ def segment_congestion_refresh(road_segment: DataFrame, road_congestion_ts: Data
     segment's measurements in ``[as_of - minutes, as_of]``; segments without
     recent measurements keep their stored factor."""
     recent = (
-        road_congestion_ts.where(
-            F.col("congestion_fact").isNotNull()
-            & (F.col("ts") >= cutoff(as_of, minutes=minutes))
-            & (F.col("ts") <= ts_literal(as_of))
-        )
+        filter_since(road_congestion_ts, "ts", as_of, minutes=minutes)
+        .where(F.col("congestion_fact").isNotNull() & (F.col("ts") <= ts_literal(as_of)))
         .groupBy("segment_id")
         .agg(F.avg("congestion_fact").alias("_recent"))
     )
@@ -89,8 +87,8 @@ def congestion_forecast(road_congestion_ts: DataFrame, horizon_hours: int = 6, h
     """
     moment = as_of_value(as_of)
     start = moment.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
-    history = _measured(road_congestion_ts).where(
-        (F.col("ts") >= cutoff(moment, days=history_days)) & (F.col("ts") <= ts_literal(moment))
+    history = filter_since(_measured(road_congestion_ts), "ts", moment, days=history_days).where(
+        F.col("ts") <= ts_literal(moment)
     )
     hourly = history.groupBy("segment_id", utc_hour("ts").alias("hour_of_day")).agg(
         F.sum("congestion_fact").alias("_hour_sum"), F.count(F.lit(1)).alias("_hour_n")

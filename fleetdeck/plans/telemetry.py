@@ -292,8 +292,8 @@ def battery_drain_rate(telemetry: DataFrame, hours: float = 24, as_of=None) -> D
     moment = as_of_value(as_of)
     t = (epoch_micros("ts") - epoch_micros(ts_literal(moment))) / F.lit(3_600_000_000.0)
     fitted = (
-        valid_telemetry(telemetry)
-        .where((F.col("ts") >= cutoff(moment, hours=hours)) & (F.col("ts") <= ts_literal(moment)))
+        filter_since(valid_telemetry(telemetry), "ts", moment, hours=hours)
+        .where(F.col("ts") <= ts_literal(moment))
         .withColumn("t", t)
         .groupBy("vehicle_id")
         .agg(
