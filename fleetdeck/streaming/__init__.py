@@ -2,8 +2,9 @@
 
 Two exactly-once patterns are used:
 
-* Ingest writes with Spark's file sink, whose commit log makes every
-  micro-batch land once however often the job stops and restarts.
+* Ingest reads each micro-batch once, writes accepted rows by day and batch
+  and rejected rows by batch, replacing only that batch's partitions (dynamic
+  partition overwrite), so a batch replayed after a failure lands once.
 * Windowed statistics and latest-state tables write, per micro-batch, a
   partial aggregate into ``<out>/batch_id=<n>`` with overwrite.  A replayed
   batch has the same id and the same input (offsets are logged before a batch

@@ -66,29 +66,47 @@ def _finish(query: StreamingQuery) -> None:
 # ----------------------------------------------------------- telemetry ingest
 
 def start_telemetry_ingest(stream: DataFrame, accepted_path: str, quarantine_path: str, checkpoint: str,
-                           available_now: bool = True, interval: str = "1 minute") -> list[StreamingQuery]:
-    """Append valid readings to a day-partitioned table and rejected ones, with
-    their violations, to quarantine; both through the exactly-once file sink."""
-    accepted, rejected = split_valid(stream, telemetry_rules())
-    good = (
-        accepted.withColumn("day", day_of("ts"))
-        .writeStream.format("parquet")
-        .partitionBy("day")
-        .option("checkpointLocation", f"{checkpoint}/accepted")
-        .option("path", accepted_path)
-    )
-    bad = (
-        rejected.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/rejected")
-        .option("path", quarantine_path)
-    )
-    return [_trigger(good, available_now, interval).start(), _trigger(bad, available_now, interval).start()]
+                           available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Append valid readings to a table partitioned by ``day`` (and the
+    micro-batch that delivered them) and rejected readings, with their
+    violations, to a quarantine table partitioned by micro-batch.
+
+    One query reads the stream once: each micro-batch is persisted for its two
+    writes.  Writes replace only the partitions of their own batch (dynamic
+    partition overwrite), so a batch replayed after a failure lands exactly
+    once.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            accepted, rejected = split_valid(batch, telemetry_rules())
+            (
+                accepted.withColumn("day", day_of("ts"))
+                .withColumn("batch_id", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day", "batch_id")
+                .parquet(accepted_path)
+            )
+            (
+                rejected.withColumn("batch_id", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(quarantine_path)
+            )
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
 
 
 def ingested_telemetry(spark: SparkSession, accepted_path: str) -> DataFrame:
     """The accepted telemetry the stream has committed."""
-    schema = TABLE_SCHEMAS["vehicle_telemetry"] + ", day DATE"
-    return spark.read.schema(schema).parquet(accepted_path).select(*TELEMETRY_COLUMNS)
+    schema = TABLE_SCHEMAS["vehicle_telemetry"] + ", day DATE, batch_id BIGINT"
+    return read_partials(spark, accepted_path, schema).select(*TELEMETRY_COLUMNS)
 
 
 # ------------------------------------------------------ windowed statistics
@@ -218,9 +236,8 @@ def telemetry_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Stream raw telemetry through validation into a day-partitioned table
     (rejects to quarantine) and return the accepted rows it stored, each once."""
     work = scratch_dir(spark, "telemetry-stream-ingest")
-    for q in start_telemetry_ingest(stream_table(spark, tables_dir, "vehicle_telemetry"), f"{work}/telemetry",
-                                    f"{work}/quarantine", f"{work}/checkpoint"):
-        _finish(q)
+    _finish(start_telemetry_ingest(stream_table(spark, tables_dir, "vehicle_telemetry"), f"{work}/telemetry",
+                                   f"{work}/quarantine", f"{work}/checkpoint"))
     return ingested_telemetry(spark, f"{work}/telemetry")
 
 

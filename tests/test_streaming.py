@@ -72,9 +72,8 @@ def test_ingest_stream_is_exactly_once_across_restarts(spark, sf001):
     for batch in (files[:1], files[1:3], [], files[3:]):
         for f in batch:
             os.link(f, os.path.join(live, os.path.basename(f)))
-        for q in jobs.start_telemetry_ingest(stream_table(spark, staging, "vehicle_telemetry", 1),
-                                             work + "/ok", work + "/bad", work + "/cp"):
-            q.awaitTermination()
+        jobs.start_telemetry_ingest(stream_table(spark, staging, "vehicle_telemetry", 1),
+                                    work + "/ok", work + "/bad", work + "/cp").awaitTermination()
     assert_matches(jobs.ingested_telemetry(spark, work + "/ok"), sf001, jobs.TELEMETRY_STREAM_INGEST_SQL)
     bad = spark.read.parquet(work + "/bad")
     total = spark.read.parquet(os.path.join(sf001, "vehicle_telemetry.parquet")).count()
