@@ -185,18 +185,47 @@ def alert_hour_counts(spark: SparkSession, out_path: str) -> DataFrame:
 # -------------------------------------------------------------- latest state
 
 SENSOR_STATE_PARTIAL = "sensor_id BIGINT, ts TIMESTAMP_NTZ, _id STRING, value DOUBLE"
+SENSOR_STATE_SCHEMA = SENSOR_STATE_PARTIAL + ", version BIGINT"
 
 
 def sensor_state_partial(batch: DataFrame) -> DataFrame:
     return latest_per_key(batch, ["sensor_id"], "ts", ["_id"], ["value"])
 
 
-def sensor_latest_state(spark: SparkSession, out_path: str) -> DataFrame:
-    """Latest reading per sensor over every committed batch; an older reading
-    arriving late never replaces a newer one."""
-    latest = latest_per_key(read_partials(spark, out_path, SENSOR_STATE_PARTIAL), ["sensor_id"], "ts", ["_id"],
-                            ["value"])
-    return latest.select("sensor_id", F.col("value").alias("lastValue"), F.col("ts").alias("lastTime"))
+def _state_version(spark: SparkSession, state_path: str, version: int) -> DataFrame:
+    return read_partials(spark, state_path, SENSOR_STATE_SCHEMA).where(F.col("version") == F.lit(version)).drop(
+        "version"
+    )
+
+
+def start_sensor_state(stream: DataFrame, state_path: str, checkpoint: str, available_now: bool = True,
+                       interval: str = "1 minute") -> StreamingQuery:
+    """Keep the latest reading per sensor as a table upserted by micro-batch.
+
+    Batch ``n`` merges its newest reading per sensor into state version
+    ``n - 1`` (a newer time wins; an older late reading never replaces the
+    state) and writes the whole state, one row per sensor, as version ``n``.
+    A replayed batch rewrites the same version from the same inputs.
+    """
+    spark = stream.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        previous = _state_version(spark, state_path, batch_id - 1)
+        merged = latest_per_key(previous.unionByName(sensor_state_partial(batch)), ["sensor_id"], "ts", ["_id"],
+                                ["value"])
+        merged.write.mode("overwrite").parquet(f"{state_path}/version={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def sensor_latest_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """The newest committed state version: latest reading per sensor."""
+    versions = read_partials(spark, state_path, SENSOR_STATE_SCHEMA)
+    newest = versions.agg(F.max("version")).scalar()
+    return versions.where(F.col("version") == newest).select(
+        "sensor_id", F.col("value").alias("lastValue"), F.col("ts").alias("lastTime")
+    )
 
 
 # --------------------------------------------------------------- door alarms
@@ -263,8 +292,10 @@ def alert_counts_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sensor_latest_state_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest reading of every sensor, maintained from readings arriving in any order."""
-    out = _run_partials(spark, tables_dir, "sensor_reading", "sensor-latest-state", sensor_state_partial)
-    return sensor_latest_state(spark, out)
+    work = scratch_dir(spark, "sensor-latest-state")
+    _finish(start_sensor_state(stream_table(spark, tables_dir, "sensor_reading"), f"{work}/state",
+                               f"{work}/checkpoint"))
+    return sensor_latest_state(spark, f"{work}/state")
 
 
 def door_open_alarm_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

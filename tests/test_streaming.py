@@ -1,6 +1,8 @@
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -82,15 +84,27 @@ def test_ingest_stream_is_exactly_once_across_restarts(spark, sf001):
 
 
 def test_late_sensor_reading_never_replaces_newer(spark):
-    # Two readings made up for the test: the older one arrives in a later batch.
-    older = [("b", 1, "2026-04-30 10:00:00", 5.0)]
-    newer = [("a", 1, "2026-04-30 11:00:00", 7.0)]
-    schema = "_id string, sensor_id bigint, ts string, value double"
-    first = jobs.sensor_state_partial(spark.createDataFrame(newer, schema).selectExpr(
-        "_id", "sensor_id", "cast(ts as timestamp_ntz) ts", "value"))
-    second = jobs.sensor_state_partial(spark.createDataFrame(older, schema).selectExpr(
-        "_id", "sensor_id", "cast(ts as timestamp_ntz) ts", "value"))
+    # Readings made up for the test: the newer one comes in the first batch,
+    # an older one for the same sensor arrives later.
+    staging = tempfile.mkdtemp(prefix="state-src-")
     work = tempfile.mkdtemp(prefix="state-")
-    first.write.parquet(work + "/p/batch_id=0")
-    second.write.parquet(work + "/p/batch_id=1")
-    assert [r[1] for r in rows_of(jobs.sensor_latest_state(spark, work + "/p"))] == [7.0]
+    live = staging + "/sensor_reading.parquet"
+    os.makedirs(live)
+    schema = pa.schema([("_id", pa.string()), ("sensor_id", pa.int64()), ("ts", pa.timestamp("us")),
+                        ("value", pa.float64())])
+
+    def drop(name, rows):
+        cols = list(zip(*[(i, k, dt.datetime.fromisoformat(t), v) for i, k, t, v in rows]))
+        pq.write_table(pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema),
+                       os.path.join(live, name))
+
+    def run():
+        jobs.start_sensor_state(stream_table(spark, staging, "sensor_reading", 1), work + "/state",
+                                work + "/cp").awaitTermination()
+
+    drop("a.parquet", [("a", 1, "2026-04-30 11:00:00", 7.0), ("x", 2, "2026-04-30 09:00:00", 1.0)])
+    run()
+    drop("b.parquet", [("b", 1, "2026-04-30 10:00:00", 5.0), ("y", 2, "2026-04-30 10:00:00", 2.0)])
+    run()
+    got = sorted(rows_of(jobs.sensor_latest_state(spark, work + "/state")))
+    assert got == [(1, 7.0, "2026-04-30T11:00:00"), (2, 2.0, "2026-04-30T10:00:00")]
