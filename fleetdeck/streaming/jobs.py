@@ -185,7 +185,6 @@ def alert_hour_counts(spark: SparkSession, out_path: str) -> DataFrame:
 # -------------------------------------------------------------- latest state
 
 SENSOR_STATE_PARTIAL = "sensor_id BIGINT, ts TIMESTAMP_NTZ, _id STRING, value DOUBLE"
-SENSOR_STATE_SCHEMA = SENSOR_STATE_PARTIAL + ", version BIGINT"
 
 
 def sensor_state_partial(batch: DataFrame) -> DataFrame:
@@ -193,9 +192,27 @@ def sensor_state_partial(batch: DataFrame) -> DataFrame:
 
 
 def _state_version(spark: SparkSession, state_path: str, version: int) -> DataFrame:
-    return read_partials(spark, state_path, SENSOR_STATE_SCHEMA).where(F.col("version") == F.lit(version)).drop(
-        "version"
-    )
+    schema = SENSOR_STATE_PARTIAL
+    if version < 0 or not _exists(spark, f"{state_path}/version={version}"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{state_path}/version={version}")
+
+
+def _versions(spark: SparkSession, state_path: str) -> list[int]:
+    """Committed state versions, from the folder names (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(state_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def start_sensor_state(stream: DataFrame, state_path: str, checkpoint: str, available_now: bool = True,
@@ -221,11 +238,9 @@ def start_sensor_state(stream: DataFrame, state_path: str, checkpoint: str, avai
 
 def sensor_latest_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The newest committed state version: latest reading per sensor."""
-    versions = read_partials(spark, state_path, SENSOR_STATE_SCHEMA)
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).select(
-        "sensor_id", F.col("value").alias("lastValue"), F.col("ts").alias("lastTime")
-    )
+    versions = _versions(spark, state_path)
+    state = _state_version(spark, state_path, versions[-1] if versions else -1)
+    return state.select("sensor_id", F.col("value").alias("lastValue"), F.col("ts").alias("lastTime"))
 
 
 # --------------------------------------------------------------- door alarms
