@@ -52,7 +52,8 @@ def utc_hour(c) -> Column:
 
 
 def minute_of(c) -> Column:
-    """``c`` truncated to the start of its minute, as ``timestamp_ntz``
-    (built from its fields, so no time-zone conversion takes place)."""
+    """``c`` truncated to the start of its minute, as ``timestamp_ntz``: the
+    seconds within the minute are subtracted as an interval, with no time-zone
+    conversion."""
     ts = _col(c)
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.lit(0))
+    return ts - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), ts))
