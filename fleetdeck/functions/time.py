@@ -8,18 +8,35 @@ zoned timestamp, which would shift around daylight-saving changes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# Session time-zone names under which a zoned timestamp equals UTC wall time.
+UTC_ZONES = {"UTC", "ETC/UTC", "GMT", "ETC/GMT", "UCT", "ETC/UCT", "Z", "ZULU", "UNIVERSAL", "GMT0", "+00:00"}
+
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _session_is_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    return spark.conf.get("spark.sql.session.timeZone", "").strip().upper() in UTC_ZONES
+
+
 def epoch_micros(c) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a wall-time ``timestamp_ntz``."""
+    """Microseconds since 1970-01-01 00:00 of a wall-time ``timestamp_ntz``.
+
+    In a UTC session the value is read straight from a cast to a zoned
+    timestamp (no arithmetic); in any other session zone it is built from the
+    wall-clock fields, which no zone rule can shift.
+    """
     ts = _col(c)
+    if _session_is_utc():
+        return F.unix_micros(ts.cast("timestamp"))
     days = F.unix_date(F.to_date(ts)).cast("bigint")
     seconds = F.extract(F.lit("SECOND"), ts)  # decimal(8,6): seconds with microseconds
     return (

@@ -222,6 +222,9 @@ def test_time_fields_ignore_the_session_zone(spark):
         assert row.e == 1772937015250000
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+    utc = spark.createDataFrame([("2026-03-08 02:30:15.250000",)], "t string").select(
+        F.col("t").cast("timestamp_ntz").alias("t"))
+    assert utc.select(epoch_micros("t").alias("e")).first().e == 1772937015250000
 
 
 def test_loop_routes_can_count_each_ticket_once(spark):
