@@ -2,10 +2,10 @@
 
 Implemented as an aggregate of ``max(struct(time, tiebreak, payload...))``: the
 struct orders by time first (NULL lowest) and then by the tie-breaker, so the
-greatest struct is the newest row.  Unlike a window sorted per key, this is a
-hash aggregate with map-side partial aggregation, so a key that holds a third of
-all rows is reduced inside every task before the shuffle instead of being
-sorted in one task.
+greatest struct is the newest row.  The aggregate runs with map-side partial
+aggregation (sort-based, since the buffer is a struct, and spilling), so a key
+that holds a third of all rows is reduced to one row inside every task before
+the shuffle instead of being gathered into one task.
 """
 
 from __future__ import annotations
