@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetdeck.functions.clock import as_of_value, job_as_of, ts_literal
-from fleetdeck.functions.time import day_of
+from fleetdeck.functions.time import day_of, epoch_micros, seconds_between
 from fleetdeck.operators.reshape import hierarchy_totals
 from fleetdeck.sources.tables import FleetTables
 
@@ -85,6 +85,42 @@ def revenue_hierarchy_totals(ticket: DataFrame, trip: DataFrame, route: DataFram
     )
 
 
+def ticket_lead_times(ticket: DataFrame, trip: DataFrame) -> DataFrame:
+    """How far ahead riders buy, per route: paid tickets with a purchase time
+    on trips with a start time, and the mean, shortest and longest time from
+    purchase to scheduled start in hours (negative when bought after the
+    start).  Tickets are reduced per trip before meeting the trips."""
+    per_trip = (
+        _paid(ticket)
+        .where(F.col("purchase_time").isNotNull())
+        .groupBy("trip_id")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            # Exact decimal sums: epoch microseconds summed over many tickets exceed 64 bits.
+            F.sum(epoch_micros("purchase_time").cast("decimal(38,0)")).alias("_sum_bought"),
+            F.min("purchase_time").alias("_first"),
+            F.max("purchase_time").alias("_last"),
+        )
+    )
+    hours = F.lit(3_600_000_000.0)
+    return (
+        per_trip.join(trip.where(F.col("sched_start").isNotNull()).select("trip_id", "route_id", "sched_start"),
+                      "trip_id")
+        .groupBy("route_id")
+        .agg(
+            F.sum("_n").cast("bigint").alias("tickets"),
+            (
+                (F.sum(epoch_micros("sched_start").cast("decimal(38,0)") * F.col("_n")) - F.sum("_sum_bought"))
+                / F.sum("_n")
+            ).cast("double").alias("_avg_lead_us"),
+            F.min(seconds_between("_last", "sched_start") / F.lit(3600.0)).alias("min_lead_hours"),
+            F.max(seconds_between("_first", "sched_start") / F.lit(3600.0)).alias("max_lead_hours"),
+        )
+        .select("route_id", "tickets", (F.col("_avg_lead_us") / hours).alias("avg_lead_hours"), "min_lead_hours",
+                "max_lead_hours")
+    )
+
+
 def distinct_riders_per_route_approx(ticket: DataFrame, trip: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct riders per route over all tickets (HyperLogLog++).
     Sketches absorb repeated riders, so tickets go straight into the join and
@@ -166,6 +202,11 @@ def revenue_hierarchy_totals_job(spark: SparkSession, tables_dir: str) -> DataFr
     return revenue_hierarchy_totals(t.ticket, t.trip, t.route)
 
 
+def ticket_lead_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = FleetTables(spark, tables_dir)
+    return ticket_lead_times(t.ticket, t.trip)
+
+
 def distinct_riders_per_route_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = FleetTables(spark, tables_dir)
     return distinct_riders_per_route_approx(t.ticket, t.trip)
@@ -216,3 +257,13 @@ UNION ALL
 SELECT 3, route_name, direction, status, CAST(SUM(price) AS DECIMAL(22,2)), COUNT(*) FROM b
 GROUP BY route_name, direction, status
 """
+
+TICKET_LEAD_TIMES_SQL = """
+SELECT t.route_id, COUNT(*) AS tickets,
+       AVG(epoch_us(t.sched_start - k.purchase_time)) / 3600e6 AS avg_lead_hours,
+       MIN(epoch_us(t.sched_start - k.purchase_time)) / 3600e6 AS min_lead_hours,
+       MAX(epoch_us(t.sched_start - k.purchase_time)) / 3600e6 AS max_lead_hours
+FROM ticket k JOIN trip t ON t.trip_id = k.trip_id
+WHERE k.status IS NOT NULL AND k.status <> 'REFUNDED' AND k.purchase_time IS NOT NULL AND t.sched_start IS NOT NULL
+GROUP BY t.route_id
+"""

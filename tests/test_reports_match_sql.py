@@ -60,6 +60,7 @@ CASES.update({
     "route_daily_revenue": (planning.route_daily_revenue_job, planning.ROUTE_DAILY_REVENUE_SQL),
     "route_load_factor_daily": (planning.route_load_factor_daily_job, planning.ROUTE_LOAD_FACTOR_DAILY_SQL),
     "revenue_hierarchy_totals": (planning.revenue_hierarchy_totals_job, planning.REVENUE_HIERARCHY_TOTALS_SQL),
+    "ticket_lead_times": (planning.ticket_lead_times_job, planning.TICKET_LEAD_TIMES_SQL),
     "relational_integrity_report": (quality.relational_integrity_report_job, quality.RELATIONAL_INTEGRITY_REPORT_SQL),
     "seat_conflicts": (quality.seat_conflicts_job, quality.SEAT_CONFLICTS_SQL),
     "ticket_load": (quality.ticket_load_job, quality.TICKET_LOAD_SQL),
