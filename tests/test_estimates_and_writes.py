@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fleetdeck.plans import congestion, ingest, planning, saved, telemetry
+from fleetdeck.plans import congestion, ingest, planning, quality, saved, telemetry
 from fleetdeck.sources.lake import replace_table, write_table
 from fleetdeck.sources.tables import FleetTables
 from tests.sqlcheck import assert_matches, run_sql
@@ -217,3 +217,26 @@ def test_saved_query_runs_by_name_with_parameters(spark, sf001):
     users = FleetTables(spark, sf001).users
     got = saved.run_sql(spark, "SELECT COUNT(*) AS n FROM {u} WHERE card_balance < :low", {"low": 0}, u=users)
     assert got.first()["n"] == users.where("card_balance < 0").count()
+
+
+def test_alert_store_is_rerunnable(spark, odd):
+    raw = FleetTables(spark, odd).vehicle_alerts
+    work = tempfile.mkdtemp(prefix="alerts-")
+    for _ in range(2):
+        ingest.store_alerts(raw, work + "/ok", work + "/bad")
+        ok = spark.read.parquet(work + "/ok")
+        bad = spark.read.parquet(work + "/bad")
+        assert ok.count() + bad.count() == raw.count()
+        assert set(ok.columns) == set(raw.columns) | {"day"}
+    assert_matches(ok.select(*raw.columns), odd, "SELECT * FROM vehicle_alerts WHERE vehicle_id IS NOT NULL "
+                   "AND ts IS NOT NULL AND alert_type IN ('OVER_SPEED', 'HIGH_TEMP', 'HARSH_BRAKE', 'BATTERY_LOW') "
+                   "AND severity IN ('LOW', 'MEDIUM', 'HIGH')")
+
+
+def test_ticket_load_reports_removed_repeats(spark, odd):
+    tickets = FleetTables(spark, odd).ticket
+    path = tempfile.mkdtemp(prefix="tickets-") + "/ticket"
+    removed = quality.store_tickets(tickets, path)
+    _, rows = run_sql(odd, "SELECT COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM ticket)) FROM ticket")
+    assert removed == rows[0][0] and removed > 0
+    assert_matches(spark.read.parquet(path), odd, quality.TICKET_LOAD_SQL)
