@@ -141,25 +141,39 @@ def telemetry_window_stats(spark: SparkSession, out_path: str) -> DataFrame:
     )
 
 
-CONGESTION_WINDOW_PARTIAL = "segment_id BIGINT, window_start TIMESTAMP_NTZ, cf_sum DOUBLE, n BIGINT"
+CONGESTION_WINDOW_PARTIAL = "segment_id BIGINT, window_start TIMESTAMP_NTZ, cf_sum DOUBLE, n BIGINT, max_ts TIMESTAMP_NTZ"
 
 
 def congestion_window_partial(batch: DataFrame) -> DataFrame:
     return (
         batch.where(F.col("segment_id").isNotNull() & F.col("congestion_fact").isNotNull() & F.col("ts").isNotNull())
         .groupBy("segment_id", F.window("ts", "5 minutes").start.alias("window_start"))
-        .agg(F.sum("congestion_fact").alias("cf_sum"), F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("congestion_fact").alias("cf_sum"), F.count(F.lit(1)).alias("n"), F.max("ts").alias("max_ts"))
     )
 
 
-def congestion_alerts(spark: SparkSession, out_path: str, threshold: float = 1.8) -> DataFrame:
-    """Segments and 5-minute windows whose mean factor is above ``threshold``."""
-    return (
-        read_partials(spark, out_path, CONGESTION_WINDOW_PARTIAL)
-        .groupBy("segment_id", "window_start")
+def congestion_alerts(spark: SparkSession, out_path: str, threshold: float = 1.8,
+                      decided_after_minutes: float | None = None) -> DataFrame:
+    """Segments and 5-minute windows whose mean factor is above ``threshold``.
+
+    By default every window counts every row received so far, however late.
+    With ``decided_after_minutes``, only windows that ended at least that long
+    before the newest measurement seen are returned: the alerts a dispatcher
+    can act on as decided, while later rows still update the full view.
+    """
+    partials = read_partials(spark, out_path, CONGESTION_WINDOW_PARTIAL)
+    alerts = (
+        partials.groupBy("segment_id", "window_start")
         .agg((F.sum("cf_sum") / F.sum("n")).alias("avgCF"), F.sum("n").cast("bigint").alias("samples"))
         .where(F.col("avgCF") > F.lit(threshold))
     )
+    if decided_after_minutes is None:
+        return alerts
+    newest = partials.agg(F.max("max_ts")).scalar()
+    decided = F.col("window_start") + F.expr("INTERVAL 5 MINUTES") <= newest - F.make_dt_interval(
+        secs=F.lit(float(decided_after_minutes) * 60.0)
+    )
+    return alerts.where(decided)
 
 
 ALERT_HOUR_PARTIAL = "window_start TIMESTAMP_NTZ, alert_type STRING, n BIGINT"

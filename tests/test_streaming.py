@@ -8,7 +8,7 @@ import pytest
 
 from fleetdeck.streaming import jobs
 from fleetdeck.streaming.sources import stream_table
-from tests.sqlcheck import assert_matches, rows_of
+from tests.sqlcheck import assert_matches, rows_of, run_sql
 
 CASES = {
     "telemetry_stream_ingest": (jobs.telemetry_stream_ingest_job, jobs.TELEMETRY_STREAM_INGEST_SQL),
@@ -108,3 +108,15 @@ def test_late_sensor_reading_never_replaces_newer(spark):
     run()
     got = sorted(rows_of(jobs.sensor_latest_state(spark, work + "/state")))
     assert got == [(1, 7.0, "2026-04-30T11:00:00"), (2, 2.0, "2026-04-30T10:00:00")]
+
+
+def test_decided_congestion_alerts_leave_out_recent_windows(spark, odd):
+    work = tempfile.mkdtemp(prefix="congestion-")
+    jobs.start_partials(stream_table(spark, odd, "road_congestion_ts"), jobs.congestion_window_partial,
+                        work + "/p", work + "/cp").awaitTermination()
+    every = {(r[0], r[1]) for r in rows_of(jobs.congestion_alerts(spark, work + "/p"))}
+    decided = {(r[0], r[1]) for r in rows_of(jobs.congestion_alerts(spark, work + "/p", decided_after_minutes=60))}
+    _, newest = run_sql(odd, "SELECT MAX(ts) FROM road_congestion_ts WHERE segment_id IS NOT NULL "
+                             "AND congestion_fact IS NOT NULL")
+    limit = (newest[0][0] - dt.timedelta(minutes=65)).isoformat()
+    assert decided == {k for k in every if k[1] <= limit} and decided < every
