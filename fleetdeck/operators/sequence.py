@@ -46,10 +46,10 @@ def previous_row(
     keys, order, values = list(keys), list(order), list(values)
     carried = order + [v for v in values if v not in order]
     row = F.struct(*[F.col(c) for c in carried])
-    # Rows are shuffled by (key, bucket); the per-bucket summary aggregates on
-    # that partitioning without a further shuffle of full rows, and only the
-    # small summary moves again, by key.
-    b = df.withColumn(_BUCKET, time_bucket(time_col, bucket_seconds)).repartition(*keys, _BUCKET)
+    # The window shuffles full rows by (key, bucket) once; the per-bucket
+    # summary is a partial aggregate, so only one row per bucket and task
+    # crosses its shuffle.
+    b = df.withColumn(_BUCKET, time_bucket(time_col, bucket_seconds))
 
     w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     scanned = b.withColumn("_prev_in", F.lag(row).over(w_in))
@@ -84,11 +84,7 @@ def count_before(
     """
     keys, order = list(keys), list(order)
     one = F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-    b = (
-        df.withColumn(_BUCKET, time_bucket(time_col, bucket_seconds))
-        .withColumn("_flag", one)
-        .repartition(*keys, _BUCKET)
-    )
+    b = df.withColumn(_BUCKET, time_bucket(time_col, bucket_seconds)).withColumn("_flag", one)
 
     w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     scanned = b.withColumn("_within", F.coalesce(F.sum("_flag").over(w_in), F.lit(0)))
