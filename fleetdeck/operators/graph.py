@@ -2,7 +2,7 @@
 
 Each round is an ordinary distributed join and aggregate over the edges; the
 driver only decides whether another round is needed (one small action per
-round).  Round results are checkpointed to the shared checkpoint folder so the
+round).  Round results are written to the shared checkpoint folder so the
 lineage stays short however many rounds run.
 """
 
@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetdeck.sources.lake import checkpoint_root
+from fleetdeck.sources.lake import checkpoint_root, discard, staged
 
 
-def shortest_distances(edges: DataFrame, source, max_rounds: int | None = None) -> DataFrame:
+def shortest_distances(edges: DataFrame, source) -> DataFrame:
     """Least total weight from ``source`` to every reachable node.
 
     ``edges`` has ``src``, ``dst`` and a non-negative ``weight``.  Frontier
@@ -28,9 +28,7 @@ def shortest_distances(edges: DataFrame, source, max_rounds: int | None = None)
     best = best.checkpoint(eager=True)
     dist = spark.createDataFrame([(source, 0)], "node bigint, distance bigint")
     frontier = dist
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
+    while True:
         reached = (
             frontier.join(best, frontier["node"] == best["src"])
             .groupBy(F.col("dst").alias("node"))
@@ -54,44 +52,67 @@ def shortest_distances(edges: DataFrame, source, max_rounds: int | None = None)
     return dist
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Label every node with the smallest node id of its connected component,
-    ignoring edge direction.
+def _lowest(links: DataFrame) -> DataFrame:
+    """The smallest neighbour below each node that has one."""
+    return links.groupBy(F.col("node").alias("_at")).agg(F.min("near").alias("_lowest"))
+
+
+def component_links(edges: DataFrame) -> DataFrame:
+    """Link every node that is not the smallest of its connected component to
+    the smallest one.
 
-    Each round takes the smallest label among a node and its neighbours, then
-    jumps each label to its own label (pointer jumping), which roughly halves
-    the remaining distance per round.  ``nodes`` has ``node``; ``edges`` has
-    ``src`` and ``dst``.  Returns ``node`` and ``component``.
+    ``edges`` has ``src`` and ``dst``; direction, loops, repeats and nulls do not
+    matter.  Returns ``node`` and ``near``, where ``near`` is the component.
+
+    Alternates two steps until nothing changes.  The first links each node to
+    the lowest neighbour of its neighbour; the second gathers all lower
+    neighbours of a node around the lowest of them.  The number of rounds grows
+    with the logarithm of the longest path, long chains included.  Every step is
+    an aggregate and a join whose sides are staged tables, so a node with very
+    many neighbours is split over tasks.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint(eager=True)
+    links = staged(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("near"))
+        .distinct(),
+        "component-links",
     )
-    labels = nodes.select("node").distinct().withColumn("component", F.col("node")).checkpoint(eager=True)
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
-        offered = (
-            both.join(labels, both["src"] == labels["node"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("component").alias("_offer"))
-        )
-        stepped = labels.join(offered, "node", "left").select(
-            "node", F.least("component", F.coalesce("_offer", "component")).alias("component")
+    seen = None
+    while True:
+        mark = links.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
+        if mark == seen or not mark[0]:
+            return links
+        seen = mark
+        below = staged(_lowest(links), "component-lowest")
+        hopped = staged(
+            links.join(below, F.col("near") == F.col("_at"), "left")
+            .select("node", F.coalesce("_lowest", "near").alias("near"))
+            .distinct(),
+            "component-links",
         )
-        jumps = stepped.select(F.col("node").alias("component"), F.col("component").alias("_jump"))
-        jumped = stepped.join(jumps, "component", "left").select(
-            "node", F.least("component", F.coalesce("_jump", "component")).alias("component")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("component", "_old"), "node").where(
-            F.col("component") != F.col("_old")
+        discard(links, below)
+        below = staged(_lowest(hopped), "component-lowest")
+        joined = hopped.join(below, F.col("node") == F.col("_at"))
+        links = staged(
+            joined.where(F.col("near") != F.col("_lowest"))
+            .select(F.col("near").alias("node"), F.col("_lowest").alias("near"))
+            .unionByName(below.select(F.col("_at").alias("node"), F.col("_lowest").alias("near")))
+            .distinct(),
+            "component-links",
         )
-        labels = jumped
-        if changed.isEmpty():
-            break
-    return labels
+        discard(hopped, below)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node id of its connected component,
+    ignoring edge direction.
+
+    ``nodes`` has ``node``; ``edges`` has ``src`` and ``dst``.  Returns ``node``
+    and ``component``.
+    """
+    links = component_links(edges).select(F.col("node").alias("_linked"), F.col("near").alias("_component"))
+    return (
+        nodes.select("node").distinct()
+        .join(links, F.col("node") == F.col("_linked"), "left")
+        .select("node", F.coalesce("_component", "node").alias("component"))
+    )

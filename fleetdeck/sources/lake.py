@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Folders that this process staged and has not removed yet.
+_STAGED: set[str] = set()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
@@ -64,5 +67,26 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def run_id() -> str:
-    return uuid.uuid4().hex[:12]
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the checkpoint root and read it back.
+
+    Cuts the lineage in a way that survives lost executors, and keeps no record
+    of how the rows were partitioned, so a later join shuffles both of its sides
+    and Spark can split a skewed key.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    _STAGED.add(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the folders of tables that ``staged`` wrote in this process and
+    that no longer serve; files of any other origin are left alone."""
+    for table in tables:
+        jvm = table.sparkSession._jvm
+        conf = table.sparkSession._jsparkSession.sessionState().newHadoopConf()
+        for path in [p for p in _STAGED if any(p.rsplit("/", 1)[1] in f for f in table.inputFiles()[:1])]:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+            _STAGED.discard(path)
