@@ -25,6 +25,8 @@ LABELLED_DOCUMENTS = 400_000
 # The finished model is a table of so many log ratios, whatever the corpus's size.
 TABLE_BITS = 21
 THRESHOLD = 0.3
+# A text's mean evidence per character is steadied by so many characters without any.
+PRIOR_CHARS = 200
 
 _SYMBOL_BITS = 12
 _EVIDENCE_BINS = 4_000
@@ -170,7 +172,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         out = []
         for text in batch.column(1).to_pylist():
             found = grams(text or "")
-            out.append(float(table.value[_slot(found)].mean(dtype=np.float64)) if len(found) else 0.0)
+            out.append(float(table.value[_slot(found)].sum(dtype=np.float64)) / (len(found) + PRIOR_CHARS))
         return {"doc_id": batch.column(0), "evidence": out}
 
     judged = staged(map_texts(texts, [F.col("doc_id"), F.col("text")], "doc_id long, evidence double", evidence), "toxicity-evidence")
