@@ -25,7 +25,7 @@ from fleetdeck.sources.lake import staged
 SEED_WORDS = 5
 COVERAGE = 0.8
 # The filter over the benchmark's seeds: bits per seed, and the largest size that is sent to the tasks.
-BITS_PER_SEED = 64
+BITS_PER_SEED = 2048
 MAX_FILTER_BITS = 1 << 28
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -125,19 +125,19 @@ def _text_hash(tokens: list[str]) -> int:
 
 
 def seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A bit per hashed seed, as bytes.  Its size follows the number of seeds up to
+    """Two bits per hashed seed, as bytes.  Its size follows the number of seeds up to
     ``MAX_FILTER_BITS``; beyond, more documents pass it and the join sorts them out."""
     wanted = BITS_PER_SEED * max(seeds.count(), 1024)
     bits = min(MAX_FILTER_BITS, 1 << int(wanted - 1).bit_length())
     part = 1 << 16
-    place = F.col("seed").bitwiseAND(F.lit(bits - 1))
+    places = [half.bitwiseAND(F.lit(bits - 1)) for half in (F.col("seed"), F.shiftright("seed", 32))]
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         marked = np.zeros(part, bool)
         marked[rows["place"].to_numpy() % part] = True
         return pd.DataFrame({"part": [rows["place"].iloc[0] // part], "bits": [np.packbits(marked).tobytes()]})
 
-    placed = seeds.select(place.alias("place")).distinct()
+    placed = seeds.select(F.explode(F.array(*places)).alias("place")).distinct()
     out = np.zeros(max(bits, part) // 8, np.uint8)
     for row in placed.groupBy(F.floor(F.col("place") / part).alias("part")).applyInPandas(fill, "part long, bits binary").collect():
         out[row.part * part // 8 : (row.part + 1) * part // 8] = np.frombuffer(row.bits, np.uint8)
@@ -155,8 +155,9 @@ def candidates(docs: DataFrame, seeds: DataFrame) -> DataFrame:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             tokens = words(text)
             found = _seeds(tokens)
-            at = found & (8 * len(bits) - 1)
-            found = found[(bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1]
+            for shift in (0, 32):
+                at = (found >> shift) & (8 * len(bits) - 1)
+                found = found[(bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1]
             if len(found):
                 out["doc_id"].append(doc_id)
                 out["document"].append(_text_hash(tokens))
