@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
@@ -43,6 +45,7 @@ DICTIONARY_SAMPLE_BYTES = 8_192
 DICTIONARY_BYTES = 65_536
 LEVEL = 3
 
+# Words that a task remembers, twice: those of late and those before.
 CACHED_WORDS = 400_000
 
 _BLOCKS = (
@@ -57,33 +60,66 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+# Byte-level vocabularies write a byte that has a visible Latin-1 character as that one, and the others, in
+# order, as the characters from 256 on.
+_UNSEEN = [byte for byte in range(256) if byte <= 32 or 127 <= byte <= 160 or byte == 173]
+_BYTE_SYMBOLS = {byte: 256 + k for k, byte in enumerate(_UNSEEN)}
+
+
+def _split_ending(word: bytes) -> tuple[bytes, bytes]:
+    """A lower-case word and the punctuation after its last letter or digit, which the
+    tokenizer splits off anyway.  Anything less plain stays whole."""
+    core = word.rstrip(b".,;:!?")
+    return (core, word[len(core) :]) if core[-1:].isalnum() else (word, b"")
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the words.
 
-    The tokenizer drops white space and never joins what it separates, so a text's
-    ids are those of its words in a row.
+    The tokenizer lowers case, drops white space and never joins what it separates,
+    nor a letter and the punctuation after it, so a text's ids are those of its
+    words in a row.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     @property
     def width(self) -> int:
         return 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
 
+    def _encode(self, parts: list[bytes]) -> Iterator[tuple[bytes, list[int]]]:
+        """Ids of each part.  Plain words, letters that the tokenizer would not change,
+        go straight to its merges, which takes a third of the time."""
+        others = []
+        for part in parts:
+            word = part.decode()
+            if word.isalpha() and (word.isascii() or word == word.lower() and is_normalized("NFC", word)):
+                written = word if word.isascii() else part.decode("latin-1").translate(_BYTE_SYMBOLS)
+                yield part, [token.id for token in self.merges.tokenize(written)]
+            else:
+                others.append(part)
+        found = self.tokenizer.encode_batch_fast([part.decode() for part in others], add_special_tokens=False)
+        yield from zip(others, (x.ids for x in found), strict=True)
+
     def ids(self, texts: list[bytes]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned integers of ``width`` bytes."""
-        kind = f"<u{self.width}"
+        kind = "H" if self.width == 2 else "I"
         for text in texts:
-            words = text.split()
-            new = [word for word in set(words) if word not in self.known]
+            words = text.lower().split()
+            new = set(words).difference(self.known)
             if len(self.known) + len(new) > CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            self.known.update(zip(new, (np.asarray(x.ids, kind).tobytes() for x in found), strict=True))
+                self.known, self.older, new = {}, self.known, set(words)
+            parts = {word: _split_ending(word) for word in new}
+            missing = list({part for pair in parts.values() for part in pair}.difference(self.known, self.older, (b"",)))
+            self.known.update((part, struct.pack(f"<{len(ids)}{kind}", *ids)) for part, ids in self._encode(missing))
+            self.known[b""] = b""
+            for word, pair in parts.items():
+                self.known[word] = b"".join(self.known[part] if part in self.known else self.older[part] for part in pair)
             yield b"".join(map(self.known.__getitem__, words))
 
 
