@@ -28,24 +28,24 @@ def map_texts(
     rows: DataFrame,
     columns: list[Column],
     schema: str | StructType,
-    work: Callable[[pa.RecordBatch], dict[str, list] | None],
-    setup: Callable[[], object] | None = None,
+    work: Callable[[pa.RecordBatch], dict[str, object]],
+    rows_at_once: int = 500,
 ) -> DataFrame:
-    """Run ``work`` on every Arrow batch of the chosen columns.
+    """Run ``work`` on the chosen columns, ``rows_at_once`` rows at a time.
 
-    ``work`` gets a batch (and what ``setup`` returned, once per task, if given)
-    and returns the output columns as lists or arrays, or nothing.
+    ``work`` gets an Arrow batch and returns the output columns as lists or arrays.
+    Small batches keep few texts in a Python worker's memory at a time.
     """
     target = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = () if setup is None else (setup(),)
         for batch in batches:
-            out = work(batch, *state)
-            if out is not None:
+            for start in range(0, batch.num_rows, rows_at_once):
+                out = work(batch.slice(start, rows_at_once))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(out[field.name], type=field.type) for field in target], schema=target
                 )
+        pa.default_memory_pool().release_unused()  # workers serve later tasks too
 
     return rows.select(*columns).mapInArrow(run, schema)
 

@@ -115,7 +115,8 @@ class WordEncoder:
             if len(self.known) + len(new) > CACHED_WORDS:
                 self.known, self.older, new = {}, self.known, set(words)
             parts = {word: _split_ending(word) for word in new}
-            missing = list({part for pair in parts.values() for part in pair}.difference(self.known, self.older, (b"",)))
+            different = {part for pair in parts.values() for part in pair if part}
+            missing = [part for part in different if part not in self.known and part not in self.older]
             self.known.update((part, struct.pack(f"<{len(ids)}{kind}", *ids)) for part, ids in self._encode(missing))
             self.known[b""] = b""
             for word, pair in parts.items():

@@ -73,7 +73,7 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
             "ordinary": np.concatenate([n_ordinary, np.zeros_like(n_toxic)]),
         }
 
-    counted = map_texts(labelled, [F.col("text"), F.col("toxic")], "gram long, toxic long, ordinary long", work)
+    counted = map_texts(labelled, [F.col("text"), F.col("toxic")], "gram long, toxic long, ordinary long", work, rows_at_once=5_000)
     return counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
