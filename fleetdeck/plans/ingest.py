@@ -52,10 +52,15 @@ def store_validated(
     time_col: str = "ts",
     strict: bool = False,
     cluster_by: str = "vehicle_id",
+    load: str = "first",
 ) -> None:
     """Write accepted rows (without reasons) partitioned by UTC ``day`` of
     ``time_col``, and rejected rows with ``violations`` to quarantine.
 
+    Both tables keep each load in a partition of its own, named by ``load``: another
+    load adds to them, late rows for earlier days included, and only a rerun of the
+    same load replaces what it wrote before.
+
     Accepted rows are range-partitioned on (day, ``cluster_by``, time) before
     the write, so each task writes a sorted slice of one day: few large files
     per day, and a vehicle sending most of a day's rows is split over tasks.
@@ -69,16 +74,20 @@ def store_validated(
             raise RejectedRowsError(f"{bad} rows break the declared rules; nothing was written")
     parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = accepted.withColumn("day", day_of(time_col)).repartitionByRange(parts, "day", cluster_by, time_col)
-    write_table(laid_out, accepted_path, partition_by=["day"], sort_within=["day", cluster_by, time_col])
-    write_table(rejected, quarantine_path)
+    write_table(laid_out, f"{accepted_path}/load={load}", partition_by=["day"], sort_within=["day", cluster_by, time_col])
+    write_table(rejected, f"{quarantine_path}/load={load}")
 
 
-def store_telemetry(raw: DataFrame, accepted_path: str, quarantine_path: str, strict: bool = False) -> None:
-    store_validated(raw, telemetry_rules(), accepted_path, quarantine_path, strict=strict)
+def store_telemetry(
+    raw: DataFrame, accepted_path: str, quarantine_path: str, strict: bool = False, load: str = "first"
+) -> None:
+    store_validated(raw, telemetry_rules(), accepted_path, quarantine_path, strict=strict, load=load)
 
 
-def store_alerts(raw: DataFrame, accepted_path: str, quarantine_path: str, strict: bool = False) -> None:
-    store_validated(raw, alert_rules(), accepted_path, quarantine_path, strict=strict)
+def store_alerts(
+    raw: DataFrame, accepted_path: str, quarantine_path: str, strict: bool = False, load: str = "first"
+) -> None:
+    store_validated(raw, alert_rules(), accepted_path, quarantine_path, strict=strict, load=load)
 
 
 # ---------------------------------------------------------------- saved runs

@@ -24,8 +24,13 @@ def series_layout(df: DataFrame, series_key: str, time_col: str, values: list[st
     return df.select(series_key, time_col, *values, day_of(time_col).alias("day"))
 
 
-def write_series(df: DataFrame, path: str, series_key: str, time_col: str, files_per_day: int | None = None) -> None:
-    """Write a series laid out by :func:`series_layout` to ``path``.
+def write_series(
+    df: DataFrame, path: str, series_key: str, time_col: str, files_per_day: int | None = None, load: str = "first"
+) -> None:
+    """Add a series laid out by :func:`series_layout` to the table at ``path``.
+
+    The rows go to the partition of this ``load``; other loads stay, and a rerun of
+    the same load replaces only its own rows.
 
     Rows are range-partitioned on (day, key, time) so each task writes a
     contiguous slice - few, large, sorted files instead of one file per task
@@ -40,13 +45,13 @@ def write_series(df: DataFrame, path: str, series_key: str, time_col: str, files
         .sortWithinPartitions("day", series_key, time_col)
         .write.mode("overwrite")
         .partitionBy("day")
-        .parquet(path)
+        .parquet(f"{path}/load={load}")
     )
 
 
 def read_series(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The whole stored series (``schema`` includes ``day DATE``)."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).drop("load")
 
 
 def read_range(spark: SparkSession, path: str, schema: str, series_key: str, key_value, t0, t1,

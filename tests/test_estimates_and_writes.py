@@ -227,7 +227,7 @@ def test_alert_store_is_rerunnable(spark, odd):
         ok = spark.read.parquet(work + "/ok")
         bad = spark.read.parquet(work + "/bad")
         assert ok.count() + bad.count() == raw.count()
-        assert set(ok.columns) == set(raw.columns) | {"day"}
+        assert set(ok.columns) == set(raw.columns) | {"day", "load"}
     assert_matches(ok.select(*raw.columns), odd, "SELECT * FROM vehicle_alerts WHERE vehicle_id IS NOT NULL "
                    "AND ts IS NOT NULL AND alert_type IN ('OVER_SPEED', 'HIGH_TEMP', 'HARSH_BRAKE', 'BATTERY_LOW') "
                    "AND severity IN ('LOW', 'MEDIUM', 'HIGH')")
