@@ -7,31 +7,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from fleetdeck.functions.clock import as_of_value, ts_literal
 
 
-# Column that day-partitioned fleet tables carry: the UTC date of their time column.
-DAY_COLUMN = "day"
-
 
 def filter_since(df: DataFrame, col: str, as_of=None, inclusive: bool = True, **duration) -> DataFrame:
     """Rows whose ``col`` is at or after (or, not ``inclusive``, strictly
     after) ``as_of`` minus ``duration`` (``days=``, ``hours=``, ``minutes=``,
     ``seconds=``).  There is no upper bound: later rows are kept.
 
-    The cutoff is a literal, so the filter reaches the Parquet scan.  When the
-    input is a day-partitioned table (it has a ``day`` date column, the UTC
-    date of ``col``), the matching ``day`` bound is added too, so whole day
-    folders before the cutoff are never listed or read.
+    The cutoff is a literal, so the filter reaches the Parquet scan.  For a
+    table partitioned by day, see ``days_since``.
     """
-    moment = as_of_value(as_of) - dt.timedelta(**duration)
-    edge = ts_literal(moment)
-    out = df.where(F.col(col) >= edge if inclusive else F.col(col) > edge)
-    if DAY_COLUMN in df.columns and isinstance(df.schema[DAY_COLUMN].dataType, DateType):
-        out = out.where(F.col(DAY_COLUMN) >= F.lit(moment.date()))
-    return out
+    edge = ts_literal(as_of_value(as_of) - dt.timedelta(**duration))
+    return df.where(F.col(col) >= edge if inclusive else F.col(col) > edge)
+
+
+def days_since(df: DataFrame, day_col: str, as_of=None, **duration) -> DataFrame:
+    """A day-partitioned table cut to the days that a look-back of ``duration``
+    before ``as_of`` touches; ``day_col`` names the partition column, the UTC date
+    of the rows' time.  Give the result to a look-back report: day folders before
+    its cutoff are then never read."""
+    return df.where(F.col(day_col) >= F.lit((as_of_value(as_of) - dt.timedelta(**duration)).date()))
 
 
 def filter_on_date(df: DataFrame, col: str, as_of=None) -> DataFrame:

@@ -12,7 +12,7 @@ from fleetdeck.functions.clock import as_of_value, job_as_of, ts_literal
 from fleetdeck.functions.time import day_of, utc_hour
 from fleetdeck.operators.filters import filter_since
 from fleetdeck.operators.topk import top_k_per_group
-from fleetdeck.sources.lake import replace_table
+from fleetdeck.sources.lake import replace_table, scratch_dir, write_table
 from fleetdeck.sources.tables import TABLE_SCHEMAS, FleetTables
 
 
@@ -71,13 +71,13 @@ def refresh_segment_table(segments_path: str, road_congestion_ts: DataFrame, min
     return replace_table(segment_congestion_refresh(current, road_congestion_ts, minutes, as_of), segments_path)
 
 
-def congestion_forecast(road_congestion_ts: DataFrame, horizon_hours: int = 6, history_days: float = 28,
+def congestion_forecast(road_congestion_ts: DataFrame, horizon_hours: int = 6,
                         prior_samples: float = 30, as_of=None) -> DataFrame:
     """Forecast each segment's factor for the next ``horizon_hours`` whole
     hours after ``as_of`` from its daily pattern.
 
-    The model is a shrunk seasonal mean over the last ``history_days`` of
-    measurements up to ``as_of``: the segment's mean in the same UTC hour of
+    The model is a shrunk seasonal mean over all measurements up to ``as_of``
+    but the negative factors that faulty sensors send: the segment's mean in the same UTC hour of
     day, pulled toward the segment's overall mean with the weight of
     ``prior_samples`` measurements, ``(hour_sum + prior * mean) / (hour_n +
     prior)``.  An hour seen rarely thus falls back to the overall level, one
@@ -87,8 +87,8 @@ def congestion_forecast(road_congestion_ts: DataFrame, horizon_hours: int = 6, h
     """
     moment = as_of_value(as_of)
     start = moment.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
-    history = filter_since(_measured(road_congestion_ts), "ts", moment, days=history_days).where(
-        F.col("ts") <= ts_literal(moment)
+    history = _measured(road_congestion_ts).where(
+        (F.col("ts") <= ts_literal(moment)) & (F.col("congestion_fact") >= 0)
     )
     hourly = history.groupBy("segment_id", utc_hour("ts").alias("hour_of_day")).agg(
         F.sum("congestion_fact").alias("_hour_sum"), F.count(F.lit(1)).alias("_hour_n")
@@ -123,8 +123,11 @@ def daily_top_congested_segments_job(spark: SparkSession, tables_dir: str) -> Da
 
 
 def segment_congestion_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh a fresh copy of the segment table in place and return it as stored."""
     t = FleetTables(spark, tables_dir)
-    return segment_congestion_refresh(t.road_segment, t.road_congestion_ts, as_of=job_as_of(spark))
+    path = scratch_dir(spark, "segment-refresh") + "/road_segment"
+    write_table(t.road_segment, path)
+    return refresh_segment_table(path, t.road_congestion_ts, as_of=job_as_of(spark))
 
 
 def congestion_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from fleetdeck.operators.validation import (
     telemetry_rules,
     validation_report,
 )
-from fleetdeck.sources.lake import write_table
+from fleetdeck.sources.lake import scratch_dir, write_table
 from fleetdeck.sources.tables import FleetTables
 
 
@@ -93,11 +93,17 @@ def store_alerts(
 # ---------------------------------------------------------------- saved runs
 
 def telemetry_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return telemetry_ingest(FleetTables(spark, tables_dir).vehicle_telemetry)
+    """Store accepted and quarantined readings in a fresh folder; return the report."""
+    raw, work = FleetTables(spark, tables_dir).vehicle_telemetry, scratch_dir(spark, "telemetry-ingest")
+    store_telemetry(raw, f"{work}/accepted", f"{work}/quarantine")
+    return telemetry_ingest(raw)
 
 
 def alert_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alert_ingest(FleetTables(spark, tables_dir).vehicle_alerts)
+    """Store accepted and quarantined alerts in a fresh folder; return the report."""
+    raw, work = FleetTables(spark, tables_dir).vehicle_alerts, scratch_dir(spark, "alert-ingest")
+    store_alerts(raw, f"{work}/accepted", f"{work}/quarantine")
+    return alert_ingest(raw)
 
 
 # ------------------------------------------------ reference SQL (DuckDB dialect)

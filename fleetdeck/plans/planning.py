@@ -133,24 +133,22 @@ def distinct_riders_per_route_approx(ticket: DataFrame, trip: DataFrame, rsd: fl
     )
 
 
-def ridership_forecast(ticket: DataFrame, trip: DataFrame, horizon_days: int = 7, history_weeks: int = 8,
+def ridership_forecast(ticket: DataFrame, trip: DataFrame, horizon_days: int = 7,
                        prior_days: float = 4, as_of=None) -> DataFrame:
     """Forecast tickets sold per route for each of the next ``horizon_days``
     UTC days after ``as_of``.
 
-    History is the tickets (not refunded) bought in the ``history_weeks``
-    weeks before the day of ``as_of``.  A route is observed from its first
-    sale in that period, and every day since counts, days without sales as 0.
+    History is all tickets (not refunded) bought before the day of ``as_of``.
+    A route is observed from its first sale, and every day since counts, days without sales as 0.
     The forecast for a day is the route's mean on that weekday, pulled toward
     its mean over all observed days with the weight of ``prior_days`` days:
     ``(weekday_sum + prior * daily_mean) / (weekday_days + prior)``.  ``days``
     is the number of observed days of that weekday behind the value.
     """
     today = as_of_value(as_of).date()
-    first = today - dt.timedelta(weeks=history_weeks)
     daily = (
         _paid(ticket)
-        .where((F.col("purchase_time") >= ts_literal(first)) & (F.col("purchase_time") < ts_literal(today)))
+        .where(F.col("purchase_time") < ts_literal(today))
         .groupBy("trip_id", day_of("purchase_time").alias("day"))
         .agg(F.count(F.lit(1)).alias("_n"))
         .join(trip.select("trip_id", "route_id"), "trip_id")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdeck.sources.lake import write_table
+from fleetdeck.sources.lake import scratch_dir, write_table
 from fleetdeck.sources.tables import FleetTables
 
+logger = logging.getLogger(__name__)
+
 
 def _dangling(check: str, child: DataFrame, ref: str, parent: DataFrame, key: str) -> DataFrame:
     counts = child.where(F.col(ref).isNotNull()).groupBy(F.col(ref).alias("missing_id")).agg(
@@ -93,7 +97,10 @@ def overbooked_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticket_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ticket_load(FleetTables(spark, tables_dir).ticket)
+    """Load the tickets into a fresh folder, log how many repeats went, return the stored table."""
+    ticket, path = FleetTables(spark, tables_dir).ticket, scratch_dir(spark, "ticket-load") + "/ticket"
+    logger.info("ticket load removed %d repeated rows", store_tickets(ticket, path))
+    return spark.read.schema(ticket.schema).parquet(path)
 
 
 # ------------------------------------------------ reference SQL (DuckDB dialect)

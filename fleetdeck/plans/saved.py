@@ -22,11 +22,11 @@ SAVED_QUERIES: dict[str, Saved] = {
     "available_trips": lambda t, as_of, **p: riders.available_trips(
         t.trip, t.route, t.vehicle, t.route_stop, t.ticket, as_of=as_of, **p),
     "vehicles_in_progress_today": lambda t, as_of, **p: dispatch.vehicles_in_progress_today(
-        t.vehicle, t.trip, as_of=as_of),
+        t.vehicle, t.trip, as_of=as_of, **p),
     "congested_segments": lambda t, as_of, **p: dispatch.congested_segments(t.road_segment, **p),
     "live_vehicle_load": lambda t, as_of, **p: dispatch.live_vehicle_load(
         t.vehicle, t.trip, t.route, as_of=as_of, **p),
-    "negative_balance_users": lambda t, as_of, **p: admin.negative_balance_users(t.users),
+    "negative_balance_users": lambda t, as_of, **p: admin.negative_balance_users(t.users, **p),
     "balance_stats_by_role": lambda t, as_of, **p: admin.balance_stats_by_role(t.users, **p),
     "vehicle_utilization": lambda t, as_of, **p: admin.vehicle_utilization(t.vehicle, t.trip, as_of=as_of, **p),
     "max_temp_per_vehicle": lambda t, as_of, **p: telemetry.max_temp_per_vehicle(
@@ -36,18 +36,20 @@ SAVED_QUERIES: dict[str, Saved] = {
     "avg_speed_per_vehicle": lambda t, as_of, **p: telemetry.avg_speed_per_vehicle(
         t.vehicle_telemetry, as_of=as_of, **p),
     "sensor_drift": lambda t, as_of, **p: sensors.sensor_drift(t.sensor_reading, as_of=as_of, **p),
-    "latest_sensor_readings": lambda t, as_of, **p: sensors.latest_sensor_readings(t.sensor_reading),
+    "latest_sensor_readings": lambda t, as_of, **p: sensors.latest_sensor_readings(t.sensor_reading, **p),
     "latest_co2_reading": lambda t, as_of, **p: sensors.latest_co2_reading(t.sensor_reading, **p),
     "top_congested_segments": lambda t, as_of, **p: dispatch.top_congested_segments(
         t.road_congestion_ts, as_of=as_of, **p),
-    "active_vehicle_locations": lambda t, as_of, **p: dispatch.active_vehicle_locations(t.vehicle, t.trip),
-    "open_doors": lambda t, as_of, **p: dispatch.open_doors(t.door_status),
+    "active_vehicle_locations": lambda t, as_of, **p: dispatch.active_vehicle_locations(
+        t.vehicle, t.trip, **p),
+    "open_doors": lambda t, as_of, **p: dispatch.open_doors(t.door_status, **p),
     "battery_daily_average": lambda t, as_of, **p: sensors.battery_daily_average(
         t.sensor_reading, as_of=as_of, **p),
     "total_mileage": lambda t, as_of, **p: sensors.total_mileage(t.sensor_reading, as_of=as_of, **p),
     "alert_counts_by_type": lambda t, as_of, **p: alerts.alert_counts_by_type(t.vehicle_alerts, as_of=as_of, **p),
-    "door_current_state": lambda t, as_of, **p: doors.door_current_state(t.door_status, as_of=as_of),
-    "congestion_hourly_profile": lambda t, as_of, **p: congestion.congestion_hourly_profile(t.road_congestion_ts),
+    "door_current_state": lambda t, as_of, **p: doors.door_current_state(t.door_status, as_of=as_of, **p),
+    "congestion_hourly_profile": lambda t, as_of, **p: congestion.congestion_hourly_profile(
+        t.road_congestion_ts, **p),
 }
 
 

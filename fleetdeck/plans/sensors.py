@@ -14,6 +14,7 @@ from fleetdeck.functions.clock import job_as_of
 from fleetdeck.functions.time import day_of
 from fleetdeck.operators.filters import filter_since, global_sum
 from fleetdeck.operators.latest import latest_per_key
+from fleetdeck.operators.skew import join_facts
 from fleetdeck.sources.tables import FleetTables
 
 
@@ -97,15 +98,14 @@ def sensor_daily_stats(sensor_reading: DataFrame) -> DataFrame:
 def sensor_spike_readings(sensor_reading: DataFrame, z: float = 4) -> DataFrame:
     """Readings more than ``z`` sample standard deviations from their sensor's
     whole-history mean.  The per-sensor statistics (one row per sensor) are
-    joined back to the readings; Spark broadcasts them when small and splits a
-    hot sensor's partition with adaptive skew-join handling otherwise."""
+    joined back to the readings, a hot sensor's readings over many tasks."""
     readings = sensor_reading.where(F.col("sensor_id").isNotNull() & F.col("value").isNotNull())
     stats = readings.groupBy("sensor_id").agg(
         F.avg("value").alias("_mean"), F.stddev_samp("value").alias("_sd"), F.count(F.lit(1)).alias("_n")
     ).where((F.col("_n") >= 2) & (F.col("_sd") > 0))
     score = (F.col("value") - F.col("_mean")) / F.col("_sd")
     return (
-        readings.join(stats, "sensor_id")
+        join_facts(readings, stats, "sensor_id", "_id")
         .withColumn("zscore", score)
         .where(F.abs("zscore") > F.lit(z))
         .select("_id", "sensor_id", "ts", "value", "zscore")

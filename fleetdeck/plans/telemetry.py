@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from fleetdeck.functions.clock import as_of_value, cutoff, job_as_of, ts_literal
 from fleetdeck.functions.text import normalized
-from fleetdeck.functions.time import day_of, epoch_micros, minute_of, seconds_between, utc_hour
+from fleetdeck.functions.time import day_of, epoch_micros, minute_of, seconds_between, time_bucket, utc_hour
 from fleetdeck.operators.filters import filter_since
 from fleetdeck.operators.latest import latest_per_key
 from fleetdeck.operators.reshape import pivot_mean
-from fleetdeck.operators.sequence import count_before, previous_row
+from fleetdeck.operators.sequence import count_before
+from fleetdeck.operators.skew import join_facts
 from fleetdeck.operators.topk import nan_low
 from fleetdeck.operators.validation import accepted_rows, telemetry_rules
-from fleetdeck.sources.lake import replace_table
+from fleetdeck.sources.lake import replace_table, scratch_dir, write_table
 from fleetdeck.sources.tables import TABLE_SCHEMAS, FleetTables
 
 TELEMETRY_COLUMNS = ["_id", "vehicle_id", "ts", "speed", "temp", "battery", "lon", "lat"]
@@ -247,17 +248,22 @@ def telemetry_gaps(telemetry: DataFrame, gap_minutes: float = 10) -> DataFrame:
     """Silent periods: consecutive distinct valid reading times of a vehicle
     more than ``gap_minutes`` apart, over the whole history.
 
-    Repeated times need no de-duplication pass: a repeat follows its twin with
-    a zero gap, which the strict ``> gap_minutes`` test drops for any
-    non-negative limit, so each pair of distinct times is reported once.
+    Two times in one bucket as wide as the limit are never further apart than
+    the limit, so only the first and last time of each vehicle and bucket
+    matter: readings are reduced to those before the shuffle, and each bucket
+    is compared with the vehicle's bucket before it.
     """
-    times = valid_telemetry(telemetry).select("vehicle_id", "ts")
-    if gap_minutes < 0:
-        times = times.distinct()
-    scanned = previous_row(times, ["vehicle_id"], ["ts"], "ts", [])
-    gap = seconds_between("prev_ts", "ts")
-    return scanned.where(F.col("prev_exists") & (gap > F.lit(gap_minutes * 60.0))).select(
-        "vehicle_id", F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"), gap.alias("gap_seconds")
+    ends = (
+        valid_telemetry(telemetry)
+        .groupBy("vehicle_id", time_bucket("ts", max(gap_minutes, 0) * 60.0).alias("_bucket"))
+        .agg(F.min("ts").alias("gap_end"), F.max("ts").alias("_last"))
+    )
+    before = F.lag("_last").over(Window.partitionBy("vehicle_id").orderBy("_bucket"))
+    gap = seconds_between("gap_start", "gap_end")
+    return (
+        ends.withColumn("gap_start", before)
+        .where(gap > F.lit(gap_minutes * 60.0))
+        .select("vehicle_id", "gap_start", "gap_end", gap.alias("gap_seconds"))
     )
 
 
@@ -363,29 +369,33 @@ def heavy_hitter_vehicles(telemetry: DataFrame, share: float = 0.01) -> DataFram
 
 
 def telemetry_anomaly_scores(telemetry: DataFrame) -> DataFrame:
-    """Score every reading by how far it lies from its vehicle's normal, in
-    standard deviations learned from the vehicle's valid history.
-
-    Per-vehicle means and deviations of speed, temperature and battery come
-    from one hash aggregate; readings are scored against them with a join on
-    the vehicle (a small side per vehicle, so Spark broadcasts it or splits a
-    skewed vehicle with adaptive skew-join handling).  ``anomaly_score`` is the
-    largest absolute z-score of the three; readings of a vehicle with no valid
-    history, or with NaN or missing values, score NULL on that measure.
+    """Score every reading by how far it lies from its vehicle's normal.
+
+    Normal is the median of the vehicle's valid history, and the unit is its
+    quartile distance divided by 1.349 (one standard deviation of a normal
+    distribution), so faulty readings do not widen what counts as normal.
+    Readings without a vehicle, and vehicles without valid history or without any
+    spread, are measured against the whole fleet; a vehicle's unit is at least a
+    tenth of the fleet's, as a few equal readings prove little.  ``anomaly_score`` is the largest
+    distance among speed, temperature and battery.  A missing or NaN value has no
+    distance; a reading with no value at all scores NULL.
     """
     measures = ["speed", "temp", "battery"]
-    stats = valid_telemetry(telemetry).groupBy("vehicle_id").agg(
-        *[F.avg(m).alias(f"_mean_{m}") for m in measures],
-        *[F.stddev_samp(m).alias(f"_sd_{m}") for m in measures],
+    valid = valid_telemetry(telemetry)
+    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"_{m}") for m in measures]
+    facts = valid.groupBy("vehicle_id").agg(*quartiles)
+    scored = join_facts(telemetry, facts, "vehicle_id", "_id", "left").withColumn(
+        "_fleet", valid.agg(F.struct(*quartiles)).scalar()
     )
-    scored = telemetry.where(F.col("vehicle_id").isNotNull()).join(stats, "vehicle_id", "left")
-    zs = []
+    distances = []
     for m in measures:
-        z = F.when(
-            (F.col(f"_sd_{m}") > 0) & ~F.isnan(m), (F.col(m) - F.col(f"_mean_{m}")) / F.col(f"_sd_{m}")
-        )
-        zs.append(z.alias(f"{m}_z"))
-    out = scored.select("_id", "vehicle_id", "ts", *zs)
+        own, fleet = F.col(f"_{m}"), F.col(f"_fleet._{m}")
+        varies = own[2] > own[0]
+        wide = F.greatest(own[2] - own[0], (fleet[2] - fleet[0]) / 10)
+        spread = F.when(varies, wide).otherwise(fleet[2] - fleet[0]) / F.lit(1.349)
+        distance = (F.col(m) - F.when(varies, own[1]).otherwise(fleet[1])) / spread
+        distances.append(F.when((spread > 0) & ~F.isnan(m), distance).alias(f"{m}_z"))
+    out = scored.select("_id", "vehicle_id", "ts", *distances)
     return out.withColumn("anomaly_score", F.greatest(*[F.abs(f"{m}_z") for m in measures]))
 
 
@@ -413,8 +423,11 @@ def stale_vehicles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vehicle_position_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the newest positions into a fresh copy of the vehicle table and return it as stored."""
     t = FleetTables(spark, tables_dir)
-    return vehicle_position_merge(t.vehicle, t.vehicle_telemetry, as_of=job_as_of(spark))
+    path = scratch_dir(spark, "vehicle-positions") + "/vehicle"
+    write_table(t.vehicle, path)
+    return merge_vehicle_positions(path, t.vehicle_telemetry, as_of=job_as_of(spark))
 
 
 def telemetry_minute_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -206,21 +206,25 @@ def sensor_state_partial(batch: DataFrame) -> DataFrame:
 
 
 def _state_version(spark: SparkSession, state_path: str, version: int) -> DataFrame:
-    schema = SENSOR_STATE_PARTIAL
-    if version < 0 or not _exists(spark, f"{state_path}/version={version}"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{state_path}/version={version}")
+    """State as of a batch; before the first batch it is empty.  Raises when a
+    version that must exist is missing, rather than starting again from nothing."""
+    if version < 0:
+        return spark.createDataFrame([], SENSOR_STATE_PARTIAL)
+    if not _exists(spark, f"{state_path}/version={version}/_SUCCESS"):
+        raise RuntimeError(f"{state_path} holds no complete version {version}; restore it before going on")
+    return spark.read.schema(SENSOR_STATE_PARTIAL).parquet(f"{state_path}/version={version}")
 
 
 def _versions(spark: SparkSession, state_path: str) -> list[int]:
-    """Committed state versions, from the folder names (no data is read)."""
+    """Completely written state versions, from the folder names (no data is read)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(state_path)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
     names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+    return sorted(int(n.split("=", 1)[1]) for n in names
+                  if n.startswith("version=") and _exists(spark, f"{state_path}/{n}/_SUCCESS"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

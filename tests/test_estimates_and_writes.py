@@ -83,7 +83,7 @@ def test_congestion_forecast_equals_shrunk_hourly_means(spark, sf001):
     assert got.columns == ["segment_id", "forecast_ts", "hour_of_day", "forecast_cf", "samples"]
     want_sql = """
     WITH h AS (SELECT * FROM road_congestion_ts WHERE segment_id IS NOT NULL AND congestion_fact IS NOT NULL
-               AND ts >= TIMESTAMP '2026-04-02 12:00:00' AND ts <= TIMESTAMP '2026-04-30 12:00:00'),
+               AND congestion_fact >= 0 AND ts <= TIMESTAMP '2026-04-30 12:00:00'),
     s AS (SELECT segment_id, AVG(congestion_fact) m FROM h GROUP BY 1),
     p AS (SELECT segment_id, hour(ts) hr, SUM(congestion_fact) hs, COUNT(*) n FROM h GROUP BY 1, 2),
     g AS (SELECT s.segment_id, TIMESTAMP '2026-04-30 13:00:00' + INTERVAL (i) HOUR AS forecast_ts FROM s,
@@ -120,7 +120,7 @@ def test_ridership_forecast_equals_shrunk_weekday_means(spark, sf001):
       SELECT t.route_id, CAST(k.purchase_time AS DATE) AS day, COUNT(*) AS n
       FROM ticket k JOIN trip t ON t.trip_id = k.trip_id
       WHERE k.status IS NOT NULL AND k.status <> 'REFUNDED'
-        AND k.purchase_time >= TIMESTAMP '2026-03-05 00:00:00' AND k.purchase_time < TIMESTAMP '2026-04-30 00:00:00'
+        AND k.purchase_time < TIMESTAMP '2026-04-30 00:00:00'
       GROUP BY 1, 2
     ), o AS (
       SELECT r.route_id, CAST(g.day AS DATE) AS day, COALESCE(d.n, 0) AS n
@@ -157,17 +157,26 @@ def test_ridership_forecast_holds_up_on_held_out_days(spark, request, folder):
     assert shrunk <= raw * 1.02 and shrunk <= 1.05 * flat
 
 
-def test_anomaly_scores_against_pandas(spark, sf001):
-    cols, rows = _valid(sf001)
-    valid = pd.DataFrame(rows, columns=cols)
-    stats = valid.groupby("vehicle_id")["speed"].agg(["mean", "std"])
-    got = telemetry.telemetry_anomaly_scores_job(spark, sf001).where(F.col("speed_z").isNotNull())
-    sample = got.orderBy("_id").limit(200).collect()
-    raw = {r["_id"]: r for r in FleetTables(spark, sf001).vehicle_telemetry.collect()}
-    for r in sample:
-        m, s = stats.loc[r["vehicle_id"]]
-        assert math.isclose(r["speed_z"], (raw[r["_id"]]["speed"] - m) / s, rel_tol=1e-6, abs_tol=1e-9)
-        assert r["anomaly_score"] >= abs(r["speed_z"]) - 1e-12
+def test_planted_faults_rank_highest_among_anomaly_scores(spark, sf001):
+    raw = FleetTables(spark, sf001).vehicle_telemetry
+    faults = spark.createDataFrame(  # made up for the test: impossible readings of a known, an unknown and no vehicle
+        [("hot", 1, 9e5), ("new", -5, 9e5), ("none", None, 9e5)], "_id string, vehicle_id bigint, temp double"
+    ).selectExpr("_id", "vehicle_id", "timestamp_ntz'2026-04-30 10:00:00' ts", "30d speed", "temp", "60d battery",
+                 "0d lon", "0d lat")
+    got = telemetry.telemetry_anomaly_scores(raw.unionByName(faults))
+    assert got.count() == raw.count() + 3
+    top = got.orderBy(F.col("anomaly_score").desc_nulls_last()).limit(3).collect()
+    assert {r["_id"] for r in top} == {"hot", "new", "none"}
+
+
+def test_anomaly_scores_measure_from_the_vehicles_median(spark):
+    speeds = [10.0, 20.0, 30.0, 40.0, 50.0]
+    rows = [(f"r{i}", 1, s, 20.0 + i, 50.0 + i) for i, s in enumerate(speeds)]
+    made = spark.createDataFrame(rows, "_id string, vehicle_id bigint, speed double, temp double, battery double")
+    made = made.selectExpr("_id", "vehicle_id", "timestamp_ntz'2026-04-30 10:00:00' ts", "speed", "temp", "battery",
+                           "0d lon", "0d lat")
+    got = {r["_id"]: r["speed_z"] for r in telemetry.telemetry_anomaly_scores(made).collect()}
+    assert got["r2"] == 0 and math.isclose(got["r4"], 20 * 1.349 / 20) and math.isclose(got["r0"], -got["r4"])
 
 
 def test_ingest_writes_are_rerunnable_and_strict_mode_refuses(spark, odd):

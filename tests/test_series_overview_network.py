@@ -5,6 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from fleetdeck.operators.filters import days_since
 from fleetdeck.plans import alerts, network, overview, sensors, series, telemetry
 from fleetdeck.sources.lake import write_table
 from fleetdeck.sources.tables import FleetTables
@@ -123,11 +124,11 @@ def test_look_backs_prune_day_partitions(spark, odd):
     reads = spark.read.parquet(work + "/read")
     alr = spark.read.parquet(work + "/alerts")
     pairs = [
-        (telemetry.max_temp_per_vehicle(tel, as_of=T0), telemetry.max_temp_per_vehicle(t.vehicle_telemetry, as_of=T0)),
-        (telemetry.speed_heatmap(tel, as_of=T0), telemetry.speed_heatmap(t.vehicle_telemetry, as_of=T0)),
-        (sensors.battery_daily_average(reads, as_of=T0), sensors.battery_daily_average(t.sensor_reading, as_of=T0)),
-        (sensors.sensor_drift_all(reads, as_of=T0), sensors.sensor_drift_all(t.sensor_reading, as_of=T0)),
-        (alerts.alert_counts_by_type(alr, as_of=T0), alerts.alert_counts_by_type(t.vehicle_alerts, as_of=T0)),
+        (telemetry.max_temp_per_vehicle(days_since(tel, "day", T0, hours=24), as_of=T0), telemetry.max_temp_per_vehicle(t.vehicle_telemetry, as_of=T0)),
+        (telemetry.speed_heatmap(days_since(tel, "day", T0, days=7), as_of=T0), telemetry.speed_heatmap(t.vehicle_telemetry, as_of=T0)),
+        (sensors.battery_daily_average(days_since(reads, "day", T0, days=30), as_of=T0), sensors.battery_daily_average(t.sensor_reading, as_of=T0)),
+        (sensors.sensor_drift_all(days_since(reads, "day", T0, hours=24), as_of=T0), sensors.sensor_drift_all(t.sensor_reading, as_of=T0)),
+        (alerts.alert_counts_by_type(days_since(alr, "day", T0, hours=24), as_of=T0), alerts.alert_counts_by_type(t.vehicle_alerts, as_of=T0)),
     ]
     for partitioned, flat in pairs:
         assert_same_rows(partitioned, flat)
