@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from unicodedata import is_normalized
 from zlib import crc32
@@ -47,6 +48,9 @@ LEVEL = 3
 
 # Words that a task remembers, twice: those of late and those before.
 CACHED_WORDS = 400_000
+CACHED_ENDINGS = 10_000
+# Texts are split into words in groups of about so many bytes.
+TEXT_BYTES = 2 << 20
 
 _BLOCKS = (
     "part int, block int, before long, tokens long, dictionary string, width int, doc_ids binary, missing binary, "
@@ -66,11 +70,9 @@ _UNSEEN = [byte for byte in range(256) if byte <= 32 or 127 <= byte <= 160 or by
 _BYTE_SYMBOLS = {byte: 256 + k for k, byte in enumerate(_UNSEEN)}
 
 
-def _split_ending(word: bytes) -> tuple[bytes, bytes]:
-    """A lower-case word and the punctuation after its last letter or digit, which the
-    tokenizer splits off anyway.  Anything less plain stays whole."""
-    core = word.rstrip(b".,;:!?")
-    return (core, word[len(core) :]) if core[-1:].isalnum() else (word, b"")
+# Punctuation that the tokenizer always splits off the letters before it.  The apostrophe starts
+# endings such as 's, and the other three may belong to a special token's name.
+_ENDING = "".join(c for c in string.punctuation if c not in "'<|>")
 
 
 class WordEncoder:
@@ -87,41 +89,63 @@ class WordEncoder:
         self.merges = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
+        self.endings: dict[str, bytes] = {"": b""}
 
     @property
     def width(self) -> int:
         return 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
 
-    def _encode(self, parts: list[bytes]) -> Iterator[tuple[bytes, list[int]]]:
-        """Ids of each part.  Plain words, letters that the tokenizer would not change,
-        go straight to its merges, which takes a third of the time."""
+    def _whole(self, words: list[str]) -> list[bytes]:
+        """Ids of each word by way of all the tokenizer's steps."""
+        kind = "H" if self.width == 2 else "I"
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [struct.pack(f"<{len(x.ids)}{kind}", *x.ids) for x in found]
+
+    def _learn(self, words: Iterable[bytes]) -> None:
+        """Add words to the known ones.  Letters that the tokenizer would not change go
+        straight to its merges, which takes a fraction of the time."""
+        kind = "H" if self.width == 2 else "I"
+        known, older, endings, merge, pack = self.known, self.older, self.endings, self.merges.tokenize, struct.pack
         others = []
-        for part in parts:
-            word = part.decode()
-            if word.isalpha() and (word.isascii() or word == word.lower() and is_normalized("NFC", word)):
-                written = word if word.isascii() else part.decode("latin-1").translate(_BYTE_SYMBOLS)
-                yield part, [token.id for token in self.merges.tokenize(written)]
+        for word in words:
+            if word in older:
+                known[word] = older[word]
+                continue
+            text = word.decode()
+            core = text.rstrip(_ENDING)
+            if not core.isalpha():
+                others.append(word)
+                continue
+            if not core.isascii():
+                if core != core.lower() or not is_normalized("NFC", core):
+                    others.append(word)
+                    continue
+                written = core.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
             else:
-                others.append(part)
-        found = self.tokenizer.encode_batch_fast([part.decode() for part in others], add_special_tokens=False)
-        yield from zip(others, (x.ids for x in found), strict=True)
+                written = core
+            ending = text[len(core) :]
+            if ending not in endings:
+                if len(endings) >= CACHED_ENDINGS:
+                    endings.clear()
+                    endings[""] = b""
+                endings[ending] = self._whole([ending])[0]
+            ids = [token.id for token in merge(written)]
+            known[word] = pack(f"<{len(ids)}{kind}", *ids) + endings[ending]
+        known.update(zip(others, self._whole([word.decode() for word in others]), strict=True))
 
     def ids(self, texts: list[bytes]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned integers of ``width`` bytes."""
-        kind = "H" if self.width == 2 else "I"
-        for text in texts:
-            words = text.lower().split()
-            new = set(words).difference(self.known)
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known, self.older, new = {}, self.known, set(words)
-            parts = {word: _split_ending(word) for word in new}
-            different = {part for pair in parts.values() for part in pair if part}
-            missing = [part for part in different if part not in self.known and part not in self.older]
-            self.known.update((part, struct.pack(f"<{len(ids)}{kind}", *ids)) for part, ids in self._encode(missing))
-            self.known[b""] = b""
-            for word, pair in parts.items():
-                self.known[word] = b"".join(self.known[part] if part in self.known else self.older[part] for part in pair)
-            yield b"".join(map(self.known.__getitem__, words))
+        ends = np.cumsum([0, *map(len, texts)]) // TEXT_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            split = [text.lower().split() for text in texts[start:end]]
+            new = set().union(*split)
+            missing = new.difference(self.known)
+            if len(self.known) + len(missing) > CACHED_WORDS:
+                self.known, self.older, missing = {}, self.known, new
+            self._learn(missing)
+            for words in split:
+                yield b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
