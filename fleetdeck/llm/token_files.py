@@ -20,20 +20,22 @@ import hashlib
 import os
 import string
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetdeck.llm.corpus import documents, map_texts, sampled, utf8
+from fleetdeck.llm.corpus import documents, map_texts, sampled
 from fleetdeck.sources.lake import scratch_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -46,11 +48,11 @@ DICTIONARY_SAMPLE_BYTES = 8_192
 DICTIONARY_BYTES = 65_536
 LEVEL = 3
 
-# Words that a task remembers, twice: those of late and those before.
+# Words that a task remembers from one group of texts to the next, at about so many bytes of text a group.
 CACHED_WORDS = 400_000
 CACHED_ENDINGS = 10_000
-# Texts are split into words in groups of about so many bytes.
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 4 << 20
+WORDS_AT_ONCE = 200_000
 
 _BLOCKS = (
     "part int, block int, before long, tokens long, dictionary string, width int, doc_ids binary, missing binary, "
@@ -76,7 +78,7 @@ _ENDING = "".join(c for c in string.punctuation if c not in "'<|>")
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the words.
+    """Encodes the different words of a group of texts and remembers them.
 
     The tokenizer lowers case, drops white space and never joins what it separates,
     nor a letter and the punctuation after it, so a text's ids are those of its
@@ -87,8 +89,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.merges = self.tokenizer.model
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.endings: dict[str, bytes] = {"": b""}
 
     @property
@@ -97,22 +98,27 @@ class WordEncoder:
 
     def _whole(self, words: list[str]) -> list[bytes]:
         """Ids of each word by way of all the tokenizer's steps."""
-        kind = "H" if self.width == 2 else "I"
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [struct.pack(f"<{len(x.ids)}{kind}", *x.ids) for x in found]
-
-    def _learn(self, words: Iterable[bytes]) -> None:
-        """Add words to the known ones.  Letters that the tokenizer would not change go
-        straight to its merges, which takes a fraction of the time."""
-        kind = "H" if self.width == 2 else "I"
-        known, older, endings, merge, pack = self.known, self.older, self.endings, self.merges.tokenize, struct.pack
-        others = []
+        return [np.asarray(x.ids, f"<u{self.width}").tobytes() for x in found]
+
+    def _ending(self, ending: str) -> bytes:
+        if ending not in self.endings:
+            if len(self.endings) > CACHED_ENDINGS:
+                self.endings = {"": b""}
+            self.endings[ending] = self._whole([ending])[0]
+        return self.endings[ending]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word.  Letters that the tokenizer would not change go straight to
+        its merges, which takes a fraction of the time."""
+        if len(self.known) > CACHED_WORDS:
+            self.known = {}
+        known, merge = self.known, self.merges.tokenize
+        kind, others = "H" if self.width == 2 else "I", []
         for word in words:
-            if word in older:
-                known[word] = older[word]
+            if word in known:
                 continue
-            text = word.decode()
-            core = text.rstrip(_ENDING)
+            core = written = word.rstrip(_ENDING)
             if not core.isalpha():
                 others.append(word)
                 continue
@@ -121,31 +127,37 @@ class WordEncoder:
                     others.append(word)
                     continue
                 written = core.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
-            else:
-                written = core
-            ending = text[len(core) :]
-            if ending not in endings:
-                if len(endings) >= CACHED_ENDINGS:
-                    endings.clear()
-                    endings[""] = b""
-                endings[ending] = self._whole([ending])[0]
             ids = [token.id for token in merge(written)]
-            known[word] = pack(f"<{len(ids)}{kind}", *ids) + endings[ending]
-        known.update(zip(others, self._whole([word.decode() for word in others]), strict=True))
-
-    def ids(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Each text's ids as little-endian unsigned integers of ``width`` bytes."""
-        ends = np.cumsum([0, *map(len, texts)]) // TEXT_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
-        for start, end in zip(cuts, cuts[1:], strict=False):
-            split = [text.lower().split() for text in texts[start:end]]
-            new = set().union(*split)
-            missing = new.difference(self.known)
-            if len(self.known) + len(missing) > CACHED_WORDS:
-                self.known, self.older, missing = {}, self.known, new
-            self._learn(missing)
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words))
+            packed = struct.pack(f"<{len(ids)}{kind}", *ids)
+            known[word] = packed if core == word else packed + self._ending(word[len(core) :])
+        known.update(zip(others, self._whole(others), strict=True))
+        return [known[word] for word in words]
+
+    def ids(self, texts: pa.Array) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned integers of ``width`` bytes; a null
+        text counts as empty."""
+        texts = texts.fill_null("")
+        groups = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // TEXT_BYTES
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]):
+            split = pc.ascii_split_whitespace(pc.ascii_lower(texts.slice(start, end - start)))
+            words = split.flatten().dictionary_encode()
+            yield from self._texts(words, np.cumsum([0, *pc.list_value_length(split).to_pylist()]))
+
+    def _texts(self, words: pa.DictionaryArray, bounds: np.ndarray) -> Iterator[bytes]:
+        """Ids of the texts whose words lie between ``bounds``, gathered from those of the different words."""
+        different = self._words(words.dictionary.to_pylist())
+        source = np.frombuffer(b"".join(different), f"<u{self.width}")
+        lengths = np.fromiter(map(len, different), np.int64, len(different)) // self.width
+        firsts, index = np.cumsum(lengths) - lengths, words.indices.to_numpy()
+        stops = np.concatenate([[0], np.cumsum(lengths[index])])
+        ids = np.empty(stops[-1], source.dtype)
+        for a in range(0, len(index), WORDS_AT_ONCE):
+            part = index[a : a + WORDS_AT_ONCE]
+            first, last = stops[a], stops[a + len(part)]
+            shift = np.repeat(firsts[part] - stops[a : a + len(part)], lengths[part])
+            ids[first:last] = source[shift + np.arange(first, last)]
+        for first, last in pairwise(stops[bounds].tolist()):
+            yield ids[first:last].tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -159,7 +171,7 @@ def train_dictionary(docs: DataFrame, definition: str) -> bytes | None:
     share = DICTIONARY_DOCUMENTS / max(docs.count(), 1)
 
     def encode(batch: pa.RecordBatch) -> dict[str, object]:
-        return {"ids": [x[:DICTIONARY_SAMPLE_BYTES] for x in _encoder(definition).ids(utf8(batch.column(0)))]}
+        return {"ids": [x[:DICTIONARY_SAMPLE_BYTES] for x in _encoder(definition).ids(batch.column(0))]}
 
     chosen = docs.where(sampled(F.col("doc_id"), share))
     rows = map_texts(chosen, [F.col("text")], "ids binary", encode).limit(2 * DICTIONARY_DOCUMENTS).collect()
@@ -204,7 +216,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
 
         size = 0
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.ids(utf8(batch.column(1))), strict=True):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.ids(batch.column(1)), strict=True):
                 ids_of.append(doc_id)
                 frames.append(compressor.compress(ids + end))
                 counts.append(len(ids) // encoder.width + 1)
