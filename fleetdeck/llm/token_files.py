@@ -18,12 +18,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import string
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
-from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
@@ -34,6 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from fleetdeck.llm.corpus import documents, map_texts, sampled
 from fleetdeck.sources.lake import scratch_dir
@@ -48,10 +48,8 @@ DICTIONARY_SAMPLE_BYTES = 8_192
 DICTIONARY_BYTES = 65_536
 LEVEL = 3
 
-# Words that a task remembers from one group of texts to the next, at about so many bytes of text a group.
-CACHED_WORDS = 400_000
-CACHED_ENDINGS = 10_000
-TEXT_BYTES = 4 << 20
+# Each group of texts of about so many bytes has its different words encoded once.
+TEXT_BYTES = 8 << 20
 WORDS_AT_ONCE = 200_000
 
 _BLOCKS = (
@@ -69,69 +67,76 @@ def read_tokenizer(path: str | None = None) -> str:
 # Byte-level vocabularies write a byte that has a visible Latin-1 character as that one, and the others, in
 # order, as the characters from 256 on.
 _UNSEEN = [byte for byte in range(256) if byte <= 32 or 127 <= byte <= 160 or byte == 173]
-_BYTE_SYMBOLS = {byte: 256 + k for k, byte in enumerate(_UNSEEN)}
+_BYTE_SYMBOLS = {byte: 256 + k for k, byte in enumerate(_UNSEEN) if byte != 32}
 
 
 # Punctuation that the tokenizer always splits off the letters before it.  The apostrophe starts
 # endings such as 's, and the other three may belong to a special token's name.
-_ENDING = "".join(c for c in string.punctuation if c not in "'<|>")
+_ENDING = re.escape("".join(c for c in string.punctuation if c not in "'<|>"))
+_LETTER_AND_ENDING = rf"(\pL)([{_ENDING}]+)$"
+
+
+def _gather(source: np.ndarray, lengths: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a sequence of items, and where each starts (with the end as one more).
+    ``source`` holds the ids of the different items in a row, ``index`` says which come."""
+    firsts = np.cumsum(lengths) - lengths
+    stops = np.concatenate([[0], np.cumsum(lengths[index])])
+    ids = np.empty(stops[-1], source.dtype)
+    for a in range(0, len(index), WORDS_AT_ONCE):
+        part = index[a : a + WORDS_AT_ONCE]
+        first, last = stops[a], stops[a + len(part)]
+        ids[first:last] = source[np.repeat(firsts[part] - stops[a : a + len(part)], lengths[part]) + np.arange(first, last)]
+    return ids, stops
 
 
 class WordEncoder:
-    """Encodes the different words of a group of texts and remembers them.
+    """Encodes the different words of a group of texts once.
 
     The tokenizer lowers case, drops white space and never joins what it separates,
     nor a letter and the punctuation after it, so a text's ids are those of its
-    words in a row.
+    words in a row, and a word's are those of its letters and its ending.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.merges = self.tokenizer.model
-        self.known: dict[str, bytes] = {}
-        self.endings: dict[str, bytes] = {"": b""}
-
-    @property
-    def width(self) -> int:
-        return 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-
-    def _whole(self, words: list[str]) -> list[bytes]:
-        """Ids of each word by way of all the tokenizer's steps."""
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.asarray(x.ids, f"<u{self.width}").tobytes() for x in found]
-
-    def _ending(self, ending: str) -> bytes:
-        if ending not in self.endings:
-            if len(self.endings) > CACHED_ENDINGS:
-                self.endings = {"": b""}
-            self.endings[ending] = self._whole([ending])[0]
-        return self.endings[ending]
-
-    def _words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word.  Letters that the tokenizer would not change go straight to
-        its merges, which takes a fraction of the time."""
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        known, merge = self.known, self.merges.tokenize
-        kind, others = "H" if self.width == 2 else "I", []
-        for word in words:
-            if word in known:
-                continue
-            core = written = word.rstrip(_ENDING)
-            if not core.isalpha():
-                others.append(word)
-                continue
-            if not core.isascii():
-                if core != core.lower() or not is_normalized("NFC", core):
-                    others.append(word)
-                    continue
-                written = core.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
-            ids = [token.id for token in merge(written)]
-            packed = struct.pack(f"<{len(ids)}{kind}", *ids)
-            known[word] = packed if core == word else packed + self._ending(word[len(core) :])
-        known.update(zip(others, self._whole(others), strict=True))
-        return [known[word] for word in words]
+        # The merges alone, for words that the other steps would not change.
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = Split(" ", "removed")
+        size = self.tokenizer.get_vocab_size()
+        self.width = 2 if size <= 1 << 16 else 4
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.asarray([(self.tokenizer.id_to_token(k) or "").endswith(suffix) for k in range(size)])
+
+    def _pieces(self, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in a row, and how many each has.  Plain letters, in lower case, go
+        straight to the tokenizer's merges, which takes a fraction of the time."""
+        lower = pc.utf8_lower(pieces)
+        # This letter alone becomes two characters in lower case.
+        plain = pc.and_not(pc.utf8_is_alpha(lower), pc.match_substring(pieces, "\u0130")).to_numpy(zero_copy_only=False)
+        letters = lower.filter(pa.array(plain)).to_pylist()
+        lines = [" ".join(letters[k : k + 100]) for k in range(0, len(letters), 100)]
+        written = [x if x.isascii() else x.encode().decode("latin-1").translate(_BYTE_SYMBOLS) for x in lines]
+        found = self.merges.encode_batch_fast(written, add_special_tokens=False)
+        merged = np.asarray([k for x in found for k in x.ids], f"<u{self.width}")
+        others = self.tokenizer.encode_batch_fast(pieces.filter(pa.array(~plain)).to_pylist(), add_special_tokens=False)
+
+        lengths = np.zeros(len(pieces), np.int64)
+        lengths[plain] = np.diff(np.flatnonzero(self.ends_word[merged]), prepend=-1)
+        lengths[~plain] = [len(x.ids) for x in others]
+        ids = np.empty(lengths.sum(), merged.dtype)
+        of_plain = np.repeat(plain, lengths)
+        ids[of_plain] = merged
+        ids[~of_plain] = [k for x in others for k in x.ids]
+        return ids, lengths
+
+    def _words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has."""
+        spaced = pc.replace_substring_regex(pc.utf8_normalize(words, "NFC"), _LETTER_AND_ENDING, r"\1 \2")
+        split = pc.split_pattern(spaced, " ")
+        pieces = split.flatten().dictionary_encode()
+        ids, stops = _gather(*self._pieces(pieces.dictionary), pieces.indices.to_numpy())
+        return ids, np.diff(stops[np.cumsum([0, *pc.list_value_length(split).to_pylist()])])
 
     def ids(self, texts: pa.Array) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned integers of ``width`` bytes; a null
@@ -141,23 +146,10 @@ class WordEncoder:
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]):
             split = pc.ascii_split_whitespace(pc.ascii_lower(texts.slice(start, end - start)))
             words = split.flatten().dictionary_encode()
-            yield from self._texts(words, np.cumsum([0, *pc.list_value_length(split).to_pylist()]))
-
-    def _texts(self, words: pa.DictionaryArray, bounds: np.ndarray) -> Iterator[bytes]:
-        """Ids of the texts whose words lie between ``bounds``, gathered from those of the different words."""
-        different = self._words(words.dictionary.to_pylist())
-        source = np.frombuffer(b"".join(different), f"<u{self.width}")
-        lengths = np.fromiter(map(len, different), np.int64, len(different)) // self.width
-        firsts, index = np.cumsum(lengths) - lengths, words.indices.to_numpy()
-        stops = np.concatenate([[0], np.cumsum(lengths[index])])
-        ids = np.empty(stops[-1], source.dtype)
-        for a in range(0, len(index), WORDS_AT_ONCE):
-            part = index[a : a + WORDS_AT_ONCE]
-            first, last = stops[a], stops[a + len(part)]
-            shift = np.repeat(firsts[part] - stops[a : a + len(part)], lengths[part])
-            ids[first:last] = source[shift + np.arange(first, last)]
-        for first, last in pairwise(stops[bounds].tolist()):
-            yield ids[first:last].tobytes()
+            ids, stops = _gather(*self._words(words.dictionary), words.indices.to_numpy())
+            bounds = np.cumsum([0, *pc.list_value_length(split).to_pylist()])
+            for first, last in pairwise(stops[bounds].tolist()):
+                yield ids[first:last].tobytes()
 
 
 @lru_cache(maxsize=1)
