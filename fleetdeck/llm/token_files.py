@@ -23,6 +23,7 @@ import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
+from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
@@ -49,7 +50,7 @@ DICTIONARY_BYTES = 65_536
 LEVEL = 3
 
 # Each group of texts of about so many bytes has its different words encoded once.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 16 << 20
 WORDS_AT_ONCE = 200_000
 
 _BLOCKS = (
@@ -132,7 +133,8 @@ class WordEncoder:
 
     def _words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and how many each has."""
-        spaced = pc.replace_substring_regex(pc.utf8_normalize(words, "NFC"), _LETTER_AND_ENDING, r"\1 \2")
+        composed = pa.array(normalize("NFC", "\n".join(words.to_pylist())).split("\n"))
+        spaced = pc.replace_substring_regex(composed, _LETTER_AND_ENDING, r"\1 \2")
         split = pc.split_pattern(spaced, " ")
         pieces = split.flatten().dictionary_encode()
         ids, stops = _gather(*self._pieces(pieces.dictionary), pieces.indices.to_numpy())
