@@ -74,7 +74,8 @@ _BYTE_SYMBOLS = {byte: 256 + k for k, byte in enumerate(_UNSEEN) if byte != 32}
 # Punctuation that the tokenizer always splits off the letters before it.  The apostrophe starts
 # endings such as 's, and the other three may belong to a special token's name.
 _ENDING = re.escape("".join(c for c in string.punctuation if c not in "'<|>"))
-_LETTER_AND_ENDING = rf"(\pL)([{_ENDING}]+)$"
+# U+0130 is left out: in lower case it ends in a combining dot, which stays with the punctuation.
+_LETTER_AND_ENDING = rf"([^\PL\x{{130}}])([{_ENDING}]+)$"
 
 
 def _gather(source: np.ndarray, lengths: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
