@@ -15,13 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetdeck.llm.corpus import documents, map_texts, read_text_table, sampled
+from fleetdeck.llm.corpus import documents, map_texts, read_text_table
 from fleetdeck.sources.lake import staged
 
 ORDER = 5
 DISCOUNT = 0.75
-# Labelled documents that are learned from and calibrated on, about; all of them up to this many.
-LABELLED_DOCUMENTS = 400_000
 # The finished model is a table of so many log ratios, whatever the corpus's size.
 TABLE_BITS = 21
 THRESHOLD = 0.3
@@ -159,13 +157,12 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     known = labels.where(F.col("toxic").isin(0, 1) & (fold(F.col("doc_id")) != HELD_OUT)).select(
         F.col("doc_id").cast("long").alias("labelled"), F.col("toxic").cast("int").alias("toxic")
-    )
-    share = LABELLED_DOCUMENTS / max(known.count(), 1)
-    # Bounded by LABELLED_DOCUMENTS, about 5 MB, so the texts need no shuffle.
-    chosen = F.broadcast(known.where(sampled(F.col("labelled"), share)).dropDuplicates(["labelled"]))
-    lesson = chosen.where(fold(F.col("labelled")) != CALIBRATION)
+    ).dropDuplicates(["labelled"])
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counts = staged(gram_counts(texts.join(lesson, F.col("doc_id") == F.col("labelled"))), "toxicity-counts")
+    # Only texts of the folds that are learned from are shuffled; hashing the labels spares sorting them.
+    taught = texts.where(~fold(F.col("doc_id")).isin(HELD_OUT, CALIBRATION))
+    lesson = known.where(fold(F.col("labelled")) != CALIBRATION).hint("shuffle_hash")
+    counts = staged(gram_counts(taught.join(lesson, F.col("doc_id") == F.col("labelled"))), "toxicity-counts")
     table = spark.sparkContext.broadcast(ratio_table(log_ratios(counts)))
 
     def evidence(batch: pa.RecordBatch) -> dict[str, object]:
@@ -179,7 +176,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     width = 2 * _EVIDENCE_RANGE / _EVIDENCE_BINS
     place = F.round(F.least(F.greatest("evidence", F.lit(-_EVIDENCE_RANGE)), F.lit(_EVIDENCE_RANGE)) / width).cast("int")
     bins = (
-        judged.join(chosen.where(fold(F.col("labelled")) == CALIBRATION), F.col("doc_id") == F.col("labelled"))
+        judged.join(known.where(fold(F.col("labelled")) == CALIBRATION), F.col("doc_id") == F.col("labelled"))
         .groupBy(place.alias("place"), "toxic").count().collect()
     )
     at, toxic, n = np.array([tuple(row) for row in bins], float).reshape(-1, 3).T
