@@ -3,14 +3,15 @@
 Three patterns find assignments, access keys and long hexadecimal runs.  Other long
 strings are judged by a battery of randomness tests over the alphabet of the
 encoding they seem to be in.  How random a string must look depends on its encoding
-and length: ordinary text of the same length, written in the same alphabet, is put
-to the same tests, and the cut is set where such text would make up no more than a
-set share of the findings.
+and length: all ordinary text of the corpus, cut to that length and written in the
+same alphabet, is put to the same tests.  The cuts are set so that such text would
+make up no more than a set share of the findings; a single random string is enough.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 
 import numpy as np
@@ -46,10 +47,12 @@ ENCODINGS = {
 _SETS = [frozenset(symbols) for symbols in ENCODINGS.values()]
 _ORDER = [np.array([symbols.find(chr(c)) for c in range(128)]) for symbols in ENCODINGS.values()]
 _SIZES = np.array([len(symbols) for symbols in ENCODINGS.values()])
-_OTHERS = [re.compile(f"[^{re.escape(symbols)}]+") for symbols in ENCODINGS.values()]
+_OTHERS = [bytes(c for c in range(128) if chr(c) not in symbols) for symbols in ENCODINGS.values()]
 
 # The battery's statistic is sorted into bins of this width for the cuts.
 BIN, BINS = 0.5, 400
+# Random strings stay far below this value of the statistic.
+NOT_RANDOM = 60
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -85,8 +88,8 @@ def randomness(strings: list[str], encodings: np.ndarray) -> np.ndarray:
     kind = encodings[owner]
     symbol = np.stack(_ORDER)[kind, raw]
     size = _SIZES[encodings]
-    cells, used = np.unique(owner * 128 + symbol, return_counts=True)
-    squares = np.bincount(cells // 128, weights=used.astype(float) ** 2, minlength=len(strings))
+    used = np.bincount(owner * 128 + symbol, minlength=128 * len(strings)).reshape(-1, 128)
+    squares = np.einsum("ij,ij->i", used, used).astype(float)
     free = size - 1
     uniform = (squares * size / lengths - lengths - free) / np.sqrt(2.0 * free)
 
@@ -103,73 +106,96 @@ def randomness(strings: list[str], encodings: np.ndarray) -> np.ndarray:
     return np.maximum(uniform, 0) ** 2 + np.clip(runs, -10, 10) ** 2 + np.clip(serial, -10, 10) ** 2
 
 
+def _bins(strings: list[str], encodings: np.ndarray) -> np.ndarray:
+    return np.minimum(randomness(strings, encodings) / BIN, BINS).astype(np.int64)
+
+
 def _stratum(lengths: np.ndarray, encodings: np.ndarray) -> np.ndarray:
     """Encoding and length together; lengths are equal within a factor of 1.4."""
     return encodings * 100 + np.minimum(2 * np.log2(lengths), 99).astype(np.int64)
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """Known secrets of each document, its other long strings with their test bins,
-    and the bins of equally long ordinary text of the document in the same alphabet."""
+    """Known secrets of each document, and its other long strings with their test bins."""
 
     def work(batch: pa.RecordBatch) -> dict[str, object]:
         found, texts = [], [text or "" for text in batch.column(1).to_pylist()]
-        strings, places, owners, plain, plain_of = [], [], [], [], []
+        strings, places, owners = [], [], []
         for number, text in enumerate(texts):
             long_word = max(map(len, text.split()), default=0) >= MIN_RANDOM
             known = known_secrets(text) if long_word or ":" in text or "=" in text else []
             found.append(known)
-            if not long_word:
-                continue
-            ordinary: dict[int, str] = {}
-            for m in _STRING.finditer(text):
-                if any(start < m.end() and m.start() < end for start, _, end in known):
-                    continue
-                kind = encoding_of(m[0])
-                if kind not in ordinary:
-                    prose = _STRING.sub("", text)
-                    ordinary[kind] = _OTHERS[kind].sub("", prose if kind in (2, 5) else prose.lower())
-                used = ordinary[kind][: len(m[0])]
-                ordinary[kind] = ordinary[kind][len(m[0]) :]
-                if len(used) == len(m[0]):
-                    plain.append(used)
-                    plain_of.append((number, kind))
-                strings.append(m[0])
-                places.append((m.start(), m.end()))
-                owners.append((number, kind))
-        out = {"strings": [[] for _ in texts], "plain": [[] for _ in texts]}
-        for name, values, of in (("strings", strings, owners), ("plain", plain, plain_of)):
-            kinds = np.array([kind for _, kind in of], np.int64)
-            bins = np.minimum(randomness(values, kinds) / BIN, BINS).astype(np.int64)
-            strata = _stratum(np.fromiter(map(len, values), np.int64, len(values)), kinds) if values else []
-            for k, ((number, _), at, stratum) in enumerate(zip(of, bins.tolist(), strata, strict=True)):
-                place = dict(zip(("start", "end"), places[k], strict=True)) if name == "strings" else {}
-                out[name][number].append({"stratum": int(stratum), "bin": at} | place)
-        return out | {
+            for m in _STRING.finditer(text) if long_word else ():
+                if not any(start < m.end() and m.start() < end for start, _, end in known):
+                    strings.append(m[0])
+                    places.append((m.start(), m.end()))
+                    owners.append(number)
+        kinds = np.array([encoding_of(string) for string in strings], np.int64)
+        strata = _stratum(np.fromiter(map(len, strings), np.float64, len(strings)), kinds)
+        out = [[] for _ in texts]
+        for number, stratum, at, (start, end) in zip(owners, strata.tolist(), _bins(strings, kinds).tolist(), places, strict=True):
+            out[number].append({"stratum": stratum, "bin": at, "start": start, "end": end})
+        return {
             "doc_id": batch.column(0),
             "known": [[{"start": a, "kind": kind, "end": b} for a, kind, b in spans] for spans in found],
+            "strings": out,
         }
 
     schema = (
         "doc_id long, known array<struct<start: long, kind: int, end: long>>, "
-        "strings array<struct<stratum: int, bin: int, start: long, end: long>>, plain array<struct<stratum: int, bin: int>>"
+        "strings array<struct<stratum: int, bin: int, start: long, end: long>>"
     )
     return map_texts(docs, [F.col("doc_id").cast("long"), F.col("text")], schema, work)
 
 
-def choose_cuts(counts: list[tuple[int, int, int, int]], false_share: float = FALSE_SHARE) -> dict[int, int]:
-    """Per stratum the last bin that counts as random, from (stratum, bin, strings,
-    ordinary texts).  Up to there, ordinary text plus one is at most ``false_share`` of
-    the strings; strata where no bin reaches that are left out."""
-    tables: dict[int, np.ndarray] = {}
-    for stratum, at, strings, plain in counts:
-        tables.setdefault(stratum, np.zeros((BINS + 1, 2)))[at] += (strings, plain)
-    cuts = {}
-    for stratum, table in tables.items():
-        strings, plain = np.cumsum(table, axis=0).T
-        good = np.flatnonzero((plain + 1 <= false_share * strings) & (table[:, 0] > 0))
-        if len(good):
-            cuts[stratum] = int(good[-1])
+def ordinary_text(docs: DataFrame, strata: list[int]) -> DataFrame:
+    """(stratum, bin, windows): the test bins of all ordinary text, without its long
+    strings, cut into windows of each stratum's alphabet and shortest length."""
+
+    def work(batch: pa.RecordBatch) -> dict[str, object]:
+        prose = _STRING.sub("", "\n".join(text or "" for text in batch.column(0).to_pylist())).encode("ascii", "ignore")
+        out = {"stratum": [], "bin": [], "windows": []}
+        for stratum in strata:
+            kind, length = stratum // 100, max(MIN_RANDOM, math.ceil(2 ** (stratum % 100 / 2)))
+            line = (prose if kind in (2, 5) else prose.lower()).translate(None, _OTHERS[kind]).decode()
+            windows = [line[k : k + length] for k in range(0, len(line) - length + 1, length)]
+            bins, counts = np.unique(_bins(windows, np.full(len(windows), kind)), return_counts=True)
+            out["stratum"] += [stratum] * len(bins)
+            out["bin"] += bins.tolist()
+            out["windows"] += counts.tolist()
+        return out
+
+    counted = map_texts(docs, [F.col("text")], "stratum int, bin int, windows long", work)
+    return counted.groupBy("stratum", "bin").agg(F.sum("windows").alias("windows"))
+
+
+def choose_cuts(
+    strings: list[tuple[int, int, int]], ordinary: list[tuple[int, int, int]], false_share: float = FALSE_SHARE
+) -> dict[int, int]:
+    """Per stratum the last bin that counts as random, from (stratum, bin, count) of the
+    strings and of ordinary text.
+
+    A string's p-value is the share of its stratum's ordinary windows that look at least
+    as random.  The Benjamini-Hochberg rule over all strings keeps the expected share of
+    ordinary ones among those reported at ``false_share``.
+    """
+    windows: dict[int, np.ndarray] = {}
+    for stratum, at, count in ordinary:
+        windows.setdefault(stratum, np.zeros(BINS + 1))[at] += count
+    below = {stratum: np.cumsum(table) for stratum, table in windows.items()}
+    judged = sorted(
+        ((1 + below[stratum][at]) / (1 + below[stratum][-1]) if stratum in below else 1.0, stratum, at, count)
+        for stratum, at, count in strings
+    )
+    total, seen, limit = sum(count for *_, count in judged), 0, 0.0
+    for p, _, _, count in judged:
+        seen += count
+        if p * total <= false_share * seen:
+            limit = p
+    cuts: dict[int, int] = {}
+    for p, stratum, at, _ in judged:
+        if p <= limit:
+            cuts[stratum] = max(at, cuts.get(stratum, 0))
     return cuts
 
 
@@ -178,12 +204,12 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     end) by place and kind, where ``kind`` indexes ``KINDS`` and places count
     characters.  One row per input row; a null text counts as empty."""
     scanned = staged(scan(docs), "secret-scan")
-    both = scanned.select(F.explode("strings").alias("s")).select("s.stratum", "s.bin", F.lit(1).alias("strings"), F.lit(0).alias("plain"))
-    both = both.unionByName(
-        scanned.select(F.explode("plain").alias("s")).select("s.stratum", "s.bin", F.lit(0).alias("strings"), F.lit(1).alias("plain"))
-    )
-    counted = both.groupBy("stratum", "bin").agg(F.sum("strings"), F.sum("plain")).collect()  # a few thousand rows at most
-    cuts = choose_cuts([tuple(row) for row in counted], false_share)
+    strings = scanned.select(F.explode("strings").alias("s")).groupBy("s.stratum", "s.bin").count()
+    counted = [tuple(row) for row in strings.collect()]  # a few thousand rows at most
+    # Only strata with a string that may be random need ordinary text to compare with.
+    strata = sorted({stratum for stratum, at, _ in counted if at <= NOT_RANDOM / BIN})
+    ordinary = [tuple(row) for row in ordinary_text(docs, strata).collect()] if strata else []
+    cuts = choose_cuts(counted, ordinary, false_share)
     cut = F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair]) if cuts else F.lit(None).cast("map<int,int>")
     random = F.transform(
         F.filter("strings", lambda s: F.coalesce(s["bin"] <= cut[s["stratum"]], F.lit(False))),
