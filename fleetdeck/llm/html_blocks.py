@@ -23,6 +23,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("script style template noscript iframe svg math object head title select textarea button canvas".split())
 # Hidden elements whose contents are not markup either.
 RAW = frozenset("script style title textarea iframe noscript template".split())
+# What may stand in a head; anything else ends it, with or without an end tag.
+IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
 # An open element of the same group ends where the next begins.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -68,6 +70,8 @@ def blocks(page: str) -> list[Block]:
     while at < end:
         mark = _MARKUP.search(page, at)
         text = page[at : mark.start() if mark else end]
+        if stack and stack[-1][0] == "head" and text.strip():
+            close(len(stack) - 1)
         if text and not hidden:
             current.append(text)
             linked += len(text) if any(tag == "a" for tag, _ in stack) else 0
@@ -77,6 +81,8 @@ def blocks(page: str) -> list[Block]:
         if not mark[2]:
             continue
         tag = mark[2].lower()
+        if stack and stack[-1][0] == "head" and not mark[1] and tag not in IN_HEAD:
+            close(len(stack) - 1)
         if tag not in INLINE and not hidden:
             flush()
         elif tag == "br":
