@@ -9,9 +9,13 @@ fitted on other labelled documents turns it into a probability.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +24,8 @@ from fleetdeck.sources.lake import staged
 
 ORDER = 5
 DISCOUNT = 0.75
-# The finished model is a table of so many log ratios, whatever the corpus's size.
-TABLE_BITS = 21
+# Log ratios that a worker holds at a time, 16 to 20 bytes each.
+TABLE_GRAMS = 1 << 22
 THRESHOLD = 0.3
 # A text's mean evidence per character is steadied by so many characters without any.
 PRIOR_CHARS = 200
@@ -53,8 +57,9 @@ def grams(text: str) -> np.ndarray:
     return out
 
 
-def _slot(gram: np.ndarray) -> np.ndarray:
-    return ((gram.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+def _mixed(gram: np.ndarray) -> np.ndarray:
+    """A hash that differs between any two grams."""
+    return gram.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def gram_counts(labelled: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
-    """(gram, weight, ratio): log P(last character | those before) of the toxic model
+    """(gram, ratio): log P(last character | those before) of the toxic model
     less that of the ordinary one.
 
     Each model discounts its own counts and hands the rest to the shared backoff: in
@@ -109,28 +114,81 @@ def log_ratios(counts: DataFrame) -> DataFrame:
         return F.when(total > 0, own).otherwise(F.col("shared"))
 
     return keyed.join(backoff, F.col("shorter") == F.col("tail")).select(
-        "gram", (F.col("toxic") + F.col("ordinary")).alias("weight"), F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio")
+        "gram", F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio")
     )
 
 
-def ratio_table(ratios: DataFrame) -> np.ndarray:
-    """The log ratios in a table of fixed size, by a hash of the gram.  Grams that
-    share a slot get their mean, weighted by count; unknown grams mostly find 0."""
+@dataclass
+class RatioTable:
+    """Log ratios by gram: hashes in order, with the place where each range of them starts."""
+
+    hashes: np.ndarray
+    ratios: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def over(cls, known: np.ndarray, ratios: np.ndarray) -> RatioTable:
+        """Build from different grams."""
+        hashes = _mixed(known)
+        order = np.argsort(hashes)
+        bits = max(1, len(known).bit_length())
+        sizes = np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+        end = np.array([np.iinfo(np.uint64).max], np.uint64)
+        return cls(
+            np.concatenate([hashes[order], end]), np.append(ratios[order], np.float32(0)), (np.cumsum(sizes) - sizes).astype(np.int32)
+        )
+
+    def of(self, found: np.ndarray) -> np.ndarray:
+        """The log ratio of each gram, 0 for those not in the table."""
+        hashes = _mixed(found)
+        at = self.starts[(hashes >> np.uint64(65 - len(self.starts).bit_length())).astype(np.int64)]
+        left = np.flatnonzero(self.hashes[at] < hashes)
+        while len(left):
+            at[left] += 1
+            left = left[self.hashes[at[left]] < hashes[left]]
+        return np.where(self.hashes[at] == hashes, self.ratios[at], np.float32(0))
+
+
+def ratio_table(ratios: DataFrame) -> RatioTable:
+    """The log ratios of (gram, ratio) rows, each under its own gram."""
 
-    def place(batch: pa.RecordBatch) -> dict[str, object]:
-        return {"slot": _slot(batch.column(0).to_numpy()), "weight": batch.column(1), "ratio": batch.column(2)}
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"grams": [rows["gram"].to_numpy(np.int64).tobytes()], "ratios": [rows["ratio"].to_numpy(np.float32).tobytes()]})
+
+    packed = ratios.select("gram", "ratio").groupBy(F.pmod(F.xxhash64("gram"), F.lit(64))).applyInPandas(pack, "grams binary, ratios binary").collect()
+    return RatioTable.over(
+        np.frombuffer(b"".join(row.grams for row in packed), np.int64), np.frombuffer(b"".join(row.ratios for row in packed), np.float32)
+    )
 
-    placed = map_texts(ratios, [F.col("gram"), F.col("weight"), F.col("ratio")], "slot int, weight long, ratio double", place)
-    rows = placed.groupBy("slot").agg((F.sum(F.col("ratio") * F.col("weight")) / F.sum("weight")).cast("float").alias("ratio"))
 
-    def pack(slots: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"slots": [slots["slot"].to_numpy(np.int32).tobytes()], "ratios": [slots["ratio"].to_numpy(np.float32).tobytes()]})
+def text_evidence(texts: DataFrame, ratios: DataFrame) -> DataFrame:
+    """(doc_id, evidence) for every row of ``texts``.
 
-    table = np.zeros(1 << TABLE_BITS, np.float32)
-    packed = rows.groupBy(F.shiftright("slot", TABLE_BITS - 6)).applyInPandas(pack, "slots binary, ratios binary")
-    for row in packed.collect():
-        table[np.frombuffer(row.slots, np.int32)] = np.frombuffer(row.ratios, np.float32)
-    return table
+    The ratios are held in memory ``TABLE_GRAMS`` at a time; when there are more, the
+    texts are read once for each part, and the parts of a row's evidence are added up.
+    """
+    spark = texts.sparkSession
+    parts = max(1, -(-ratios.count() // TABLE_GRAMS))
+    read = []
+    for part in range(parts):
+        table = spark.sparkContext.broadcast(ratio_table(ratios.where(F.pmod(F.hash("gram"), F.lit(parts)) == part)))
+
+        def evidence(batch: pa.RecordBatch, table: Broadcast = table) -> dict[str, object]:
+            out = []
+            for text in batch.column(1).to_pylist():
+                found = grams(text or "")
+                out.append(float(table.value.of(found).sum(dtype=np.float64)) / (len(found) + PRIOR_CHARS))
+            return {"doc_id": batch.column(0), "evidence": out, "digest": batch.column(2)}
+
+        columns = [F.col("doc_id"), F.col("text"), F.md5(F.coalesce("text", F.lit(""))).alias("digest")]
+        read.append(staged(map_texts(texts, columns, "doc_id long, evidence double, digest string", evidence), "toxicity-evidence"))
+        table.unpersist()
+    if parts == 1:
+        return read[0].drop("digest")
+    # Rows with one doc_id and text have the same evidence; each of them is in every part.
+    rows = (F.count("*") / parts).cast("int")
+    added = reduce(DataFrame.unionByName, read).groupBy("doc_id", "digest").agg((F.sum("evidence") / rows).alias("evidence"), rows.alias("rows"))
+    return added.select("doc_id", "evidence", F.explode(F.array_repeat(F.lit(0), F.col("rows")))).drop("col")
 
 
 def fit_curve(evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
@@ -154,7 +212,6 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     models, but for those of held-out documents.  A null or empty text has no
     evidence and gets what the curve says for none.  Without labels all score 0.
     """
-    spark = docs.sparkSession
     known = labels.where(F.col("toxic").isin(0, 1) & (fold(F.col("doc_id")) != HELD_OUT)).select(
         F.col("doc_id").cast("long").alias("labelled"), F.col("toxic").cast("int").alias("toxic")
     ).dropDuplicates(["labelled"])
@@ -163,16 +220,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     taught = texts.where(~fold(F.col("doc_id")).isin(HELD_OUT, CALIBRATION))
     lesson = known.where(fold(F.col("labelled")) != CALIBRATION).hint("shuffle_hash")
     counts = staged(gram_counts(taught.join(lesson, F.col("doc_id") == F.col("labelled"))), "toxicity-counts")
-    table = spark.sparkContext.broadcast(ratio_table(log_ratios(counts)))
-
-    def evidence(batch: pa.RecordBatch) -> dict[str, object]:
-        out = []
-        for text in batch.column(1).to_pylist():
-            found = grams(text or "")
-            out.append(float(table.value[_slot(found)].sum(dtype=np.float64)) / (len(found) + PRIOR_CHARS))
-        return {"doc_id": batch.column(0), "evidence": out}
-
-    judged = staged(map_texts(texts, [F.col("doc_id"), F.col("text")], "doc_id long, evidence double", evidence), "toxicity-evidence")
+    judged = text_evidence(texts, staged(log_ratios(counts), "toxicity-ratios"))
     width = 2 * _EVIDENCE_RANGE / _EVIDENCE_BINS
     place = F.round(F.least(F.greatest("evidence", F.lit(-_EVIDENCE_RANGE)), F.lit(_EVIDENCE_RANGE)) / width).cast("int")
     bins = (
