@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetdeck.sources.lake import staged
 
-FANOUT = 16
+FANOUT, DIGEST = 16, 32  # nodes in a run, bytes of a digest
 # From this level on many leaves pass the same node, so its row is repeated for so many tasks.
 SHARED_LEVEL, SALTS = 3, 16
 
@@ -40,8 +40,9 @@ def _hash(digests: Column) -> Column:
     return F.unhex(F.sha2(F.lower(F.hex(digests)), 256))
 
 
-def _joined(digests: Column) -> Column:
-    return F.aggregate(digests, F.lit(b""), lambda whole, digest: F.concat(whole, digest))
+def _siblings(run: Column, place: Column) -> tuple[Column, Column]:
+    """What stands before and after one digest of a run."""
+    return F.substring(run, F.lit(1), place * DIGEST), F.substring(run, place * DIGEST + DIGEST + 1, F.lit(FANOUT * DIGEST))
 
 
 def _numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
@@ -65,18 +66,19 @@ def _numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
 
 
 def _runs(nodes: DataFrame, level: int, *carried: str) -> DataFrame:
-    """The nodes of one level in their runs: ``node`` (the parent), its ``digest``, and
-    ``members``.  A node without neighbours is taken up as it is."""
+    """The nodes of one level in their runs: ``node`` (the parent), its ``digest`` (hex),
+    ``members`` and ``run``, their digests in a row.  A lone node is taken up as it is."""
     member = F.struct((F.col("number") % FANOUT).cast("int").alias("place"), "digest", *carried)
     runs = nodes.groupBy("tree", F.floor(F.col("number") / FANOUT).alias("number")).agg(
         F.first("width").alias("members_width"), F.sort_array(F.collect_list(member)).alias("members")
     )
     hashed = F.col("members_width") > 1
-    digest = F.when(hashed, _hash(_joined(F.col("members.digest")))).otherwise(F.col("members")[0]["digest"])
+    run = F.array_join("members.digest", "")
     return staged(
         runs.select(
             "tree", "number", F.ceil(F.col("members_width") / FANOUT).alias("width"), hashed.alias("hashed"), "members",
-            F.concat_ws("/", F.lit(level), "tree", "number").alias("node"), digest.alias("digest"),
+            F.concat_ws("/", F.lit(level), "tree", "number").alias("node"), F.unhex(run).alias("run"),
+            F.when(hashed, F.sha2(run, 256)).otherwise(run).alias("digest"),
         ),
         "manifest-level",
     )
@@ -94,10 +96,10 @@ def _levels(nodes: DataFrame, level: int) -> list[DataFrame]:
 def _links(runs: DataFrame, level: int) -> DataFrame:
     """A row per node of ``level``: its parent and the siblings on both sides."""
     salts = F.sequence(F.lit(0), F.lit(SALTS - 1)) if level >= SHARED_LEVEL else F.array(F.lit(0))
-    digests, place = F.col("members.digest"), F.col("member.place")
+    before, after = _siblings(F.col("run"), F.col("member.place"))
     return runs.withColumn("member", F.explode("members")).select(
-        F.col("member.node").alias("node"), F.col("node").alias("parent"), "hashed", F.col("member.digest").alias("digest"),
-        _joined(F.slice(digests, F.lit(1), place)).alias("before"), _joined(F.slice(digests, place + 2, F.lit(FANOUT))).alias("after"),
+        F.col("member.node").alias("node"), F.col("node").alias("parent"), "hashed", F.unhex("member.digest").alias("digest"),
+        before.alias("before"), after.alias("after"),
         F.explode(salts).alias("salt"),
     )
 
@@ -132,7 +134,7 @@ def verify(leaves: DataFrame) -> DataFrame:
     spark = leaves.sparkSession
     rows = _numbered(
         leaves.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                      F.unhex("leaf").alias("digest"), F.unhex("found").alias("found")),
+                      F.col("leaf").alias("digest"), "found"),
         "source", "doc_id", "digest",
     )
     first = _runs(rows, 1, "doc_id", "found")
@@ -145,13 +147,12 @@ def verify(leaves: DataFrame) -> DataFrame:
     levels = [*below, *above]
     links = staged(reduce(DataFrame.unionByName, [_links(runs, k + 1) for k, runs in enumerate(levels)]), "manifest-nodes")
 
-    others = F.transform("members", lambda own: _joined(F.filter(F.col("members"), lambda x: x["place"] != own["place"])["digest"]))
-    changed = F.transform("members", lambda own: _hash(_joined(
-        F.transform("members", lambda x: F.when(x["place"] == own["place"], own["found"]).otherwise(x["digest"]))
-    )))
-    start = first.select(
-        "node", F.pmod(F.hash("node"), F.lit(SALTS)).alias("salt"), F.when(F.col("hashed"), changed).otherwise(F.col("members.found")).alias("folded")
-    )
+    def folded(member: Column) -> Column:
+        before, after = _siblings(F.col("run"), member["place"])
+        return F.when(F.col("hashed"), _hash(F.concat(before, F.unhex(member["found"]), after))).otherwise(F.unhex(member["found"]))
+
+    salt = F.pmod(F.hash("node"), F.lit(SALTS))
+    start = first.select("node", salt.alias("salt"), F.transform("members", folded).alias("folded"))
     limit = spark.conf.get(_ROW_LIMIT)
     spark.conf.set(_ROW_LIMIT, "-1")  # the climb has as many rows as the data
     try:
@@ -160,14 +161,14 @@ def verify(leaves: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(_ROW_LIMIT, limit)
 
-    root = F.lit(bytes(above[-1].first()["digest"]).hex())
-    proofs = first.join(climbed, F.col("node") == F.col("run")).select(
-        F.explode(F.arrays_zip("members", others.alias("others"), "folded")).alias("row"), "siblings", "subroot"
+    root = F.lit(above[-1].first()["digest"])
+    rows = first.join(climbed.withColumnRenamed("run", "of"), F.col("node") == F.col("of")).select(
+        "run", "siblings", "subroot", F.explode(F.arrays_zip("members", "folded")).alias("row")
     )
-    folded = F.lower(F.hex("row.folded"))
-    return proofs.select(
-        F.col("row.members.doc_id").alias("doc_id"), F.lower(F.hex("row.members.digest")).alias("leaf"),
+    found = F.lower(F.hex("row.folded"))
+    return rows.select(
+        F.col("row.members.doc_id").alias("doc_id"), F.col("row.members.digest").alias("leaf"),
         F.lower(F.hex("subroot")).alias("subroot"), root.alias("root"),
-        F.lower(F.hex(_hash(F.concat("row.others", "siblings")))).alias("proof_sha256"),
-        folded.alias("folded_root"), F.coalesce(folded == root, F.lit(False)).alias("verified"),
+        F.sha2(F.lower(F.hex(F.concat(*_siblings(F.col("run"), F.col("row.members.place")), "siblings"))), 256).alias("proof_sha256"),
+        found.alias("folded_root"), F.coalesce(found == root, F.lit(False)).alias("verified"),
     )
