@@ -39,16 +39,18 @@ def _encoder(definition: str) -> WordEncoder:
 
 
 def token_ids(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
-    """(doc_id, ids) of every row: little-endian unsigned 32-bit ids with ``end_id`` as
-    the last; a null text has only that one."""
-    end = np.asarray([end_id], "<u4").tobytes()
+    """(doc_id, ids, width) of every row: little-endian unsigned ids of ``width`` bytes with
+    ``end_id`` as the last; a null text has only that one."""
 
     def encode(batch: pa.RecordBatch) -> dict[str, object]:
         encoder = _encoder(definition)
-        ids = [np.frombuffer(x, f"<u{encoder.width}").astype("<u4").tobytes() + end for x in encoder.ids(batch.column(1))]
-        return {"doc_id": batch.column(0), "ids": ids}
+        end = np.asarray([end_id], f"<u{encoder.width}").tobytes()
+        ids = [x + end for x in encoder.ids(batch.column(1))]
+        return {"doc_id": batch.column(0), "ids": ids, "width": np.full(len(ids), encoder.width)}
 
-    return map_texts(docs, [F.col("doc_id").cast("long").alias("doc_id"), F.col("text")], "doc_id long, ids binary", encode)
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text")]
+    # The encoder itself takes a bounded part of the texts at a time and encodes its different words once.
+    return map_texts(docs, columns, "doc_id long, ids binary, width int", encode, rows_at_once=10_000)
 
 
 def differencing(sizes: np.ndarray, windows: int) -> np.ndarray:
@@ -114,22 +116,23 @@ def windows(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray,
 
 
 def pack(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Pack the ids of all rows (doc_id, ids as ``token_ids`` gives them) into sequences.
+    """Pack the ids of all rows, as ``token_ids`` gives them, into sequences.
 
     Returns the pieces: doc_id, ``start`` (ids of the document before the piece), length,
-    ids, doc_tokens, sequence_id and ``offset`` in it.  Every id is in one piece, and no
+    ids (little-endian, unsigned, 32 bits), doc_tokens, sequence_id and ``offset`` in it.  Every id is in one piece, and no
     sequence has more than ``capacity`` ids or a gap.  Rows that share a doc_id, or have
     none, are packed like any others.  Most documents stay whole if they fit.
     """
-    rows = staged(encoded.select("doc_id", "ids", F.monotonically_increasing_id().alias("row")), "token-ids")
-    tokens = F.octet_length("ids") / 4
+    rows = staged(encoded.select("doc_id", "ids", "width", F.monotonically_increasing_id().alias("row")), "token-ids")
+    tokens = F.octet_length("ids") / F.col("width")
     batches = max(1, int(rows.agg(F.sum(tokens + DOCUMENT_WEIGHT)).first()[0] or 0) // BATCH_TOKENS)
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
     def place(table: pa.Table) -> pa.Table:
         table = table.sort_by("row")  # a repeated run packs alike
-        ids, batch = table["ids"].to_pylist(), table["batch"][0].as_py()
-        lengths = np.array([len(x) // 4 for x in ids])
+        width, batch = table["width"][0].as_py(), table["batch"][0].as_py()
+        ids = [np.frombuffer(x, f"<u{width}") for x in table["ids"].to_pylist()]
+        lengths = np.array([len(x) for x in ids])
         of, length, window = windows(lengths, capacity)
         before = np.cumsum(length) - length
         start = before - (np.cumsum(lengths) - lengths)[of]
@@ -137,7 +140,7 @@ def pack(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         offset = np.empty(len(of), np.int64)
         filled = np.cumsum(length[order]) - length[order]
         offset[order] = filled - filled[np.searchsorted(window[order], window[order])]
-        pieces = [ids[k][4 * a : 4 * (a + n)] for k, a, n in zip(of.tolist(), start.tolist(), length.tolist(), strict=True)]
+        pieces = [ids[k][a : a + n].astype("<u4").tobytes() for k, a, n in zip(of.tolist(), start.tolist(), length.tolist(), strict=True)]
         return pa.table({
             "doc_id": table["doc_id"].take(pa.array(of)), "start": start, "length": length, "ids": pa.array(pieces, pa.binary()),
             "doc_tokens": lengths[of], "sequence_id": (batch << 32) + window, "offset": offset,
