@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -32,36 +32,57 @@ def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
     return df.select(*_flat_columns(df.schema, [], sep))
 
 
-# Text that starts like an ISO date: yyyy-MM-dd, optionally followed by a time.
-_DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
+_WALL_TIME = r"\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?"
+_ZONE = r"(?:[Zz]|([+-])(\d{2}):?(\d{2})?)"
+
+
+def _wall_time(text: Column) -> Column:
+    """A date, with or without a time."""
+    return F.when(text.rlike(f"^{_WALL_TIME}$"), text.try_cast("timestamp_ntz"))
+
+
+def _zoned_time(text: Column) -> Column:
+    """A date and time with a zone, as UTC; no session setting changes it."""
+    form = rf"^({_WALL_TIME})\s?{_ZONE}$"
+
+    def part(k: int) -> Column:
+        return F.regexp_extract(text, form, k)
+
+    def number(k: int) -> Column:
+        return F.coalesce(part(k).try_cast("int"), F.lit(0))
+
+    ahead = F.when(part(2) == "-", -1).otherwise(1)
+    offset = F.make_dt_interval(hours=ahead * number(3), mins=ahead * number(4))
+    return F.when(text.rlike(form) & text.contains(":") & (number(3) < 24) & (number(4) < 60), part(1).try_cast("timestamp_ntz") - offset)
+
+
+# How a text column may write dates; one of these must fit all its values.
+_DATE_FORMS = (_wall_time, _zoned_time)
 
 
 def infer_timestamps(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Convert text columns to ``timestamp_ntz`` when every non-NULL value is
-    an ISO date or date-time (and at least one value is present); leave other
-    columns alone.
+    """Convert text columns to ``timestamp_ntz`` (UTC) when every non-NULL value is an
+    ISO date or date-time of one form - all with a zone suffix or all without - and at
+    least one value is present; leave other columns alone.
 
-    One aggregate pass counts, for all candidate columns at once, values that
-    are present and values that fail to parse; this small action decides the
-    schema, and a single projection converts the chosen columns.
+    One aggregate counts, for all candidate columns at once, the values that are present
+    and those that each form can read; this small action decides the schema, and a
+    single projection converts the chosen columns.
     """
-    candidates = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    if columns is not None:
-        candidates = [c for c in candidates if c in columns]
+    candidates = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and (columns is None or f.name in columns)]
     if not candidates:
         return df
-
-    def parsed(c):
-        text = F.trim(F.col(c))
-        return F.when(text.rlike(_DATE_PREFIX), text.try_cast("timestamp_ntz"))
-
-    probes = []
-    for i, c in enumerate(candidates):
-        probes.append(F.count(F.col(c)).alias(f"p{i}"))
-        probes.append(F.count_if(F.col(c).isNotNull() & parsed(c).isNull()).alias(f"b{i}"))
-    stats = df.agg(*probes).first()
-    convert = {c for i, c in enumerate(candidates) if stats[f"p{i}"] > 0 and stats[f"b{i}"] == 0}
-    return df.select(*[parsed(c).alias(c) if c in convert else F.col(c) for c in df.columns])
+    texts = {c: F.trim(F.col(f"`{c.replace('`', '``')}`")) for c in candidates}
+    counts = df.agg(*[
+        F.struct(F.count(text), *[F.count(form(text)) for form in _DATE_FORMS]) for text in texts.values()
+    ]).first()
+    readers = {
+        c: form for c, (present, *read) in zip(candidates, counts, strict=True)
+        for form, n in zip(_DATE_FORMS, read, strict=True) if n == present > 0
+    }
+    return df.select(*[
+        readers[c](texts[c]).alias(c) if c in readers else F.col(f"`{c.replace('`', '``')}`") for c in df.columns
+    ])
 
 
 def pivot_mean(df: DataFrame, rows: str, cols: str, values: str, col_values: Sequence | None = None) -> DataFrame:

@@ -82,9 +82,22 @@ def count_before(
     Rows sharing a count form the islands of a gaps-and-islands problem: for
     example the readings between two below-limit readings.
     """
+    return sum_before(df, keys, order, time_col, F.when(flag, F.lit(1)).otherwise(F.lit(0)), out_col, bucket_seconds)
+
+
+def sum_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    time_col: str,
+    value: Column,
+    out_col: str,
+    bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add ``out_col``: the sum of the whole number ``value`` over earlier rows of the same
+    key (in ``order``, which must start with ``time_col``), 0 for a key's first row."""
     keys, order = list(keys), list(order)
-    one = F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-    b = df.withColumn(_BUCKET, time_bucket(time_col, bucket_seconds)).withColumn("_flag", one)
+    b = df.withColumn(_BUCKET, time_bucket(time_col, bucket_seconds)).withColumn("_flag", value.cast("bigint"))
 
     w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     scanned = b.withColumn("_within", F.coalesce(F.sum("_flag").over(w_in), F.lit(0)))

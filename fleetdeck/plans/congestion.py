@@ -12,8 +12,9 @@ from fleetdeck.functions.clock import as_of_value, job_as_of, ts_literal
 from fleetdeck.functions.time import day_of, utc_hour
 from fleetdeck.operators.filters import filter_since
 from fleetdeck.operators.topk import top_k_per_group
-from fleetdeck.sources.lake import replace_table, scratch_dir, write_table
-from fleetdeck.sources.tables import TABLE_SCHEMAS, FleetTables
+from fleetdeck.sources.lake import scratch_dir
+from fleetdeck.sources.stored import StoredTable
+from fleetdeck.sources.tables import FleetTables
 
 
 def _measured(road_congestion_ts: DataFrame) -> DataFrame:
@@ -61,14 +62,12 @@ def segment_congestion_refresh(road_segment: DataFrame, road_congestion_ts: Data
     )
 
 
-def refresh_segment_table(segments_path: str, road_congestion_ts: DataFrame, minutes: float = 5,
-                          as_of=None) -> DataFrame:
-    """Refresh the stored segment table at ``segments_path`` from recent
-    measurements and write it in place; a rerun with the same inputs writes the
-    same rows.  Returns the stored table."""
-    spark = road_congestion_ts.sparkSession
-    current = spark.read.schema(TABLE_SCHEMAS["road_segment"]).parquet(segments_path)
-    return replace_table(segment_congestion_refresh(current, road_congestion_ts, minutes, as_of), segments_path)
+def refresh_segment_table(segments: StoredTable, road_congestion_ts: DataFrame, minutes: float = 5, as_of=None) -> DataFrame:
+    """Refresh the stored segment table from recent measurements and return it.
+    Readers see the old rows until all new ones are written."""
+    refreshed = segment_congestion_refresh(segments.read(), road_congestion_ts, minutes, as_of)
+    segments.replace(refreshed, f"congestion at {as_of_value(as_of)}")
+    return segments.read()
 
 
 def congestion_forecast(road_congestion_ts: DataFrame, horizon_hours: int = 6,
@@ -125,9 +124,9 @@ def daily_top_congested_segments_job(spark: SparkSession, tables_dir: str) -> Da
 def segment_congestion_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh a fresh copy of the segment table in place and return it as stored."""
     t = FleetTables(spark, tables_dir)
-    path = scratch_dir(spark, "segment-refresh") + "/road_segment"
-    write_table(t.road_segment, path)
-    return refresh_segment_table(path, t.road_congestion_ts, as_of=job_as_of(spark))
+    stored = StoredTable(spark, scratch_dir(spark, "segment-refresh"), t.road_segment.schema)
+    stored.load(t.road_segment, "segment table")
+    return refresh_segment_table(stored, t.road_congestion_ts, as_of=job_as_of(spark))
 
 
 def congestion_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:

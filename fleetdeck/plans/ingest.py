@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from fleetdeck.functions.time import day_of
 from fleetdeck.operators.validation import (
     Rule,
     alert_rules,
@@ -21,7 +22,8 @@ from fleetdeck.operators.validation import (
     telemetry_rules,
     validation_report,
 )
-from fleetdeck.sources.lake import scratch_dir, write_table
+from fleetdeck.sources.lake import scratch_dir
+from fleetdeck.sources.stored import StoredTable
 from fleetdeck.sources.tables import FleetTables
 
 
@@ -44,50 +46,54 @@ def sensor_registry_ingest(sensors: DataFrame) -> DataFrame:
     return validation_report(sensors, sensor_rules(), key="sensor_id")
 
 
+def stored_measurements(spark: SparkSession, path: str, schema: str | StructType, key: str = "vehicle_id") -> StoredTable:
+    """A table of accepted rows, laid out by the UTC day of ``ts``, then by ``key``."""
+    return StoredTable(spark, path, schema, time_col="ts", cluster_by=[key, "ts"])
+
+
+def stored_quarantine(spark: SparkSession, path: str, schema: str | StructType) -> StoredTable:
+    """A table of rejected rows with the names of the rules they broke."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema.fields))
+    return StoredTable(spark, path, fields.add("violations", ArrayType(StringType())))
+
+
 def store_validated(
-    raw: DataFrame,
-    rules: Sequence[Rule],
-    accepted_path: str,
-    quarantine_path: str,
-    time_col: str = "ts",
-    strict: bool = False,
-    cluster_by: str = "vehicle_id",
-    load: str = "first",
-) -> None:
-    """Write accepted rows (without reasons) partitioned by UTC ``day`` of
-    ``time_col``, and rejected rows with ``violations`` to quarantine.
-
-    Both tables keep each load in a partition of its own, named by ``load``: another
-    load adds to them, late rows for earlier days included, and only a rerun of the
-    same load replaces what it wrote before.
-
-    Accepted rows are range-partitioned on (day, ``cluster_by``, time) before
-    the write, so each task writes a sorted slice of one day: few large files
-    per day, and a vehicle sending most of a day's rows is split over tasks.
-    With ``strict=True`` a single count of rejected rows runs first and any
-    rejection raises ``RejectedRowsError`` before anything is written.
+    raw: DataFrame, rules: Sequence[Rule], accepted_path: str, quarantine_path: str, load: str, strict: bool = False
+) -> tuple[StoredTable, StoredTable]:
+    """Add accepted rows to the table at ``accepted_path`` and rejected rows, with
+    ``violations``, to the one at ``quarantine_path``; returns both.
+
+    ``load`` names this delivery.  Loads with other names stay, late rows for earlier
+    days are added, and a rerun of the same load changes nothing.  With ``strict=True``
+    any rejected row raises ``RejectedRowsError`` before anything is written.
     """
     accepted, rejected = split_valid(raw, rules)
     if strict:
         bad = rejected.count()
         if bad:
             raise RejectedRowsError(f"{bad} rows break the declared rules; nothing was written")
-    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = accepted.withColumn("day", day_of(time_col)).repartitionByRange(parts, "day", cluster_by, time_col)
-    write_table(laid_out, f"{accepted_path}/load={load}", partition_by=["day"], sort_within=["day", cluster_by, time_col])
-    write_table(rejected, f"{quarantine_path}/load={load}")
+    good = stored_measurements(raw.sparkSession, accepted_path, raw.schema)
+    held = stored_quarantine(raw.sparkSession, quarantine_path, raw.schema)
+    held.load(rejected, load)
+    good.load(accepted, load)
+    return good, held
+
+
+def store_telemetry(raw: DataFrame, accepted_path: str, quarantine_path: str, load: str, strict: bool = False) -> tuple[StoredTable, StoredTable]:
+    return store_validated(raw, telemetry_rules(), accepted_path, quarantine_path, load, strict)
 
 
-def store_telemetry(
-    raw: DataFrame, accepted_path: str, quarantine_path: str, strict: bool = False, load: str = "first"
-) -> None:
-    store_validated(raw, telemetry_rules(), accepted_path, quarantine_path, strict=strict, load=load)
+def store_alerts(raw: DataFrame, accepted_path: str, quarantine_path: str, load: str, strict: bool = False) -> tuple[StoredTable, StoredTable]:
+    return store_validated(raw, alert_rules(), accepted_path, quarantine_path, load, strict)
 
 
-def store_alerts(
-    raw: DataFrame, accepted_path: str, quarantine_path: str, strict: bool = False, load: str = "first"
-) -> None:
-    store_validated(raw, alert_rules(), accepted_path, quarantine_path, strict=strict, load=load)
+def stored_report(accepted: StoredTable, quarantine: StoredTable) -> DataFrame:
+    """The verdict on every stored document, read from the two tables: the rules are
+    not evaluated again."""
+    none = F.array().cast("array<string>")
+    return accepted.read().select("_id", F.lit(True).alias("accepted"), none.alias("violations")).unionByName(
+        quarantine.read().select("_id", F.lit(False).alias("accepted"), "violations")
+    )
 
 
 # ---------------------------------------------------------------- saved runs
@@ -95,15 +101,13 @@ def store_alerts(
 def telemetry_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store accepted and quarantined readings in a fresh folder; return the report."""
     raw, work = FleetTables(spark, tables_dir).vehicle_telemetry, scratch_dir(spark, "telemetry-ingest")
-    store_telemetry(raw, f"{work}/accepted", f"{work}/quarantine")
-    return telemetry_ingest(raw)
+    return stored_report(*store_telemetry(raw, f"{work}/accepted", f"{work}/quarantine", "whole table"))
 
 
 def alert_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store accepted and quarantined alerts in a fresh folder; return the report."""
     raw, work = FleetTables(spark, tables_dir).vehicle_alerts, scratch_dir(spark, "alert-ingest")
-    store_alerts(raw, f"{work}/accepted", f"{work}/quarantine")
-    return alert_ingest(raw)
+    return stored_report(*store_alerts(raw, f"{work}/accepted", f"{work}/quarantine", "whole table"))
 
 
 # ------------------------------------------------ reference SQL (DuckDB dialect)

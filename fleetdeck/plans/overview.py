@@ -7,7 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdeck.sources.tables import TABLE_SCHEMAS, FleetTables
+from fleetdeck.sources.tables import FleetTables
+
+# The tables and collections that the panel lists.
+PANEL = (
+    "route", "route_stop", "users", "vehicle", "trip", "ticket", "road_segment", "vehicle_telemetry", "vehicle_alerts",
+    "sensor_reading", "road_congestion_ts", "door_status",
+)
 
 
 def dataset_overview(tables: dict[str, DataFrame]) -> DataFrame:
@@ -28,7 +34,7 @@ def dataset_storage(spark: SparkSession, tables_dir: str, names=None) -> DataFra
     overview panel shows beside the counts.  File sizes come from a listing
     (only the ``length`` column of a binary-file scan is read, never the
     file contents)."""
-    names = list(names or TABLE_SCHEMAS)
+    names = list(names or PANEL)
     sizes = [
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -43,9 +49,9 @@ def dataset_storage(spark: SparkSession, tables_dir: str, names=None) -> DataFra
 
 def dataset_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = FleetTables(spark, tables_dir)
-    return dataset_overview({name: t.table(name) for name in TABLE_SCHEMAS})
+    return dataset_overview({name: t.table(name) for name in PANEL})
 
 
 DATASET_OVERVIEW_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in TABLE_SCHEMAS
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in PANEL
 )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetdeck.operators.validation import violations
-from fleetdeck.sources.lake import scratch_dir, write_table
+from fleetdeck.sources.lake import scratch_dir
+from fleetdeck.sources.stored import StoredTable
 from fleetdeck.sources.tables import FleetTables
-from fleetdeck.sources.timeseries import read_series, series_layout, write_series
+from fleetdeck.sources.timeseries import series_layout, stored_series
 
 SENSOR_SERIES_SCHEMA = "sensor_id BIGINT, ts TIMESTAMP_NTZ, value DOUBLE, day DATE"
 CONGESTION_SERIES_SCHEMA = "segment_id BIGINT, ts TIMESTAMP_NTZ, congestion_fact DOUBLE, day DATE"
@@ -28,10 +29,15 @@ def sensor_series_rejects(sensor_reading: DataFrame) -> DataFrame:
     )
 
 
-def load_sensor_series(sensor_reading: DataFrame, path: str, quarantine_path: str) -> None:
-    """Store readings as a per-sensor series under ``path``; quarantine the rest."""
-    write_series(sensor_series(sensor_reading), path, "sensor_id", "ts")
-    write_table(sensor_series_rejects(sensor_reading), quarantine_path)
+def load_sensor_series(sensor_reading: DataFrame, path: str, quarantine_path: str, load: str) -> StoredTable:
+    """Add readings to the per-sensor series at ``path`` and the rest to quarantine.
+    Loads with other names stay; a rerun of the same load changes nothing."""
+    spark = sensor_reading.sparkSession
+    rejects = sensor_series_rejects(sensor_reading)
+    StoredTable(spark, quarantine_path, rejects.schema).load(rejects, load)
+    series = stored_series(spark, path, SENSOR_SERIES_SCHEMA, "sensor_id")
+    series.load(sensor_series(sensor_reading), load)
+    return series
 
 
 def congestion_series(road_congestion_ts: DataFrame) -> DataFrame:
@@ -39,8 +45,11 @@ def congestion_series(road_congestion_ts: DataFrame) -> DataFrame:
     return series_layout(road_congestion_ts, "segment_id", "ts", ["congestion_fact"])
 
 
-def load_congestion_series(road_congestion_ts: DataFrame, path: str) -> None:
-    write_series(congestion_series(road_congestion_ts), path, "segment_id", "ts")
+def load_congestion_series(road_congestion_ts: DataFrame, path: str, load: str) -> StoredTable:
+    """Add measurements to the per-segment series at ``path``, as ``load_sensor_series`` does."""
+    series = stored_series(road_congestion_ts.sparkSession, path, CONGESTION_SERIES_SCHEMA, "segment_id")
+    series.load(congestion_series(road_congestion_ts), load)
+    return series
 
 
 # ---------------------------------------------------------------- saved runs
@@ -48,16 +57,15 @@ def load_congestion_series(road_congestion_ts: DataFrame, path: str) -> None:
 def sensor_timeseries_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the readings as a series in a fresh folder and return what was stored."""
     work = scratch_dir(spark, "sensor-series")
-    load_sensor_series(FleetTables(spark, tables_dir).sensor_reading, f"{work}/series", f"{work}/quarantine")
-    return read_series(spark, f"{work}/series", SENSOR_SERIES_SCHEMA)
+    readings = FleetTables(spark, tables_dir).sensor_reading
+    return load_sensor_series(readings, f"{work}/series", f"{work}/quarantine", "whole table").read()
 
 
 def congestion_timeseries_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store congestion measurements as a per-segment series in a fresh folder
     and return what was stored."""
     work = scratch_dir(spark, "congestion-series")
-    load_congestion_series(FleetTables(spark, tables_dir).road_congestion_ts, f"{work}/series")
-    return read_series(spark, f"{work}/series", CONGESTION_SERIES_SCHEMA)
+    return load_congestion_series(FleetTables(spark, tables_dir).road_congestion_ts, f"{work}/series", "whole table").read()
 
 
 # ------------------------------------------------ reference SQL (DuckDB dialect)

@@ -22,8 +22,9 @@ from fleetdeck.operators.sequence import count_before
 from fleetdeck.operators.skew import join_facts
 from fleetdeck.operators.topk import nan_low
 from fleetdeck.operators.validation import accepted_rows, telemetry_rules
-from fleetdeck.sources.lake import replace_table, scratch_dir, write_table
-from fleetdeck.sources.tables import TABLE_SCHEMAS, FleetTables
+from fleetdeck.sources.lake import scratch_dir
+from fleetdeck.sources.stored import StoredTable
+from fleetdeck.sources.tables import FleetTables
 
 TELEMETRY_COLUMNS = ["_id", "vehicle_id", "ts", "speed", "temp", "battery", "lon", "lat"]
 NAN = float("nan")
@@ -118,14 +119,12 @@ def vehicle_position_merge(vehicle: DataFrame, telemetry: DataFrame, as_of=None)
     )
 
 
-def merge_vehicle_positions(vehicle_path: str, telemetry: DataFrame, as_of=None) -> DataFrame:
-    """Advance the stored vehicle table at ``vehicle_path`` to the newest valid
-    positions and write it in place (through a reliable checkpoint, so the
-    table being read is never overwritten while it is still needed).  A rerun
-    with the same inputs writes the same rows.  Returns the stored table."""
-    spark = telemetry.sparkSession
-    current = spark.read.schema(TABLE_SCHEMAS["vehicle"]).parquet(vehicle_path)
-    return replace_table(vehicle_position_merge(current, telemetry, as_of), vehicle_path)
+def merge_vehicle_positions(vehicles: StoredTable, telemetry: DataFrame, as_of=None) -> DataFrame:
+    """Advance the stored vehicle table to the newest valid positions and return it.
+    Readers see the old rows until all new ones are written; a rerun with the same
+    inputs gives the same rows."""
+    vehicles.replace(vehicle_position_merge(vehicles.read(), telemetry, as_of), f"positions at {as_of_value(as_of)}")
+    return vehicles.read()
 
 
 # ------------------------------------------------------------------ rollups
@@ -425,9 +424,9 @@ def stale_vehicles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vehicle_position_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the newest positions into a fresh copy of the vehicle table and return it as stored."""
     t = FleetTables(spark, tables_dir)
-    path = scratch_dir(spark, "vehicle-positions") + "/vehicle"
-    write_table(t.vehicle, path)
-    return merge_vehicle_positions(path, t.vehicle_telemetry, as_of=job_as_of(spark))
+    stored = StoredTable(spark, scratch_dir(spark, "vehicle-positions"), t.vehicle.schema)
+    stored.load(t.vehicle, "vehicle table")
+    return merge_vehicle_positions(stored, t.vehicle_telemetry, as_of=job_as_of(spark))
 
 
 def telemetry_minute_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Reading the fleet tables and writing lake tables."""
 
 from fleetdeck.sources.tables import TABLE_SCHEMAS, FleetTables, read_jdbc_table, read_table, scan_documents
-from fleetdeck.sources.lake import scratch_dir, replace_table, write_table
+from fleetdeck.sources.lake import scratch_dir, write_table
+from fleetdeck.sources.stored import StoredTable
 
 __all__ = [
     "TABLE_SCHEMAS",
     "FleetTables",
+    "StoredTable",
     "read_jdbc_table",
     "read_table",
     "scan_documents",
     "scratch_dir",
-    "replace_table",
     "write_table",
 ]

@@ -36,6 +36,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write state")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and what makes its paths of texts."""
+    at = spark._jvm.org.apache.hadoop.fs.Path
+    return at(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), at
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of ``purpose``."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -54,19 +60,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` in place of the table at ``path``, even when ``df`` reads it.
-
-    The new contents are first materialised with a reliable checkpoint in the
-    shared checkpoint folder, cutting the lineage to the old files, and only
-    then is the old table overwritten.  Returns the table as read back.
-    """
-    checkpoint_root(df.sparkSession)
-    settled = df.checkpoint(eager=True)
-    write_table(settled, path, partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to a new folder under the checkpoint root and read it back.
 
@@ -84,9 +77,7 @@ def discard(*tables: DataFrame) -> None:
     """Remove the folders of tables that ``staged`` wrote in this process and
     that no longer serve; files of any other origin are left alone."""
     for table in tables:
-        jvm = table.sparkSession._jvm
-        conf = table.sparkSession._jsparkSession.sessionState().newHadoopConf()
         for path in [p for p in _STAGED if any(p.rsplit("/", 1)[1] in f for f in table.inputFiles()[:1])]:
-            folder = jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(conf).delete(folder, True)
+            files, at = file_system(table.sparkSession, path)
+            files.delete(at(path), True)
             _STAGED.discard(path)

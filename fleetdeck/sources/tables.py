@@ -42,6 +42,10 @@ TABLE_SCHEMAS: dict[str, str] = {
     "sensor_reading": "_id STRING, sensor_id BIGINT, ts TIMESTAMP_NTZ, value DOUBLE",
     "road_congestion_ts": "segment_id BIGINT, ts TIMESTAMP_NTZ, congestion_fact DOUBLE",
     "door_status": "_id STRING, vehicle_id BIGINT, door STRING, status STRING, ts TIMESTAMP_NTZ",
+    "stop": "stop_id BIGINT, stop_name STRING, lon DOUBLE, lat DOUBLE",
+    "trip_run": "trip_id BIGINT, departed_at TIMESTAMP_NTZ, arrived_at TIMESTAMP_NTZ",
+    "vehicle_track": "point_id BIGINT, vehicle_id BIGINT, ts TIMESTAMP_NTZ, lon DOUBLE, lat DOUBLE",
+    "raw_document": "doc_id BIGINT, collection STRING, body STRING",
 }
 
 
@@ -102,7 +106,7 @@ def scan_documents(spark: SparkSession, path: str, schema: str | StructType | No
 
 
 class FleetTables:
-    """Lazy accessors for the twelve fleet tables under one folder or prefix."""
+    """Lazy accessors for the fleet tables under one folder or prefix."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -158,3 +162,19 @@ class FleetTables:
     @cached_property
     def door_status(self) -> DataFrame:
         return self.table("door_status")
+
+    @cached_property
+    def stop(self) -> DataFrame:
+        return self.table("stop")
+
+    @cached_property
+    def trip_run(self) -> DataFrame:
+        return self.table("trip_run")
+
+    @cached_property
+    def vehicle_track(self) -> DataFrame:
+        return self.table("vehicle_track")
+
+    @cached_property
+    def raw_document(self) -> DataFrame:
+        return self.table("raw_document")

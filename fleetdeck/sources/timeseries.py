@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetdeck.functions.clock import as_of_value, ts_literal
 from fleetdeck.functions.time import day_of
+from fleetdeck.sources.stored import StoredTable
 
 
 def series_layout(df: DataFrame, series_key: str, time_col: str, values: list[str]) -> DataFrame:
@@ -24,42 +25,17 @@ def series_layout(df: DataFrame, series_key: str, time_col: str, values: list[st
     return df.select(series_key, time_col, *values, day_of(time_col).alias("day"))
 
 
-def write_series(
-    df: DataFrame, path: str, series_key: str, time_col: str, files_per_day: int | None = None, load: str = "first"
-) -> None:
-    """Add a series laid out by :func:`series_layout` to the table at ``path``.
+def stored_series(spark: SparkSession, path: str, schema: str, series_key: str, time_col: str = "ts") -> StoredTable:
+    """The stored series at ``path``.  Rows are split over files by (day, key, time), so
+    a series that holds most of a day's rows is still written by several tasks."""
+    return StoredTable(spark, path, schema, time_col=time_col, cluster_by=[series_key, time_col])
 
-    The rows go to the partition of this ``load``; other loads stay, and a rerun of
-    the same load replaces only its own rows.
 
-    Rows are range-partitioned on (day, key, time) so each task writes a
-    contiguous slice - few, large, sorted files instead of one file per task
-    and day - and a series holding most of a day's rows is still split over
-    several tasks.  ``files_per_day`` sets the number of range partitions
-    (default: the session's shuffle partitions).
-    """
-    spark = df.sparkSession
-    parts = files_per_day or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        df.repartitionByRange(parts, "day", series_key, time_col)
-        .sortWithinPartitions("day", series_key, time_col)
-        .write.mode("overwrite")
-        .partitionBy("day")
-        .parquet(f"{path}/load={load}")
-    )
-
-
-def read_series(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The whole stored series (``schema`` includes ``day DATE``)."""
-    return spark.read.schema(schema).parquet(path).drop("load")
-
-
-def read_range(spark: SparkSession, path: str, schema: str, series_key: str, key_value, t0, t1,
-               time_col: str = "ts") -> DataFrame:
+def read_range(series: StoredTable, series_key: str, key_value, t0, t1, time_col: str = "ts") -> DataFrame:
     """Rows of one series with ``t0 <= time < t1`` (half-open)."""
     start, end = as_of_value(t0), as_of_value(t1)
     last_day = (end - dt.timedelta(microseconds=1)).date()
-    return read_series(spark, path, schema).where(
+    return series.read().where(
         (F.col("day") >= F.lit(start.date()))
         & (F.col("day") <= F.lit(last_day))
         & (F.col(series_key) == F.lit(key_value))

@@ -13,6 +13,7 @@ import duckdb
 TABLES = [
     "route", "route_stop", "users", "vehicle", "trip", "ticket", "road_segment",
     "vehicle_telemetry", "vehicle_alerts", "sensor_reading", "road_congestion_ts", "door_status",
+    "stop", "trip_run", "vehicle_track", "raw_document",
 ]
 
 

@@ -190,6 +190,14 @@ def test_infer_timestamps_only_when_whole_column_parses(spark):
     assert types == {"good": "timestamp_ntz", "mixed": "string", "year": "string"}
 
 
+def test_infer_timestamps_reads_zones_as_utc(spark):
+    rows = [("2026-04-30T12:00:00Z", "2026-04-30 12:00", "2026-04-30T12:00:00Z", "2026-02-30", "2026-04-30T12:00+99:00"),
+            ("2026-05-01T01:30:00.5+05:30", None, "2026-04-30T12:00:00", "2026-02-28", None)]
+    out = infer_timestamps(spark.createDataFrame(rows, "`a.zone` string, plain string, mixed string, unreal string, far string"))
+    assert [t for _, t in out.dtypes] == ["timestamp_ntz", "timestamp_ntz", "string", "string", "string"]
+    assert [str(r[0]) for r in out.collect()] == ["2026-04-30 12:00:00", "2026-04-30 20:00:00.500000"]
+
+
 def test_pivot_mean_drops_null_keys_and_values(spark):
     df = spark.createDataFrame([("a", "x", 1.0), ("a", "x", 3.0), (None, "x", 9.0), ("b", "y", None)],
                                "r string, c string, v double")

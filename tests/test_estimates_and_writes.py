@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetdeck.plans import congestion, ingest, planning, quality, saved, telemetry
-from fleetdeck.sources.lake import replace_table, write_table
+from fleetdeck.sources.stored import StoredTable
 from fleetdeck.sources.tables import FleetTables
 from tests.sqlcheck import assert_matches, run_sql
 
@@ -183,38 +183,25 @@ def test_ingest_writes_are_rerunnable_and_strict_mode_refuses(spark, odd):
     raw = FleetTables(spark, odd).vehicle_telemetry
     work = tempfile.mkdtemp(prefix="ingest-")
     for _ in range(2):
-        ingest.store_telemetry(raw, work + "/ok", work + "/bad")
-        ok = spark.read.parquet(work + "/ok")
-        bad = spark.read.parquet(work + "/bad")
+        good, held = ingest.store_telemetry(raw, work + "/ok", work + "/bad", "today")
+        ok, bad = good.read(), held.read()
         assert ok.count() + bad.count() == raw.count()
         assert "day" in ok.columns and "violations" in bad.columns and "violations" not in ok.columns
     with pytest.raises(ingest.RejectedRowsError):
-        ingest.store_telemetry(raw, work + "/strict_ok", work + "/strict_bad", strict=True)
+        ingest.store_telemetry(raw, work + "/strict_ok", work + "/strict_bad", "today", strict=True)
     assert not os.path.exists(work + "/strict_ok")
 
 
-def test_merge_replaces_table_in_place_and_rerun_changes_nothing(spark, sf001):
+def test_merge_replaces_table_and_rerun_changes_nothing(spark, sf001):
     work = tempfile.mkdtemp(prefix="merge-")
     t = FleetTables(spark, sf001)
-    write_table(t.vehicle, work + "/vehicle")
-    write_table(t.road_segment, work + "/segments")
+    vehicles = StoredTable(spark, work + "/vehicle", t.vehicle.schema)
+    roads = StoredTable(spark, work + "/segments", t.road_segment.schema)
+    vehicles.load(t.vehicle, "first")
+    roads.load(t.road_segment, "first")
     for _ in range(2):
-        telemetry.merge_vehicle_positions(work + "/vehicle", t.vehicle_telemetry, as_of=T0)
-        congestion.refresh_segment_table(work + "/segments", t.road_congestion_ts, as_of=T0)
-        stored = spark.read.parquet(work + "/vehicle").select(*t.vehicle.columns)
-        assert_matches(stored, sf001, telemetry.VEHICLE_POSITION_MERGE_SQL)
-        segments = spark.read.parquet(work + "/segments").select(*t.road_segment.columns)
-        assert_matches(segments, sf001, congestion.SEGMENT_CONGESTION_REFRESH_SQL)
-
-
-def test_replace_table_keeps_rows_when_reading_itself(spark, odd):
-    work = tempfile.mkdtemp(prefix="replace-")
-    t = FleetTables(spark, odd)
-    write_table(t.users, work + "/users")
-    current = spark.read.parquet(work + "/users")
-    replace_table(current.where("card_balance IS NULL OR card_balance >= 0"), work + "/users")
-    assert spark.read.parquet(work + "/users").count() == t.users.where(
-        "card_balance IS NULL OR card_balance >= 0").count()
+        assert_matches(telemetry.merge_vehicle_positions(vehicles, t.vehicle_telemetry, as_of=T0), sf001, telemetry.VEHICLE_POSITION_MERGE_SQL)
+        assert_matches(congestion.refresh_segment_table(roads, t.road_congestion_ts, as_of=T0), sf001, congestion.SEGMENT_CONGESTION_REFRESH_SQL)
 
 
 def test_saved_query_runs_by_name_with_parameters(spark, sf001):
@@ -232,11 +219,10 @@ def test_alert_store_is_rerunnable(spark, odd):
     raw = FleetTables(spark, odd).vehicle_alerts
     work = tempfile.mkdtemp(prefix="alerts-")
     for _ in range(2):
-        ingest.store_alerts(raw, work + "/ok", work + "/bad")
-        ok = spark.read.parquet(work + "/ok")
-        bad = spark.read.parquet(work + "/bad")
+        good, held = ingest.store_alerts(raw, work + "/ok", work + "/bad", "today")
+        ok, bad = good.read(), held.read()
         assert ok.count() + bad.count() == raw.count()
-        assert set(ok.columns) == set(raw.columns) | {"day", "load"}
+        assert set(ok.columns) == set(raw.columns) | {"day"}
     assert_matches(ok.select(*raw.columns), odd, "SELECT * FROM vehicle_alerts WHERE vehicle_id IS NOT NULL "
                    "AND ts IS NOT NULL AND alert_type IN ('OVER_SPEED', 'HIGH_TEMP', 'HARSH_BRAKE', 'BATTERY_LOW') "
                    "AND severity IN ('LOW', 'MEDIUM', 'HIGH')")

@@ -9,6 +9,7 @@ from fleetdeck.operators.filters import days_since
 from fleetdeck.plans import alerts, network, overview, sensors, series, telemetry
 from fleetdeck.sources.lake import write_table
 from fleetdeck.sources.tables import FleetTables
+from fleetdeck.sources.stored import StoredTable
 from fleetdeck.sources.timeseries import read_range
 from tests.sqlcheck import assert_matches, assert_same_rows, rows_of, run_sql
 
@@ -26,9 +27,8 @@ def test_series_loads_match_sql(spark, request, folder):
 def test_range_read_returns_exact_rows_and_prunes_days(spark, odd):
     work = tempfile.mkdtemp(prefix="series-")
     readings = FleetTables(spark, odd).sensor_reading
-    series.load_sensor_series(readings, work + "/s", work + "/q")
-    got = read_range(spark, work + "/s", series.SENSOR_SERIES_SCHEMA, "sensor_id", 3,
-                     "2026-04-20 06:00:00", "2026-04-22 00:00:00")
+    stored = series.load_sensor_series(readings, work + "/s", work + "/q", "all")
+    got = read_range(stored, "sensor_id", 3, "2026-04-20 06:00:00", "2026-04-22 00:00:00")
     assert_matches(
         got, odd,
         "SELECT sensor_id, ts, value, CAST(ts AS DATE) AS day FROM sensor_reading WHERE sensor_id = 3 "
@@ -36,11 +36,9 @@ def test_range_read_returns_exact_rows_and_prunes_days(spark, odd):
     )
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "day" in plan.split("PartitionFilters")[1][:200]
-    days = {r[0] for r in spark.read.parquet(work + "/s").select("day").distinct().collect()}
-    assert len(days) > 3
-    quarantined = spark.read.parquet(work + "/q")
-    stored = spark.read.parquet(work + "/s").count()
-    assert quarantined.count() + stored == readings.count()
+    assert stored.read().select("day").distinct().count() > 3
+    quarantined = StoredTable(spark, work + "/q", series.sensor_series_rejects(readings).schema).read()
+    assert quarantined.count() + stored.read().count() == readings.count()
 
 
 def _dijkstra(edges, source):
