@@ -6,10 +6,15 @@ import html
 import re
 from dataclasses import dataclass
 
+# Read forward only, as browsers do: a quote opens a value only after an equals sign, and what is never
+# closed goes on to the end of the page.
+_VALUE = r"""\s*+=\s*+(?:"([^"]*+)(?:"|\Z)|'([^']*+)(?:'|\Z)|([^\s>"'][^\s>]*+))?+"""
+_ATTRIBUTE = re.compile(rf"([^\s/>][^\s/>=]*+)(?:{_VALUE})?+")
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"
+    rf"((?:[\s/]++|[^\s/>][^\s/>=]*+(?:{re.sub(r'[(](?![?])', '(?:', _VALUE)})?+)*+)(?:>|\Z)", re.DOTALL
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMING = {"class", "id", "role"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Elements that flow inside a line; all others begin a new block.
@@ -27,6 +32,8 @@ RAW = frozenset("script style title textarea iframe noscript template".split())
 IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
 # An open element of the same group ends where the next begins.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# Elements nested deeper than this are read as part of those around them, as browsers do.
+MOST_OPEN = 512
 
 
 @dataclass
@@ -40,8 +47,9 @@ class Block:
 
 def _names(tag: str, attributes: str) -> str:
     words = [tag]
-    for match in _NAMING.findall(attributes) if "=" in attributes else ():
-        words += [word.lower() for word in _NAME_WORD.findall("".join(match))]
+    for name, *value in _ATTRIBUTE.findall(attributes) if "=" in attributes else ():
+        if name.lower() in _NAMING:
+            words += [word.lower() for word in _NAME_WORD.findall("".join(value))]
     return " ".join(words)
 
 
@@ -106,8 +114,9 @@ def blocks(page: str) -> list[Block]:
             stop = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(page, at)
             at = stop.end() if stop else end
             continue
-        stack.append((tag, _names(tag, mark[3])))
-        hidden += tag in HIDDEN
+        if len(stack) < MOST_OPEN or tag in HIDDEN:
+            stack.append((tag, _names(tag, mark[3])))
+            hidden += tag in HIDDEN
     if not hidden:
         flush()
     return out

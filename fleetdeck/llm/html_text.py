@@ -54,7 +54,7 @@ def block_features(page: list[Block]) -> np.ndarray:
     for k, block in enumerate(page):
         out[k, [slot for level in block.path for slot in _path_slots(level)]] = 1
         words = block.text.lower().encode().split()
-        slots = np.fromiter(map(crc32, words[:40]), np.int64) % WORD_SLOTS
+        slots = np.fromiter(map(crc32, words), np.int64) % WORD_SLOTS
         out[k, PATH_SLOTS:-NUMBERS] = np.bincount(slots, minlength=WORD_SLOTS) * (0.3 / sqrt(max(len(slots), 1)))
         out[k, -NUMBERS:] = (
             min(log1p(len(words)) / 4, 2), min(1, block.linked / len(block.text)), k / len(page), block.text[-1] in ".!?:\"”»"
@@ -116,7 +116,10 @@ def new_layout(main: list[Block], others: list[str], rng: np.random.Generator) -
 def train(pages: list[str], seed: int = 11) -> BlockLabeller:
     """A labeller learned from raw pages; those that name no article only lend text."""
     rng = np.random.default_rng(seed)
-    read = [found[:TRAINING_BLOCKS] for found in map(blocks, pages) if found]
+    read = []
+    for found in filter(None, map(blocks, pages)):
+        start = rng.integers(max(1, len(found) - TRAINING_BLOCKS + 1))  # any stretch of a long page
+        read.append(found[start : start + TRAINING_BLOCKS])
     others = [block.text for page in read for block in page][:20_000] or ["text"]
     examples = []
     for page in read:

@@ -13,7 +13,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -22,6 +22,11 @@ from fleetdeck.sources.lake import staged
 
 RUN_WORDS = 25
 
+# Scripts written without spaces: each character counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
+
 # A sentence with the white space after it: up to closing punctuation before white space, or the end of the line.
 _SENTENCE = re.compile(r"(?:[^\n.!?。！？]|[.!?](?![\s\"'”’)\]]))*(?:[.!?。！？]+[\"'”’)\]]*|\n|\Z)\s*")
 
@@ -38,7 +43,8 @@ def runs(parts: list[str], run_words: int = RUN_WORDS) -> set[tuple[int, int, in
     So a repeated passage of whole sentences with twice as many words is covered to
     its last sentence.  Case and white space do not count.
     """
-    words = [part.lower().split() for part in parts]
+    unspaced = any(map(_HAS_UNSPACED.search, parts))
+    words = [_WORD.findall(part.lower()) if unspaced else part.lower().split() for part in parts]
     total = np.concatenate([[0], np.cumsum([len(x) for x in words])])
     last = np.searchsorted(total, total[:-1] + run_words) - 1  # from each sentence on
     first = np.searchsorted(total, total[1:] - run_words, side="right") - 1  # back from each
@@ -48,37 +54,43 @@ def runs(parts: list[str], run_words: int = RUN_WORDS) -> set[tuple[int, int, in
     return {(i, j, xxhash.xxh3_64_intdigest(" ".join(filter(None, lines[i : j + 1])))) for i, j in spans}
 
 
+def _row(doc_id: Column, text: Column) -> Column:
+    """What tells rows apart: their doc_id and, in case others have it too, their text."""
+    return F.struct(doc_id.cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+
+
 def document_runs(docs: DataFrame, run_words: int) -> DataFrame:
-    """All runs of all documents: doc_id, first, last, run."""
+    """All runs of all documents: row, first, last, run."""
 
     def work(batch: pa.RecordBatch) -> dict[str, object]:
         owners, rows = [], []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+        for k, text in enumerate(batch.column(1).to_pylist()):
             found = runs(sentences(text or ""), run_words)
-            owners += [doc_id] * len(found)
+            owners += [k] * len(found)
             rows += found
         first, last, run = zip(*rows, strict=True) if rows else ((), (), ())
-        return {"doc_id": owners, "first": first, "last": last, "run": np.array(run, np.uint64).view(np.int64)}
+        owner = batch.column(0).take(pa.array(owners, pa.int64()))
+        return {"row": owner, "first": first, "last": last, "run": np.array(run, np.uint64).view(np.int64)}
 
-    columns = [F.col("doc_id").cast("long"), F.col("text")]
-    return map_texts(docs.where(F.col("doc_id").isNotNull()), columns, "doc_id long, first int, last int, run long", work)
+    columns = [_row(F.col("doc_id"), F.col("text")).alias("row"), F.col("text")]
+    return map_texts(docs, columns, "row struct<doc_id: long, text_hash: long>, first int, last int, run long", work)
 
 
 def repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
-    """doc_id, first, last of every run that has the same words as an earlier one, by
+    """row, first, last of every run that has the same words as an earlier one, by
     doc_id and place."""
     known = staged(document_runs(docs, run_words), "sentence-runs")
     # Both sides of the join are staged tables, so Spark can split a passage that very many documents share.
     earliest = staged(
         known.groupBy(F.col("run").alias("of"))
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("original"))
+        .agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("original"))
         .where("n > 1").drop("n"),
         "repeated-runs",
     )
     return (
         known.join(earliest, F.col("run") == F.col("of"))
-        .where(F.struct("doc_id", "first") != F.col("original"))
-        .select("doc_id", "first", "last")
+        .where(~F.struct("row", "first").eqNullSafe(F.col("original")))
+        .select("row", "first", "last")
     )
 
 
@@ -87,14 +99,14 @@ def drop_repeated_passages(docs: DataFrame, run_words: int = RUN_WORDS) -> DataF
 
     Returns one row per input row: ``document`` (a struct of the input columns with
     the new text; a null text stays null), ``n_sentences`` before and ``n_removed``.
-    Repeats within a document count too.  Rows with the same doc_id count as one
-    document; rows without doc_id stay as they are.
+    Repeats within a document count too.  Different texts with one doc_id, or without
+    any, are different documents; rows with the same doc_id and text are one and keep
+    the same sentences.
     """
-    gone = repeated_runs(docs, run_words).groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("gone"))
+    gone = repeated_runs(docs, run_words).groupBy(F.col("row").alias("losing")).agg(F.collect_set(F.struct("first", "last")).alias("gone"))
+    whole_rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"))
+    joined = whole_rows.join(gone, _row(F.col("document.doc_id"), F.col("document.text")).eqNullSafe(F.col("losing")), "left")
     others = StructType([field for field in docs.schema if field.name != "text"])
-    joined = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document")).join(
-        gone.withColumnRenamed("doc_id", "losing"), F.col("document.doc_id").cast("long") == F.col("losing"), "left"
-    )
 
     def work(batch: pa.RecordBatch) -> dict[str, object]:
         kept, total, removed = [], [], []
