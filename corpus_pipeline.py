@@ -6,18 +6,40 @@ documents it keeps, with the same columns.  The last one returns token ids.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetdeck.llm import byte_bpe, decontaminate, line_dedup, quality_forest, simhash
 from fleetdeck.llm.corpus import documents, read_text_table
-from fleetdeck.sources.lake import staged
+from fleetdeck.sources.lake import discard, settled, staged
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Every row (as ``document``) with a number of its own, so that rows are judged one by
+    one even if they share a doc_id or have none."""
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"), F.monotonically_increasing_id().alias("number"))
+    return staged(rows, "numbered-documents")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """The texts of numbered rows, under their numbers."""
+    return rows.select(F.col("number").alias("doc_id"), F.col("document.text").alias("text"))
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of numbered rows but for those whose number was rejected."""
+    gone = staged(rejected.select(F.col("doc_id").alias("rejected")).distinct(), "rejected-documents")
+    return rows.join(gone, F.col("number") == F.col("rejected"), "left_anti").select("document.*")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    verdicts = quality_forest.judge(docs, read_text_table(spark, tables_dir, "labels"))
-    return _without(docs, verdicts.where(~F.col("kept")))
+    rows = _numbered(docs)
+    labels = read_text_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("labelled"), "quality")
+    known = rows.join(labels, F.col("document.doc_id") == F.col("labelled")).select(F.col("number").alias("doc_id"), "quality")
+    return _without(rows, quality_forest.judge(_texts(rows), known).where(~F.col("kept")))
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,14 +49,15 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    """Keep one document, the first, of each near-duplicate group."""
+    rows = _numbered(docs)
+    return _without(rows, simhash.near_duplicates(_texts(rows)).where(F.col("doc_id") != F.col("component_id")))
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold benchmark items."""
-    return _without(docs, decontaminate.contaminated(docs, read_text_table(spark, tables_dir, "benchmark")))
+    rows = _numbered(docs)
+    return _without(rows, decontaminate.contaminated(_texts(rows), read_text_table(spark, tables_dir, "benchmark")))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,12 +65,6 @@ def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return byte_bpe.round_trip(docs, byte_bpe.read_ranks())
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose doc_id was not rejected; those without doc_id stay."""
-    gone = staged(rejected.select(F.col("doc_id").alias("_rejected")).distinct(), "rejected-documents")
-    return docs.join(gone, docs["doc_id"] == gone["_rejected"], "left_anti")
-
-
 STAGES = [
     ("quality rules", quality_rules),
     ("repeated lines", repeated_lines),
@@ -61,5 +78,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents, each written and read again."""
     docs = documents(spark, tables_dir)
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
+        before, docs = docs, settled(partial(stage, spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
+        discard(before)
     return docs

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Folders that this process staged and has not removed yet.
+# Folders that this process staged and has not removed yet, and those of the running ``settled``.
 _STAGED: set[str] = set()
+_MEANWHILE: ContextVar[list[str] | None] = ContextVar("staged_meanwhile", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -70,14 +73,35 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     _STAGED.add(path)
+    if _MEANWHILE.get() is not None:
+        _MEANWHILE.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(make: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Stage what ``make`` returns, and remove all that it staged on the way there."""
+    meanwhile: list[str] = []
+    token = _MEANWHILE.set(meanwhile)
+    try:
+        result = make()
+    finally:
+        _MEANWHILE.reset(token)
+    result = staged(result, purpose)
+    for path in meanwhile:
+        _remove(result.sparkSession, path)
+    return result
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove the folders of tables that ``staged`` wrote in this process and
     that no longer serve; files of any other origin are left alone."""
     for table in tables:
         for path in [p for p in _STAGED if any(p.rsplit("/", 1)[1] in f for f in table.inputFiles()[:1])]:
-            files, at = file_system(table.sparkSession, path)
-            files.delete(at(path), True)
-            _STAGED.discard(path)
+            _remove(table.sparkSession, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    if path in _STAGED:
+        files, at = file_system(spark, path)
+        files.delete(at(path), True)
+        _STAGED.discard(path)
