@@ -98,7 +98,7 @@ def test_the_pipeline_judges_every_row_by_itself(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = stage(spark, docs, folder)
+        docs = lake.staged(stage(spark, docs, folder), "stage")
         assert docs.columns == DOCS.replace("long", "").replace("string", "").replace(" ", "").split(",")
     # Documents whose only line an earlier one has are left empty; of these, too, one stays.
     assert sorted(r.text for r in docs.collect()) == sorted(["", *(text for _, text in clean)])
