@@ -1,6 +1,6 @@
 """Prepares a corpus for training: a chain of stages over a table of documents.
 
-Each stage takes what the one before it kept, reads it from Parquet, and returns the
+Each stage takes what the one before it kept, as read from Parquet, and returns the
 documents it keeps, with the same columns.  The last one returns token ids.
 """
 
@@ -18,9 +18,10 @@ from fleetdeck.sources.lake import discard, settled, staged
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """Every row (as ``document``) with a number of its own, so that rows are judged one by
-    one even if they share a doc_id or have none."""
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"), F.monotonically_increasing_id().alias("number"))
-    return staged(rows, "numbered-documents")
+    one even if they share a doc_id or have none.  The number comes from the row's place in
+    its Parquet file, so it is the same whenever the files are read."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    return docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"), place.alias("number"))
 
 
 def _texts(rows: DataFrame) -> DataFrame:
