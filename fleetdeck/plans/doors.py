@@ -48,7 +48,11 @@ def door_open_sessions(door_status: DataFrame) -> DataFrame:
     CLOSED, so a session is a group of that number.  The prefix count runs in
     parallel over time buckets, and the sessions are a hash aggregate.
     """
-    events = door_events(door_status)
+    return sessions_of_events(door_events(door_status))
+
+
+def sessions_of_events(events: DataFrame) -> DataFrame:
+    """As :func:`door_open_sessions`, from records that :func:`door_events` prepared."""
     counted = count_before(
         events, ["vehicle_id", "door"], ["ts", "_id"], "ts", F.col("status") == "CLOSED", "_closed_before"
     )

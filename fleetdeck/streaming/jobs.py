@@ -1,4 +1,4 @@
-"""Streaming jobs: ingest, windowed statistics, latest state and door alarms.
+"""Streaming jobs: ingest, windowed statistics and latest state.
 
 Each ``start_*`` function starts a query from a streaming DataFrame and
 returns the ``StreamingQuery``; a trigger of ``available_now`` processes what
@@ -19,14 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetdeck.functions.time import day_of
 from fleetdeck.operators.latest import latest_per_key
 from fleetdeck.operators.validation import alert_rules, split_valid, telemetry_rules, accepted_rows
-from fleetdeck.plans.doors import door_open_sessions
 from fleetdeck.plans.telemetry import TELEMETRY_COLUMNS
 from fleetdeck.sources.lake import scratch_dir
 from fleetdeck.sources.tables import TABLE_SCHEMAS
 from fleetdeck.streaming.sources import stream_table
 
 
-def _trigger(writer, available_now: bool, interval: str):
+def trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
@@ -44,7 +43,7 @@ def start_partials(
         partial(batch).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return trigger(writer, available_now, interval).start()
 
 
 def read_partials(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
@@ -57,7 +56,7 @@ def read_partials(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
         raise
 
 
-def _finish(query: StreamingQuery) -> None:
+def finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -100,7 +99,7 @@ def start_telemetry_ingest(stream: DataFrame, accepted_path: str, quarantine_pat
             batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return trigger(writer, available_now, interval).start()
 
 
 def ingested_telemetry(spark: SparkSession, accepted_path: str) -> DataFrame:
@@ -251,7 +250,7 @@ def start_sensor_state(stream: DataFrame, state_path: str, checkpoint: str, avai
         merged.write.mode("overwrite").parquet(f"{state_path}/version={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return trigger(writer, available_now, interval).start()
 
 
 def sensor_latest_state(spark: SparkSession, state_path: str) -> DataFrame:
@@ -261,36 +260,12 @@ def sensor_latest_state(spark: SparkSession, state_path: str) -> DataFrame:
     return state.select("sensor_id", F.col("value").alias("lastValue"), F.col("ts").alias("lastTime"))
 
 
-# --------------------------------------------------------------- door alarms
-
-DOOR_RECORD_PARTIAL = TABLE_SCHEMAS["door_status"]
-
-
-def door_record_partial(batch: DataFrame) -> DataFrame:
-    return batch.select(*[c.split()[0] for c in DOOR_RECORD_PARTIAL.split(", ")])
-
-
-def door_open_alarms(spark: SparkSession, out_path: str, limit_seconds: float = 600) -> DataFrame:
-    """Door sessions open longer than ``limit_seconds``, or never closed and
-    opened at least ``limit_seconds`` before the newest record seen.
-
-    Records may arrive in any order, so the per-door history received so far
-    is the state; sessions are rebuilt from it with the parallel session scan.
-    """
-    records = read_partials(spark, out_path, DOOR_RECORD_PARTIAL)
-    end_ts = records.agg(F.max("ts")).scalar()
-    sessions = door_open_sessions(records)
-    overdue = F.col("opened_at") <= end_ts - F.make_dt_interval(secs=F.lit(float(limit_seconds)))
-    alarm = (F.col("open_seconds") > F.lit(float(limit_seconds))) | (F.col("closed_at").isNull() & overdue)
-    return sessions.where(alarm).select("vehicle_id", "door", "opened_at", "closed_at")
-
-
 # ---------------------------------------------------------------- saved runs
 
 def _run_partials(spark: SparkSession, tables_dir: str, table: str, purpose: str,
                   partial: Callable[[DataFrame], DataFrame]) -> str:
     work = scratch_dir(spark, purpose)
-    _finish(start_partials(stream_table(spark, tables_dir, table), partial, f"{work}/partials", f"{work}/checkpoint"))
+    finish(start_partials(stream_table(spark, tables_dir, table), partial, f"{work}/partials", f"{work}/checkpoint"))
     return f"{work}/partials"
 
 
@@ -298,7 +273,7 @@ def telemetry_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Stream raw telemetry through validation into a day-partitioned table
     (rejects to quarantine) and return the accepted rows it stored, each once."""
     work = scratch_dir(spark, "telemetry-stream-ingest")
-    _finish(start_telemetry_ingest(stream_table(spark, tables_dir, "vehicle_telemetry"), f"{work}/telemetry",
+    finish(start_telemetry_ingest(stream_table(spark, tables_dir, "vehicle_telemetry"), f"{work}/telemetry",
                                    f"{work}/quarantine", f"{work}/checkpoint"))
     return ingested_telemetry(spark, f"{work}/telemetry")
 
@@ -310,13 +285,6 @@ def telemetry_window_stats_stream_job(spark: SparkSession, tables_dir: str) -> D
     return telemetry_window_stats(spark, out)
 
 
-def congestion_alert_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Segments whose mean congestion in a 5-minute UTC window exceeds 1.8,
-    maintained from the congestion stream."""
-    out = _run_partials(spark, tables_dir, "road_congestion_ts", "congestion-alerts", congestion_window_partial)
-    return congestion_alerts(spark, out)
-
-
 def alert_counts_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly counts of valid vehicle alerts by type, maintained from the alert stream."""
     out = _run_partials(spark, tables_dir, "vehicle_alerts", "alert-counts", alert_hour_partial)
@@ -326,18 +294,11 @@ def alert_counts_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_latest_state_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest reading of every sensor, maintained from readings arriving in any order."""
     work = scratch_dir(spark, "sensor-latest-state")
-    _finish(start_sensor_state(stream_table(spark, tables_dir, "sensor_reading"), f"{work}/state",
+    finish(start_sensor_state(stream_table(spark, tables_dir, "sensor_reading"), f"{work}/state",
                                f"{work}/checkpoint"))
     return sensor_latest_state(spark, f"{work}/state")
 
 
-def door_open_alarm_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alarms for doors open longer than 10 minutes or never closed, from door
-    records arriving in any order."""
-    out = _run_partials(spark, tables_dir, "door_status", "door-alarms", door_record_partial)
-    return door_open_alarms(spark, out)
-
-
 # ------------------------------------------------ reference SQL (DuckDB dialect)
 # Once the whole table has streamed through, each job's result equals these
 # batch queries.
@@ -400,5 +361,5 @@ s AS (
 )
 SELECT vehicle_id, door, opened_at, closed_at FROM s
 WHERE epoch_us(closed_at - opened_at) / 1e6 > 600
-   OR (closed_at IS NULL AND opened_at <= (SELECT MAX(ts) FROM door_status) - INTERVAL 600 SECOND)
+   OR (closed_at IS NULL AND opened_at < (SELECT MAX(ts) FROM door_status) - INTERVAL 600 SECOND)
 """

@@ -6,17 +6,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from fleetdeck.streaming import jobs
+from fleetdeck.streaming import alerts, jobs
 from fleetdeck.streaming.sources import stream_table
 from tests.sqlcheck import assert_matches, rows_of, run_sql
 
 CASES = {
     "telemetry_stream_ingest": (jobs.telemetry_stream_ingest_job, jobs.TELEMETRY_STREAM_INGEST_SQL),
     "telemetry_window_stats_stream": (jobs.telemetry_window_stats_stream_job, jobs.TELEMETRY_WINDOW_STATS_STREAM_SQL),
-    "congestion_alert_stream": (jobs.congestion_alert_stream_job, jobs.CONGESTION_ALERT_STREAM_SQL),
+    "congestion_alert_stream": (alerts.congestion_alert_stream_job, jobs.CONGESTION_ALERT_STREAM_SQL),
     "alert_counts_stream": (jobs.alert_counts_stream_job, jobs.ALERT_COUNTS_STREAM_SQL),
     "sensor_latest_state_stream": (jobs.sensor_latest_state_stream_job, jobs.SENSOR_LATEST_STATE_STREAM_SQL),
-    "door_open_alarm_stream": (jobs.door_open_alarm_stream_job, jobs.DOOR_OPEN_ALARM_STREAM_SQL),
+    "door_open_alarm_stream": (alerts.door_open_alarm_stream_job, jobs.DOOR_OPEN_ALARM_STREAM_SQL),
 }
 
 
@@ -120,3 +120,42 @@ def test_decided_congestion_alerts_leave_out_recent_windows(spark, odd):
                              "AND congestion_fact IS NOT NULL")
     limit = (newest[0][0] - dt.timedelta(minutes=65)).isoformat()
     assert decided == {k for k in every if k[1] <= limit} and decided < every
+
+
+@pytest.mark.parametrize("table, start, book, sql", [
+    ("road_congestion_ts", alerts.start_congestion_alerts, alerts.congestion_alert_book, jobs.CONGESTION_ALERT_STREAM_SQL),
+    ("door_status", alerts.start_door_alarms, alerts.door_alarm_book, jobs.DOOR_OPEN_ALARM_STREAM_SQL),
+])
+def test_alerts_are_corrected_and_none_is_lost_or_repeated(spark, odd, tmp_path, monkeypatch, table, start, book, sql):
+    monkeypatch.setattr(alerts, "BATCHES_KEPT", 2)
+    files = _split_table(os.path.join(odd, f"{table}.parquet"), str(tmp_path / "all"), "t", 4)
+    live, work = tmp_path / f"{table}.parquet", str(tmp_path / "work")
+    live.mkdir()
+    stands = {}
+    for batch, file in enumerate(files):  # the newest rows come first, and the query stops after each file
+        os.link(file, live / os.path.basename(file))
+        start(stream_table(spark, str(tmp_path), table, 1), work, work + "/checkpoint").awaitTermination()
+        alert_book = book(spark, work)
+        for row in alert_book.changes(batch).collect():
+            key = tuple(row[k] for k in alert_book.keys)
+            assert (row.change == "raised") == (key not in stands)  # neither given twice nor changed unseen
+            stands[key] = tuple(row[v] for v in alert_book.values)
+            if row.change == "withdrawn":
+                del stands[key]
+        assert {tuple(r)[: len(alert_book.keys)] for r in alert_book.standing().collect()} == set(stands)
+    assert stands
+    assert_matches(alert_book.standing(), odd, sql)
+
+
+def test_an_open_door_raises_its_alarm_when_time_has_passed(spark, tmp_path):
+    # Door records made up for the test.
+    live, work = tmp_path / "door_status.parquet", str(tmp_path / "work")
+    live.mkdir()
+    start = dt.datetime(2026, 4, 30, 12)
+    for k, (vehicle, status, seconds, expected) in enumerate([
+        (1, "OPEN", 0, {}), (2, "CLOSED", 600, {}), (2, "CLOSED", 601, {1: "raised"}), (1, "CLOSED", 700, {1: "corrected"}), (1, "closed ", 30, {1: "withdrawn"}),
+    ]):
+        rows = {"_id": [f"{k}"], "vehicle_id": [vehicle], "door": ["FRONT"], "status": [status], "ts": [start + dt.timedelta(seconds=seconds)]}
+        pq.write_table(pa.table(rows), live / f"{k}.parquet")
+        alerts.start_door_alarms(stream_table(spark, str(tmp_path), "door_status", 1), work, work + "/checkpoint").awaitTermination()
+        assert {r.vehicle_id: r.change for r in alerts.door_alarm_book(spark, work).changes(k).collect()} == expected
