@@ -39,7 +39,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     """Keep the documents that pass the quality rules."""
     rows = _numbered(docs)
     labels = read_text_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("labelled"), "quality")
-    known = rows.join(labels, F.col("document.doc_id") == F.col("labelled")).select(F.col("number").alias("doc_id"), "quality")
+    ids = rows.select("number", F.col("document.doc_id").alias("doc_id"))  # the texts are not moved for this
+    known = ids.join(labels, F.col("doc_id") == F.col("labelled")).select(F.col("number").alias("doc_id"), "quality")
     return _without(rows, quality_forest.judge(_texts(rows), known).where(~F.col("kept")))
 
 
