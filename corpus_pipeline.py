@@ -30,9 +30,12 @@ def _texts(rows: DataFrame) -> DataFrame:
 
 
 def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents of numbered rows but for those whose number was rejected."""
+    """The documents of numbered rows but for those whose number was rejected.
+
+    Rejected rows grow with the corpus, so they are never broadcast: both sides are shuffled.
+    """
     gone = staged(rejected.select(F.col("doc_id").alias("rejected")).distinct(), "rejected-documents")
-    return rows.join(gone, F.col("number") == F.col("rejected"), "left_anti").select("document.*")
+    return rows.join(gone.hint("merge"), F.col("number") == F.col("rejected"), "left_anti").select("document.*")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
