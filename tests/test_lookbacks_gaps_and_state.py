@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetdeck.operators.filters import filter_since
 from fleetdeck.plans import ingest, quality, telemetry
 from fleetdeck.plans.saved import run_saved_query
+from fleetdeck.sources.tables import FleetTables
 from fleetdeck.streaming import jobs
 
 NOON = dt.datetime(2026, 4, 30, 12)
@@ -49,9 +50,10 @@ def test_registered_loads_leave_their_tables(spark, odd):
     report = ingest.telemetry_ingest_job(spark, odd)
     tickets = quality.ticket_load_job(spark, odd)
     made = {n.rsplit("-", 1)[0]: f"{root}/{n}" for n in set(os.listdir(root)) - before}
-    kept = spark.read.parquet(made["telemetry-ingest"] + "/accepted").count()
-    assert kept == report.where("accepted").count()
-    assert spark.read.parquet(made["telemetry-ingest"] + "/quarantine").count() == report.count() - kept
+    raw, folder = FleetTables(spark, odd).vehicle_telemetry, made["telemetry-ingest"]
+    kept = ingest.stored_measurements(spark, f"{folder}/accepted", raw.schema).read().count()
+    assert kept == report.where("accepted").count() > 0
+    assert ingest.stored_quarantine(spark, f"{folder}/quarantine", raw.schema).read().count() == report.count() - kept == raw.count() - kept
     assert spark.read.parquet(made["ticket-load"] + "/ticket").count() == tickets.count()
 
 
