@@ -1,7 +1,8 @@
 """Finding documents that hold passages of a benchmark.
 
 Documents and benchmark items that share a run of five words become candidate
-pairs.  Greedy string tiling then covers each item with the longest runs of words
+pairs, but for runs so common that a document must share a rarer one too.  Greedy
+string tiling then covers each item with the longest runs of words
 that the document has too, wherever they stand, so passages in another order are
 found as well.  A document is contaminated by an item if the tiles cover enough of
 the item.
@@ -16,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetdeck.llm.corpus import documents, map_texts, read_text_table
@@ -101,23 +102,21 @@ def _seeds(tokens: list[str]) -> np.ndarray:
 
 
 def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
-    """(item_id, item, size, seed, places): each item's runs of five words by hash,
-    with its text hash (``item``), length in words and how often it has the run."""
+    """(item, size, seed, places): the runs of five words, by hash, of each different
+    item (by text hash), with its length in words and how often it has the run."""
 
     def work(batch: pa.RecordBatch) -> dict[str, list]:
-        out = {name: [] for name in ("item_id", "item", "size", "seed", "places")}
-        for item_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+        out = {name: [] for name in ("item", "size", "seed", "places")}
+        for text in batch.column(0).to_pylist():
             tokens = words(text)
             seeds, places = np.unique(_seeds(tokens), return_counts=True)
-            row = (item_id, _text_hash(tokens), len(tokens))
-            for name, value in zip(("item_id", "item", "size"), row, strict=True):
-                out[name] += [value] * len(seeds)
+            out["item"] += [_text_hash(tokens)] * len(seeds)
+            out["size"] += [len(tokens)] * len(seeds)
             out["seed"] += seeds.tolist()
             out["places"] += places.tolist()
         return out
 
-    schema = "item_id long, item long, size long, seed long, places long"
-    return map_texts(benchmark, [F.col("item_id").cast("long"), F.col("text")], schema, work)
+    return map_texts(benchmark, [F.col("text")], "item long, size long, seed long, places long", work).distinct()
 
 
 def _text_hash(tokens: list[str]) -> int:
@@ -169,6 +168,31 @@ def candidates(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     return map_texts(docs, [F.col("doc_id").cast("long"), F.col("text")], schema, work)
 
 
+def likely_pairs(found: DataFrame, seeds: DataFrame, coverage: float) -> DataFrame:
+    """(document, item) of different texts that share enough runs for ``coverage``.
+
+    Tiles have five words or more, so covering a share of an item takes at least a
+    fifth as many runs in common.  An item that must share n runs is therefore found
+    by any but its n - 1 commonest, and only those are joined: a phrase that many
+    items and documents open with doesn't pair them all.
+    """
+    needed = F.ceil(F.lit(coverage) * F.col("size") / SEED_WORDS - 1e-9)
+    held = found.select("document", F.explode("seeds").alias("seed")).distinct()
+    spread = held.groupBy("seed").agg(F.count("*").alias("documents"))
+    commonest = Window.partitionBy("item").orderBy(F.desc("documents"), "seed").rowsBetween(Window.unboundedPreceding, 0)
+    rare = seeds.join(spread, "seed").withColumn("so_far", F.sum("places").over(commonest)).where(F.col("so_far") >= needed)
+    items = seeds.groupBy("item").agg(
+        F.collect_list("seed").alias("item_seeds"), F.max("size").alias("size"), (F.sum("places") - F.count("*")).alias("repeats")
+    )
+    return (
+        held.join(rare.select("seed", "item"), "seed").select("document", "item").distinct()
+        .join(found.select("document", "seeds").dropDuplicates(["document"]), "document")
+        .join(items, "item")
+        .where(F.size(F.array_intersect("seeds", "item_seeds")) + F.col("repeats") >= needed)
+        .select("document", "item")
+    )
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """Pairs of a document and a benchmark item whose words it holds.
 
@@ -176,29 +200,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     and ``tiles``, for a coverage of at least ``coverage``; one row per pair, the
     best if ids repeat.  Words are runs of letters, digits and underscores in
     lower case.  Null and empty texts, and items under five words, match nothing.
+    Copies of a text are tiled once.
     """
     seeds = staged(benchmark_seeds(benchmark), "benchmark-seeds")
     found = staged(candidates(docs, seeds), "benchmark-candidates")
-    # Tiles have five words or more, so covering a share of the item takes at least a fifth as many shared runs.
-    pairs = (
-        found.select("doc_id", "document", F.explode("seeds").alias("seed")).distinct()
-        .join(seeds, "seed")
-        .groupBy("doc_id", "document", "item_id", "item")
-        .agg(F.sum("places").alias("shared"), F.max("size").alias("size"))
-        .where(F.col("shared") * SEED_WORDS >= F.lit(coverage) * F.col("size"))
-    )
-    texts = map_texts(
-        benchmark, [F.col("item_id").cast("long"), F.col("text")], "of_item long, item_hash long, item_words string",
+    pairs = staged(likely_pairs(found, seeds, coverage), "benchmark-pairs")
+    items = staged(map_texts(
+        benchmark, [F.col("item_id").cast("long"), F.col("text")], "item_id long, item long, item_words string",
         lambda batch: {
-            "of_item": batch.column(0),
-            "item_hash": [_text_hash(words(x)) for x in batch.column(1).to_pylist()],
+            "item_id": batch.column(0),
+            "item": [_text_hash(words(x)) for x in batch.column(1).to_pylist()],
             "item_words": [" ".join(words(x)) for x in batch.column(1).to_pylist()],
         },
-    ).distinct()
+    ), "benchmark-items")
     both = (
-        pairs.withColumnsRenamed({"doc_id": "of_doc", "document": "doc_hash"})
-        .join(found, F.col("of_doc").eqNullSafe(F.col("doc_id")) & (F.col("doc_hash") == F.col("document")))
-        .join(texts, F.col("of_item").eqNullSafe(F.col("item_id")) & (F.col("item_hash") == F.col("item")))
+        found.join(pairs.select("document").distinct(), "document", "left_semi").select("document", "words").dropDuplicates(["document"])
+        .join(pairs, "document")
+        .join(items.select("item", "item_words").dropDuplicates(["item"]), "item")
     )
 
     def tile(batch: pa.RecordBatch) -> dict[str, object]:
@@ -208,13 +226,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
             cover = greedy_tiles(_numbers(target), _numbers(text.split(" ")))
             covered.append(sum(length for _, _, length in cover) / len(target))
             tiles.append(len(cover))
-        return {"doc_id": batch.column(0), "item_id": batch.column(1), "coverage": covered, "tiles": tiles}
+        return {"document": batch.column(0), "item": batch.column(1), "coverage": covered, "tiles": tiles}
 
-    columns = [F.col(c) for c in ("doc_id", "item_id", "words", "item_words")]
-    tiled = map_texts(both, columns, "doc_id long, item_id long, coverage double, tiles long", tile)
+    columns = [F.col(c) for c in ("document", "item", "words", "item_words")]
+    tiled = map_texts(both, columns, "document long, item long, coverage double, tiles long", tile)
+    matches = staged(tiled.where(F.col("coverage") >= coverage), "benchmark-matches")
     return (
-        tiled.where(F.col("coverage") >= coverage).groupBy("doc_id", "item_id")
-        .agg(F.max("coverage").alias("coverage"), F.min("tiles").alias("tiles"))
+        matches.join(found.select("doc_id", "document"), "document").join(items.select("item_id", "item"), "item")
+        .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.min("tiles").alias("tiles"))
     )
 
 
