@@ -1,8 +1,8 @@
 """Scoring documents for toxicity with two language models.
 
 One character model is learned from toxic documents and one from ordinary ones.
-Both smooth with Kneser-Ney discounting towards the same backoff counts, so an
-expression that is rare in either says little.  A document's evidence is the mean
+Both smooth with Kneser-Ney discounting towards shorter runs of characters, and in the
+end towards the same counts, so an expression that is rare in either says little.  A document's evidence is the mean
 difference of its log-likelihoods under the two, per character; a logistic curve
 fitted on other labelled documents turns it into a probability.
 """
@@ -31,10 +31,22 @@ THRESHOLD = 0.3
 PRIOR_CHARS = 200
 
 _SYMBOL_BITS = 12
+# Keys of runs shorter than ORDER and of contexts: a mark above the bits of a gram, and
+# the length of the run, above the bits of the characters.
+_MARKED, _IS_CONTEXT, _LENGTH_AT = 1 << 61, 1 << 56, 50
 _EVIDENCE_BINS = 4_000
 _EVIDENCE_RANGE = 2.0
 
 
+def _mask(n: int) -> int:
+    return (1 << _SYMBOL_BITS * n) - 1
+
+
+def _mark(n: int, context: bool = False) -> int:
+    """What turns a run of ``n`` characters, or the context of one, into its key."""
+    return 0 if n == ORDER and not context else _MARKED | n << _LENGTH_AT | context * _IS_CONTEXT
+
+
 def fold(doc_id: Column) -> Column:
     """A document's fold, 0 to 3; fold 2 is never learned from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4
@@ -80,42 +92,54 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
     return counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def log_ratios(counts: DataFrame) -> DataFrame:
-    """(gram, ratio): log P(last character | those before) of the toxic model
-    less that of the ordinary one.
+def _last(gram: str, n: int) -> Column:
+    """The last ``n`` characters of a gram."""
+    return F.col(gram).bitwiseAND(F.lit(_mask(n)))
+
 
-    Each model discounts its own counts and hands the rest to the shared backoff: in
-    how many different surroundings, in both classes together, the character follows
-    a shorter context.
+def log_ratios(counts: DataFrame) -> DataFrame:
+    """(gram, ratio): log P(last character | those before) of the toxic model less
+    that of the ordinary one, for runs of two to ``ORDER`` characters.
+
+    Each model discounts its counts and hands the rest to its next shorter runs,
+    counted the Kneser-Ney way: not how often they occur, but after how many different
+    characters.  Single characters are counted over both classes together.  For a run
+    that neither class has, a model takes what its context hands over times what the
+    shorter run gets; the ratio of the former stands once per context.
     """
-    last, short = F.col("gram").bitwiseAND(F.lit((1 << _SYMBOL_BITS) - 1)), F.lit((1 << _SYMBOL_BITS * (ORDER - 1)) - 1)
-    keyed = counts.select(
-        "*", F.shiftright("gram", _SYMBOL_BITS).alias("context"), F.col("gram").bitwiseAND(short).alias("shorter"), last.alias("last")
-    )
-    # Kneser-Ney counts of the shorter grams: by how many different characters they are preceded.
-    shorter = keyed.groupBy("shorter", "last").agg(F.count("*").alias("kinds"))
-    around = Window.partitionBy(F.shiftright("shorter", _SYMBOL_BITS))
-    letters = keyed.groupBy(F.col("last").alias("letter")).agg(F.count("*").alias("letter_kinds"))
-    share = F.col("letter_kinds") / F.sum("letter_kinds").over(Window.partitionBy())  # one row per character
-    backoff = (
-        shorter.withColumns({"all_kinds": F.sum("kinds").over(around), "followers": F.count("*").over(around)})
-        .join(letters.select("letter", share.alias("share")), F.col("last") == F.col("letter"))
-        .select(
-            F.col("shorter").alias("tail"),
-            ((F.col("kinds") - DISCOUNT + DISCOUNT * F.col("followers") * F.col("share")) / F.col("all_kinds")).alias("shared"),
+    levels = {ORDER: counts}
+    for n in range(ORDER - 1, 0, -1):
+        levels[n] = levels[n + 1].groupBy(_last("gram", n).alias("gram")).agg(
+            F.count_if(F.col("toxic") > 0).alias("toxic"), F.count_if(F.col("ordinary") > 0).alias("ordinary"), F.count("*").alias("kinds")
         )
-    )
-    context = Window.partitionBy("context")
-
-    def likelihood(kind: str) -> Column:
-        total = F.sum(kind).over(context)
-        seen = F.sum(F.when(F.col(kind) > 0, 1).otherwise(0)).over(context)
-        own = (F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) + DISCOUNT * seen * F.col("shared")) / total
-        return F.when(total > 0, own).otherwise(F.col("shared"))
-
-    return keyed.join(backoff, F.col("shorter") == F.col("tail")).select(
-        "gram", F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio")
-    )
+    share = F.col("kinds") / F.sum("kinds").over(Window.partitionBy())  # one row per character
+    shorter = levels[1].select(F.col("gram").alias("tail"), share.alias("toxic_tail"), share.alias("ordinary_tail"))
+    ratios = []
+    for n in range(2, ORDER + 1):
+        keyed = levels[n].withColumn("context", F.shiftright("gram", _SYMBOL_BITS))
+        contexts = keyed.groupBy(F.col("context").alias("before")).agg(*[
+            value for kind in ("toxic", "ordinary")
+            for value in (F.sum(kind).alias(f"{kind}_total"), F.count_if(F.col(kind) > 0).alias(f"{kind}_seen"))
+        ])
+        handed = {
+            kind: F.when(F.col(f"{kind}_total") > 0, DISCOUNT * F.col(f"{kind}_seen") / F.col(f"{kind}_total")).otherwise(F.lit(1.0))
+            for kind in ("toxic", "ordinary")
+        }
+        likelihood = {
+            kind: F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / F.greatest(f"{kind}_total", F.lit(1)) + over * F.col(f"{kind}_tail")
+            for kind, over in handed.items()
+        }
+        shorter = (
+            keyed.join(contexts, F.col("context") == F.col("before")).join(shorter, _last("gram", n - 1) == F.col("tail"))
+            .select(F.col("gram").alias("tail"), *[value.alias(f"{kind}_tail") for kind, value in likelihood.items()])
+        )
+        ratios += [
+            shorter.select(F.col("tail").bitwiseOR(F.lit(_mark(n))).alias("gram"), F.log(F.col("toxic_tail") / F.col("ordinary_tail")).alias("ratio")),
+            contexts.select(
+                F.col("before").bitwiseOR(F.lit(_mark(n, True))).alias("gram"), F.log(handed["toxic"] / handed["ordinary"]).alias("ratio")
+            ),
+        ]
+    return reduce(DataFrame.unionByName, ratios)
 
 
 @dataclass
@@ -139,14 +163,26 @@ class RatioTable:
         )
 
     def of(self, found: np.ndarray) -> np.ndarray:
-        """The log ratio of each gram, 0 for those not in the table."""
+        """The log ratio of each gram: its own, or what its contexts hand over down to
+        the longest run at its end that is known."""
+        ratios, left = np.zeros(len(found), np.float32), np.arange(len(found))
+        for n in range(ORDER, 1, -1):
+            own, known = self._look_up((found[left] & _mask(n)) | _mark(n))
+            ratios[left] += own
+            left = left[~known]
+            ratios[left] += self._look_up((found[left] >> _SYMBOL_BITS & _mask(n - 1)) | _mark(n, True))[0]
+        return ratios
+
+    def _look_up(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ratio of each key, 0 for those not in the table, and which are in it."""
         hashes = _mixed(found)
         at = self.starts[(hashes >> np.uint64(65 - len(self.starts).bit_length())).astype(np.int64)]
         left = np.flatnonzero(self.hashes[at] < hashes)
         while len(left):
             at[left] += 1
             left = left[self.hashes[at[left]] < hashes[left]]
-        return np.where(self.hashes[at] == hashes, self.ratios[at], np.float32(0))
+        known = self.hashes[at] == hashes
+        return np.where(known, self.ratios[at], np.float32(0)), known
 
 
 def ratio_table(ratios: DataFrame) -> RatioTable:
@@ -166,18 +202,24 @@ def text_evidence(texts: DataFrame, ratios: DataFrame) -> DataFrame:
 
     The ratios are held in memory ``TABLE_GRAMS`` at a time; when there are more, the
     texts are read once for each part, and the parts of a row's evidence are added up.
+    A gram belongs to a part by the two characters before its last one, which all runs
+    and contexts that it may need share; those too short for that are in every part.
     """
     spark = texts.sparkSession
     parts = max(1, -(-ratios.count() // TABLE_GRAMS))
+    marked, is_context = F.col("gram") >= _MARKED, F.col("gram").bitwiseAND(F.lit(_IS_CONTEXT)) > 0
+    short = marked & (F.shiftright("gram", _LENGTH_AT).bitwiseAND(F.lit(7)) == 2)
+    pair = F.when(marked & is_context, F.col("gram")).otherwise(F.shiftright("gram", _SYMBOL_BITS)).bitwiseAND(F.lit(_mask(2)))
     read = []
     for part in range(parts):
-        table = spark.sparkContext.broadcast(ratio_table(ratios.where(F.pmod(F.hash("gram"), F.lit(parts)) == part)))
+        table = spark.sparkContext.broadcast(ratio_table(ratios.where(short | (pair % parts == part))))
 
-        def evidence(batch: pa.RecordBatch, table: Broadcast = table) -> dict[str, object]:
+        def evidence(batch: pa.RecordBatch, table: Broadcast = table, part: int = part) -> dict[str, object]:
             out = []
             for text in batch.column(1).to_pylist():
                 found = grams(text or "")
-                out.append(float(table.value.of(found).sum(dtype=np.float64)) / (len(found) + PRIOR_CHARS))
+                here = found[(found >> _SYMBOL_BITS & _mask(2)) % parts == part] if parts > 1 else found
+                out.append(float(table.value.of(here).sum(dtype=np.float64)) / (len(found) + PRIOR_CHARS))
             return {"doc_id": batch.column(0), "evidence": out, "digest": batch.column(2)}
 
         columns = [F.col("doc_id"), F.col("text"), F.md5(F.coalesce("text", F.lit(""))).alias("digest")]
