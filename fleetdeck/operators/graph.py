@@ -52,6 +52,41 @@ def shortest_distances(edges: DataFrame, source) -> DataFrame:
     return dist
 
 
+def shortest_ways(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """A shortest way from every source to every node it reaches.
+
+    ``edges`` has ``edge``, ``src``, ``dst`` and a non-negative ``weight``; ``sources``
+    has ``source``.  Returns ``source``, ``node``, ``distance`` and ``way``, the edges in
+    order; the source itself is reached by an empty way.  All sources advance together,
+    one edge a round, from the nodes that the last round brought nearer.
+    """
+    hops = staged(
+        edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst")
+        .agg(F.min(F.struct(F.col("weight").cast("bigint").alias("weight"), "edge")).alias("hop")),
+        "way-hops",
+    )
+    best = F.min(F.struct("distance", "fresh", "way"))  # a way found earlier wins a tie
+    no_edges = F.array().cast(f"array<{edges.schema['edge'].dataType.simpleString()}>")
+    ways = staged(
+        sources.select("source").distinct().select(
+            "source", F.col("source").alias("node"), F.lit(0).cast("bigint").alias("distance"), F.lit(True).alias("fresh"), no_edges.alias("way")
+        ),
+        "ways",
+    )
+    while not ways.where("fresh").isEmpty():
+        further = ways.where("fresh").join(hops, F.col("node") == F.col("src")).select(
+            "source", F.col("dst").alias("node"), (F.col("distance") + F.col("hop.weight")).alias("distance"), F.lit(True).alias("fresh"),
+            F.array_append("way", F.col("hop.edge")).alias("way"),
+        )
+        known = ways.withColumn("fresh", F.lit(False))
+        before, ways = ways, staged(
+            known.unionByName(further).groupBy("source", "node").agg(best.alias("best")).select("source", "node", "best.*"), "ways"
+        )
+        discard(before)
+    discard(hops)
+    return ways.drop("fresh")
+
+
 def _lowest(links: DataFrame) -> DataFrame:
     """The smallest neighbour below each node that has one."""
     return links.groupBy(F.col("node").alias("_at")).agg(F.min("near").alias("_lowest"))

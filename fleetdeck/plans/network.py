@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdeck.operators.graph import connected_components, shortest_distances
+from fleetdeck.operators.graph import connected_components, shortest_distances, shortest_ways
 from fleetdeck.sources.tables import FleetTables
 
 
@@ -38,10 +38,34 @@ def stop_connected_components(road_segment: DataFrame, route_stop: DataFrame) ->
     )
 
 
+def congestion_detours(road_segment: DataFrame, threshold: float = 1.8) -> DataFrame:
+    """For every congested segment, the shortest way around it.
+
+    A segment is congested above ``threshold``; a detour uses only segments that are
+    not, in their direction, with known ends and lengths of at least 0.  ``detour`` lists
+    them in driving order and ``detour_m`` is their length; both are null if there is no
+    way.  Segments without two different ends are left out.
+    """
+    congested = F.coalesce(F.col("congestion_fact") > threshold, F.lit(False))
+    joined = road_segment.where(F.col("from_stop_id").isNotNull() & F.col("to_stop_id").isNotNull())
+    blocked = joined.where(congested & (F.col("from_stop_id") != F.col("to_stop_id")))
+    free = joined.where(~congested & (F.col("distance_m") >= 0)).select(
+        F.col("segment_id").alias("edge"), F.col("from_stop_id").alias("src"), F.col("to_stop_id").alias("dst"), F.col("distance_m").alias("weight")
+    )
+    ways = shortest_ways(free, blocked.select(F.col("from_stop_id").alias("source")))
+    return blocked.join(
+        ways, (F.col("from_stop_id") == F.col("source")) & (F.col("to_stop_id") == F.col("node")), "left"
+    ).select("segment_id", "distance_m", F.col("distance").alias("detour_m"), F.col("way").alias("detour"))
+
+
 def stop_shortest_distance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stop_shortest_distance(FleetTables(spark, tables_dir).road_segment)
 
 
+def congestion_detours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return congestion_detours(FleetTables(spark, tables_dir).road_segment)
+
+
 def stop_connected_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = FleetTables(spark, tables_dir)
     return stop_connected_components(t.road_segment, t.route_stop)
