@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetdeck.functions.clock import job_as_of, ts_literal
 from fleetdeck.functions.time import epoch_micros, seconds_between, utc_hour
-from fleetdeck.operators.sequence import sum_before
+from fleetdeck.operators.sequence import count_before, sum_before
 from fleetdeck.operators.validation import accepted_rows, telemetry_rules
 from fleetdeck.sources.lake import scratch_dir
 from fleetdeck.sources.stored import StoredTable
@@ -33,12 +33,8 @@ def trip_punctuality(delays: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- telemetry of each trip
 
-# Readings are summed up in blocks of ten minutes, and these in blocks 16 times as long, up to 20 years.
-BLOCK_SECONDS, BLOCKS, LEVELS = 600, 16, 6
-
-
-def _block(ts: str) -> Column:
-    return F.floor(epoch_micros(ts) / (BLOCK_SECONDS * 1_000_000))
+# Readings are summed up between the departures and arrivals of their vehicle, and these sums in blocks of 16, 256 and so on.
+BLOCKS, LEVELS = 16, 6
 
 
 def _of_level(blocks: Column, level: Column) -> Column:
@@ -46,8 +42,8 @@ def _of_level(blocks: Column, level: Column) -> Column:
 
 
 def _whole_blocks(first: Column, end: Column) -> Column:
-    """(level, block) of the fewest blocks that fill those of ten minutes from ``first``
-    up to, but without, ``end``: at most 30 of each length, however long the time."""
+    """(level, block) of the fewest blocks that hold the stretches from ``first``
+    up to, but without, ``end``: at most 30 of each length, however many these are."""
 
     def numbers(low: Column, high: Column) -> Column:
         return F.when(low < high, F.sequence(low, high - 1)).otherwise(F.array().cast("array<bigint>"))
@@ -69,36 +65,57 @@ def _totals() -> list[Column]:
     ]
 
 
+# Order of what happens at one moment: a reading then belongs to the trips that begin or end with it.
+DEPARTURE, READING, ARRIVAL = 0, 1, 2
+
+
+def _stretches(events: DataFrame) -> DataFrame:
+    """Number each event's stretch: how many departures and arrivals its vehicle had before."""
+    return count_before(events, ["vehicle_id"], ["at", "kind"], "at", F.col("kind") != READING, "stretch")
+
+
 def trip_telemetry_summary(trip_run: DataFrame, trip: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Valid readings that each trip's vehicle sent between departure and arrival: their
     number, mean speed, highest temperature and the battery used.  Trips without
     readings stay.
 
-    A trip takes ready sums of whole blocks of time, long ones where it lasts long, and
-    single readings only from the ten minutes in which it begins and ends.  So neither a
-    run of months nor a vehicle with very many readings gathers rows in one task.
+    Departures and arrivals cut a vehicle's time into stretches, whose readings are summed
+    up once.  A trip takes these sums, and ready ones of whole blocks of stretches where
+    many other trips of its vehicle begin or end on the way.  So trips are never paired
+    with single readings, however many of both a vehicle has.
     """
+    key, times = ["trip_id", "route_id", "vehicle_id"], ["departed_at", "arrived_at"]
     runs = trip_run.where(F.col("departed_at") <= F.col("arrived_at")).join(
         trip.where(F.col("vehicle_id").isNotNull()).select("trip_id", "route_id", "vehicle_id"), "trip_id"
-    ).withColumns({"from_block": _block("departed_at"), "to_block": _block("arrived_at")})
-    moment = F.struct("ts", "_id", "battery")
+    ).select(*key, *times)
+    ends = F.array(*[F.struct(F.col(at).alias("at"), F.lit(kind).alias("kind")) for at, kind in zip(times, (DEPARTURE, ARRIVAL), strict=True)])
+    marks = runs.select(*key, *times, F.inline(ends))
+    moment = F.struct(F.col("ts").alias("at"), "_id", "battery")
     readings = accepted_rows(telemetry, telemetry_rules()).select(
-        "vehicle_id", "ts", _block("ts").alias("block"), F.lit(1).alias("readings"), "speed", "temp", moment.alias("first"), moment.alias("last")
+        "vehicle_id", F.col("ts").alias("at"), F.lit(READING).alias("kind"), "speed", "temp", moment.alias("moment")
     )
     levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))
-    sums = readings.groupBy("vehicle_id", "block").agg(*_totals()).withColumn("level", levels).withColumn(
-        "block", F.floor(F.col("block") / F.pow(F.lit(BLOCKS), "level"))
-    ).groupBy("vehicle_id", "level", "block").agg(*_totals())
-
-    key, totals = ["trip_id", "route_id", "vehicle_id"], ["readings", "speed", "temp", "first", "last"]
-    whole = runs.select(*key, F.inline(_whole_blocks(F.col("from_block") + 1, F.col("to_block")))).join(sums, ["vehicle_id", "level", "block"])
-    edges = runs.withColumn("block", F.explode(F.array_distinct(F.array("from_block", "to_block")))).join(readings, ["vehicle_id", "block"])
-    within = edges.where((F.col("ts") >= F.col("departed_at")) & (F.col("ts") <= F.col("arrived_at")))
-    none = runs.select(*key, F.lit(0).alias("readings"))
-    found = whole.select(*key, *totals).unionByName(within.select(*key, *totals)).unionByName(none, allowMissingColumns=True)
+    sent = _stretches(readings.unionByName(marks.select("vehicle_id", "at", "kind"), allowMissingColumns=True)).where(F.col("kind") == READING)
+    sums = sent.groupBy("vehicle_id", "stretch").agg(
+        F.count("*").alias("readings"), F.sum("speed").alias("speed"), F.max("temp").alias("temp"),
+        F.min("moment").alias("first"), F.max("moment").alias("last"),
+    ).withColumn("level", levels).withColumn("block", F.floor(F.col("stretch") / F.pow(F.lit(BLOCKS), "level"))).groupBy(
+        "vehicle_id", "level", "block"
+    ).agg(*_totals())
+
+    # A run that is listed twice counts its readings twice.
+    departed = F.col("kind") == DEPARTURE
+    numbered = _stretches(marks).groupBy(*key, *times).agg(
+        F.max(F.when(departed, F.col("stretch"))).alias("before"), F.max(F.when(~departed, F.col("stretch"))).alias("until"),
+        F.count_if(departed).alias("copies"),
+    )
+    blocks = F.inline_outer(_whole_blocks(F.col("before") + 1, F.col("until") + 1))
+    found = numbered.select(*key, "copies", blocks).join(sums, ["vehicle_id", "level", "block"], "left").withColumns(
+        {c: F.col(c) * F.col("copies") for c in ("readings", "speed")}
+    )
     return found.groupBy(*key).agg(*_totals()).select(
-        *key, "readings", F.try_divide("speed", "readings").alias("avg_speed"), F.col("temp").alias("max_temp"),
-        (F.col("first.battery") - F.col("last.battery")).alias("battery_used"),
+        *key, F.coalesce("readings", F.lit(0)).alias("readings"), F.try_divide("speed", "readings").alias("avg_speed"),
+        F.col("temp").alias("max_temp"), (F.col("first.battery") - F.col("last.battery")).alias("battery_used"),
     )
 
 
