@@ -1,24 +1,28 @@
 """Bounded as-of join: match each left row to the newest right row of the same
 key within a look-back interval.
 
-Spark has no as-of join.  Because the interval is bounded, both sides are cut
-into buckets one interval wide: a left row at time t can only match right rows
-in the bucket of ``t - within`` up to the bucket of ``t`` (two buckets), so the
-left rows are expanded to those buckets and joined on ``(key, bucket)`` - an
-equi-join that hashes a hot key's rows across many tasks.  The newest match per
-left row is then picked by a ``max(struct)`` aggregate and joined back to the
-left rows.  No per-key sort of the large side, no Python.
+Spark has no as-of join.  Here both sides are laid in one order of time, and a
+left row takes the last right row before it.  Each key's timeline is cut into
+spans longer than the interval, so that a hot key's rows are spread over many
+tasks.  A right row whose interval reaches into the next span is put there as
+well, so every span holds all that its left rows can match.
+
+No left row is paired with more than one right row: the work grows with the
+number of rows on both sides, however closely those of one key follow each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetdeck.functions.time import epoch_micros
 
+# Length of a span in look-back intervals: one right row in so many is put into two spans.
+SPAN = 10
+
 
 def asof_join(
     left: DataFrame,
@@ -30,61 +34,37 @@ def asof_join(
     right_tiebreak: str,
     right_payload: Sequence[str],
     prefix: str = "",
-    left_key: str = "_id",
 ) -> DataFrame:
     """For each left row, the right row with the same ``by`` value and the
     greatest ``(right_time, right_tiebreak)`` such that
     ``left_time - within_seconds <= right_time <= left_time``.
 
     Returns every left column plus ``prefix + c`` for ``c`` in
-    ``[right_time, *right_payload]``, NULL when nothing matches.  ``left_key``
-    must identify left rows.
+    ``[right_time, *right_payload]``, NULL when nothing matches.
     """
-    width = max(int(round(within_seconds * 1_000_000)), 1)
-    lt, rt = F.col("_l_time"), F.col("_r_time")
-    within = F.expr(f"INTERVAL {int(round(within_seconds * 1_000_000))} MICROSECONDS")
+    within = int(round(within_seconds * 1_000_000))
+    interval = F.expr(f"INTERVAL {within} MICROSECONDS")
+    width = F.lit(max(within, 1) * SPAN)
 
-    lcols = left.columns
-    l = left.select(
-        *[F.col(c) for c in lcols],
-        F.col(by).alias("_l_by"),
-        F.col(left_time).alias("_l_time"),
-    ).withColumn(
-        "_bucket",
-        F.explode(
-            F.sequence(
-                F.floor((epoch_micros(F.col("_l_time")) - F.lit(width)) / F.lit(width)).cast("bigint"),
-                F.floor(epoch_micros(F.col("_l_time")) / F.lit(width)).cast("bigint"),
-            )
-        ),
-    )
-    payload = [right_time, right_tiebreak, *[c for c in right_payload if c not in (right_time, right_tiebreak)]]
-    r = right.where(F.col(by).isNotNull() & F.col(right_time).isNotNull()).select(
-        F.col(by).alias("_r_by"),
-        F.col(right_time).alias("_r_time"),
-        *[F.col(c).alias(f"_r_{c}") for c in payload if c != right_time],
-        F.floor(epoch_micros(F.col(right_time)) / F.lit(width)).cast("bigint").alias("_bucket"),
+    # Left rows without a key or time match nothing; they are dealt out by their values.
+    placed = F.col(by).isNotNull() & F.col(left_time).isNotNull()
+    rows = left.select(
+        F.col(by).alias("_by"), F.col(left_time).alias("_time"),
+        F.when(placed, F.floor(epoch_micros(left_time) / width)).otherwise(F.xxhash64(*left.columns)).alias("_span"),
+        F.struct(*left.columns).alias("_left"),
     )
-    cond = (
-        (F.col("_l_by") == F.col("_r_by"))
-        & (l["_bucket"] == r["_bucket"])
-        & (rt >= lt - within)
-        & (rt <= lt)
+    carried = list(dict.fromkeys([right_time, right_tiebreak, *right_payload]))
+    micros = epoch_micros(right_time)
+    spans = F.array_distinct(F.array(F.floor(micros / width), F.floor((micros + F.lit(within)) / width)))
+    candidates = right.where(F.col(by).isNotNull() & F.col(right_time).isNotNull()).select(
+        F.col(by).alias("_by"), F.col(right_time).alias("_time"), F.explode(spans).alias("_span"), F.struct(*carried).alias("_right")
     )
-    match = F.struct(
-        F.col("_r_time").alias(right_time),
-        *[F.col(f"_r_{c}").alias(c) for c in payload if c != right_time],
+    # At one time, left rows come after all right rows.
+    so_far = Window.partitionBy("_by", "_span").orderBy("_time", F.col("_right").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    # An inner join lets Spark broadcast whichever side is small at run time
-    # (usually the left rows), so the large right side is probed in place
-    # rather than shuffled; the best match per left row is then joined back
-    # to the left rows, which keeps those without a match.
-    best = (
-        l.select(left_key, "_l_by", "_l_time", "_bucket")
-        .join(r, cond, "inner")
-        .groupBy(F.col(left_key).alias("_l_key"))
-        .agg(F.max(match).alias("_match"))
+    newest = candidates.unionByName(rows, allowMissingColumns=True).withColumn("_match", F.last("_right", ignorenulls=True).over(so_far))
+    near = F.col(f"_match.{right_time}") >= F.col("_time") - interval
+    return newest.where(F.col("_left").isNotNull()).select(
+        "_left.*", *[F.when(near, F.col(f"_match.{c}")).alias(prefix + c) for c in dict.fromkeys([right_time, *right_payload])]
     )
-    wanted = [right_time, *[c for c in right_payload if c != right_time]]
-    out = left.join(best, left[left_key] == best["_l_key"], "left")
-    return out.select(*[left[c] for c in lcols], *[F.col("_match")[c].alias(prefix + c) for c in wanted])

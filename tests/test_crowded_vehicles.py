@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fleetdeck.plans import trips
+from fleetdeck.plans import alerts, doors, trips
 
 T0 = dt.datetime(2026, 4, 30, 12)
 ROWS = 600
@@ -51,3 +51,15 @@ def test_trips_of_one_vehicle_at_the_same_time(spark, fixed_plans):
     assert {r.trip_id: r.readings for r in rows} == {k: ROWS - k for k in range(ROWS)}
     assert all(r.battery_used == pytest.approx((ROWS - 1 - r.trip_id) / 10) for r in rows)
     assert most < ROWS * 60  # all pairs would be 180,300
+
+
+def test_alerts_and_doors_take_one_reading_each(spark, fixed_plans):
+    raised = each_tenth_second(spark).withColumns({"alert_type": F.lit("OVER_SPEED"), "severity": F.lit("LOW")})
+    rows, most = rows_and_most_joined(alerts.alert_locations(raised, readings(spark)))
+    assert {r["_id"]: r.lon for r in rows} == {f"{k:04}": k / 10 for k in range(ROWS)}
+    assert most <= ROWS
+
+    opened = each_tenth_second(spark).withColumns({"door": F.lit("FRONT"), "status": F.lit("OPEN")})
+    rows, most = rows_and_most_joined(doors.door_open_while_moving(opened, readings(spark)))
+    assert {r["_id"]: r.speed for r in rows} == {f"{k:04}": float(k % 100) for k in range(ROWS) if k % 100 > 5}
+    assert most <= ROWS
