secret_scan: test ordinary text without making a string of every window

Symptom: comparing strings with ordinary text took most of the scan's time: 542 CPU seconds per GB of input in all.
Evidence: of 276 task seconds over 0.51 GB, 242 went to the pass over ordinary text. For every length it filtered the text again, made a Python string of each window and worked out each symbol's deviation anew in arrays larger than the processor's cache.
Fix: the text is filtered once per encoding, windows stay in one run of bytes, deviations come from a table, and about 50,000 characters are tested at a time.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 656 -> 306 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 37 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5208 -> 1707 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 116 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 267 -> 180 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -45,14 +45,19 @@ ENCODINGS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=",
 }
 _SETS = [frozenset(symbols) for symbols in ENCODINGS.values()]
-_ORDER = [np.array([symbols.find(chr(c)) for c in range(128)]) for symbols in ENCODINGS.values()]
 _SIZES = np.array([len(symbols) for symbols in ENCODINGS.values()])
+# For each encoding and ASCII character: the symbol's place in the alphabet, and its distance
+# from the middle of the alphabet in standard deviations of a random symbol.
+_PLACE = np.array([[symbols.find(chr(c)) for c in range(128)] for symbols in ENCODINGS.values()])
+_LEVEL = (_PLACE - (_SIZES[:, None] - 1) / 2) / np.sqrt((_SIZES[:, None] ** 2 - 1) / 12)
 _OTHERS = [bytes(c for c in range(128) if chr(c) not in symbols) for symbols in ENCODINGS.values()]
 
 # The battery's statistic is sorted into bins of this width for the cuts.
 BIN, BINS = 0.5, 400
 # Random strings stay far below this value of the statistic.
 NOT_RANDOM = 60
+# Characters of ordinary text tested at a time; their arrays of numbers then fit a processor's cache.
+TESTED_AT_ONCE = 50_000
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -72,42 +77,45 @@ def encoding_of(string: str) -> int:
     return next(k for k, known in enumerate(_SETS) if symbols <= known)
 
 
-def randomness(strings: list[str], encodings: np.ndarray) -> np.ndarray:
+def randomness(text: bytes, lengths: np.ndarray, encodings: np.ndarray) -> np.ndarray:
     """How far each string is from random symbols of its encoding: the sum of the
     squared deviates of three tests (about 3 for random strings).
 
-    The tests are chi-squared for equal use of all symbols (only overuse counts),
-    the number of runs above and below the middle of the alphabet, and the serial
-    correlation of neighbours.
+    ``text`` holds the strings one after another; ``lengths`` are all over 1.  The tests
+    are chi-squared for equal use of all symbols (only overuse counts), the number of runs
+    above and below the middle of the alphabet, and the serial correlation of neighbours.
     """
-    if not strings:
+    if not len(lengths):
         return np.zeros(0)
-    raw = np.frombuffer("".join(strings).encode(), np.uint8)
-    lengths = np.fromiter(map(len, strings), np.int64, len(strings))
-    owner = np.repeat(np.arange(len(strings)), lengths)
-    kind = encodings[owner]
-    symbol = np.stack(_ORDER)[kind, raw]
+    first = np.cumsum(lengths) - lengths
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    character = np.repeat(encodings * 128, lengths) + np.frombuffer(text, np.uint8)
     size = _SIZES[encodings]
-    used = np.bincount(owner * 128 + symbol, minlength=128 * len(strings)).reshape(-1, 128)
+    most = size.max()
+    used = np.bincount(owner * most + _PLACE.ravel()[character], minlength=most * len(lengths)).reshape(-1, most)
     squares = np.einsum("ij,ij->i", used, used).astype(float)
     free = size - 1
     uniform = (squares * size / lengths - lengths - free) / np.sqrt(2.0 * free)
 
-    level = (symbol - (size[owner] - 1) / 2) / np.sqrt((size[owner] ** 2 - 1) / 12)
-    pair = owner[1:] == owner[:-1]
-    serial = np.bincount(owner[1:][pair], weights=(level[1:] * level[:-1])[pair], minlength=len(strings)) / np.sqrt(lengths - 1)
+    # A string's first symbol has no neighbour before it.
+    level = _LEVEL.ravel()[character]
+    product = np.append(0.0, level[1:] * level[:-1])
+    product[first] = 0
+    serial = np.bincount(owner, weights=product) / np.sqrt(lengths - 1)
     high = level > 0
-    above = np.bincount(owner, weights=high, minlength=len(strings))
+    turn = np.append(False, high[1:] != high[:-1])
+    turn[first] = False
+    above = np.add.reduceat(high, first, dtype=np.int64)
     below = lengths - above
-    turns = 1 + np.bincount(owner[1:][pair], weights=(high[1:] != high[:-1])[pair], minlength=len(strings))
+    turns = 1 + np.add.reduceat(turn, first, dtype=np.int64)
     mean = 2 * above * below / lengths + 1
     spread = np.sqrt(np.maximum((mean - 1) * (mean - 2) / (lengths - 1), 1e-9))
     runs = np.where((above > 0) & (below > 0), (turns - mean) / np.maximum(spread, 1e-3), 10.0)
     return np.maximum(uniform, 0) ** 2 + np.clip(runs, -10, 10) ** 2 + np.clip(serial, -10, 10) ** 2
 
 
-def _bins(strings: list[str], encodings: np.ndarray) -> np.ndarray:
-    return np.minimum(randomness(strings, encodings) / BIN, BINS).astype(np.int64)
+def _bins(text: bytes, lengths: np.ndarray, encodings: np.ndarray) -> np.ndarray:
+    return np.minimum(randomness(text, lengths, encodings) / BIN, BINS).astype(np.int64)
 
 
 def _stratum(lengths: np.ndarray, encodings: np.ndarray) -> np.ndarray:
@@ -131,9 +139,10 @@ def scan(docs: DataFrame) -> DataFrame:
                     places.append((m.start(), m.end()))
                     owners.append(number)
         kinds = np.array([encoding_of(string) for string in strings], np.int64)
-        strata = _stratum(np.fromiter(map(len, strings), np.float64, len(strings)), kinds)
+        lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+        strata, bins = _stratum(lengths, kinds), _bins("".join(strings).encode(), lengths, kinds)
         out = [[] for _ in texts]
-        for number, stratum, at, (start, end) in zip(owners, strata.tolist(), _bins(strings, kinds).tolist(), places, strict=True):
+        for number, stratum, at, (start, end) in zip(owners, strata.tolist(), bins.tolist(), places, strict=True):
             out[number].append({"stratum": stratum, "bin": at, "start": start, "end": end})
         return {
             "doc_id": batch.column(0),
@@ -154,15 +163,19 @@ def ordinary_text(docs: DataFrame, strata: list[int]) -> DataFrame:
 
     def work(batch: pa.RecordBatch) -> dict[str, object]:
         prose = _STRING.sub("", "\n".join(text or "" for text in batch.column(0).to_pylist())).encode("ascii", "ignore")
+        lines = {kind: (prose if kind in (2, 5) else prose.lower()).translate(None, _OTHERS[kind]) for kind in {x // 100 for x in strata}}
         out = {"stratum": [], "bin": [], "windows": []}
         for stratum in strata:
             kind, length = stratum // 100, max(MIN_RANDOM, math.ceil(2 ** (stratum % 100 / 2)))
-            line = (prose if kind in (2, 5) else prose.lower()).translate(None, _OTHERS[kind]).decode()
-            windows = [line[k : k + length] for k in range(0, len(line) - length + 1, length)]
-            bins, counts = np.unique(_bins(windows, np.full(len(windows), kind)), return_counts=True)
+            line, most, counts = lines[kind], max(1, TESTED_AT_ONCE // length), np.zeros(BINS + 1, np.int64)
+            for start in range(0, len(line), most * length):
+                windows = min(most, (len(line) - start) // length)
+                tested = line[start : start + windows * length]
+                counts += np.bincount(_bins(tested, np.full(windows, length), np.full(windows, kind)), minlength=BINS + 1)
+            bins = np.flatnonzero(counts)
             out["stratum"] += [stratum] * len(bins)
             out["bin"] += bins.tolist()
-            out["windows"] += counts.tolist()
+            out["windows"] += counts[bins].tolist()
         return out
 
     counted = map_texts(docs, [F.col("text")], "stratum int, bin int, windows long", work)
