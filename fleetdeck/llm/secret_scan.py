secret_scan: search for long strings only in texts that have one

Symptom: the scan spent 237 CPU seconds per GB of input, also where no text held a long string.
Evidence: on 2,000 documents, splitting every text into words to see whether one is long took 18 ns a character and the search for long strings 26 ns, while 4 to 8% of the texts had any.
Fix: each text is first turned into an outline of its symbols, in which a long string is a plain run (4 ns a character); only texts with such a run are searched. Both passes over the documents use this.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 656 -> 306 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 37 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5208 -> 1707 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 116 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 267 -> 180 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -44,6 +44,8 @@ ENCODINGS = {
     "base36": "0123456789abcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=",
 }
+# Turns the bytes of a text into "x" for symbols of long strings and spaces for all others.
+_OUTLINE = bytes(ord("x" if chr(c) in ENCODINGS["base64"] else " ") for c in range(256))
 _SETS = [frozenset(symbols) for symbols in ENCODINGS.values()]
 _SIZES = np.array([len(symbols) for symbols in ENCODINGS.values()])
 # For each encoding and ASCII character: the symbol's place in the alphabet, and its distance
@@ -60,6 +62,11 @@ NOT_RANDOM = 60
 TESTED_AT_ONCE = 50_000
 
 
+def has_long_string(text: str) -> bool:
+    """Whether ``_STRING`` is anywhere in ``text``, found out much faster than by a search for it."""
+    return b"x" * MIN_RANDOM in text.encode().translate(_OUTLINE)
+
+
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of the three known forms, in order of place, then kind."""
     found = []
@@ -130,10 +137,10 @@ def scan(docs: DataFrame) -> DataFrame:
         found, texts = [], [text or "" for text in batch.column(1).to_pylist()]
         strings, places, owners = [], [], []
         for number, text in enumerate(texts):
-            long_word = max(map(len, text.split()), default=0) >= MIN_RANDOM
-            known = known_secrets(text) if long_word or ":" in text or "=" in text else []
+            long_string = has_long_string(text)
+            known = known_secrets(text) if long_string or ":" in text or "=" in text else []
             found.append(known)
-            for m in _STRING.finditer(text) if long_word else ():
+            for m in _STRING.finditer(text) if long_string else ():
                 if not any(start < m.end() and m.start() < end for start, _, end in known):
                     strings.append(m[0])
                     places.append((m.start(), m.end()))
@@ -162,7 +169,8 @@ def ordinary_text(docs: DataFrame, strata: list[int]) -> DataFrame:
     strings, cut into windows of each stratum's alphabet and shortest length."""
 
     def work(batch: pa.RecordBatch) -> dict[str, object]:
-        prose = _STRING.sub("", "\n".join(text or "" for text in batch.column(0).to_pylist())).encode("ascii", "ignore")
+        texts = [text or "" for text in batch.column(0).to_pylist()]
+        prose = "\n".join(_STRING.sub("", text) if has_long_string(text) else text for text in texts).encode("ascii", "ignore")
         lines = {kind: (prose if kind in (2, 5) else prose.lower()).translate(None, _OTHERS[kind]) for kind in {x // 100 for x in strata}}
         out = {"stratum": [], "bin": [], "windows": []}
         for stratum in strata:

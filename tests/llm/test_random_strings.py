@@ -49,3 +49,20 @@ def test_ordinary_text_is_cut_into_windows_from_end_to_end(spark):
             value = secret_scan.randomness(line[k : k + length].encode(), np.array([length]), np.array([stratum // 100]))[0]
             expected[stratum, min(int(value / secret_scan.BIN), secret_scan.BINS)] += 1
     assert {(r.stratum, r.bin): r.windows for r in found} == expected
+
+
+def test_long_strings_are_noticed_wherever_a_search_finds_them():
+    edges = ["", "x" * 19, "x" * 20, "x" * 19 + " x", "é" * 30, "é" + "aB3+/-_=" * 3, "x" * 19 + "." + "y" * 20, "a" * 10 + "\n" + "a" * 10]
+    assert [secret_scan.has_long_string(text) for text in edges] == [False, False, True, False, False, True, True, False]
+    rng = random.Random(7)
+    for _ in range(300):
+        text = "".join(rng.choices("ab=-. é", weights=[30, 30, 5, 5, 2, 2, 2], k=80))
+        assert secret_scan.has_long_string(text) == bool(secret_scan._STRING.search(text))
+
+
+def test_known_forms_are_found_in_texts_without_a_long_string(spark):
+    # The password is made up for the test.
+    texts = ["token=abcdef", "secret : abcdef", "a" * 19, "é" * 40, None, "token=abcdef"]
+    found = secret_scan.find_secrets(table(spark, list(zip([1, 2, 3, 4, 5, 1], texts, strict=True)))).collect()
+    spans = sorted((r.doc_id, [(s.start, s.kind, s.end) for s in r.spans]) for r in found)
+    assert spans == [(1, [(0, 0, 12)]), (1, [(0, 0, 12)]), (2, [(0, 0, 15)]), (3, []), (4, []), (5, [])]
