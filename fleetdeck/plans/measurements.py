@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetdeck.functions.clock import as_of_value, job_as_of, ts_literal
 from fleetdeck.plans.ingest import store_alerts, store_telemetry
 from fleetdeck.plans.series import load_congestion_series, load_sensor_series
-from fleetdeck.sources.lake import scratch_dir
+from fleetdeck.sources.lake import read_once, scratch_dir
 from fleetdeck.sources.stored import StoredTable
 from fleetdeck.sources.tables import FleetTables
 
@@ -26,11 +27,16 @@ def load_measurements(tables: FleetTables, path: str, load: str, chosen: Column)
     def places(name: str) -> tuple[str, str]:
         return f"{path}/{name}", f"{path}/quarantine/{name}"
 
+    def stored(store: Callable, rows: DataFrame, *paths: str):
+        # A load may be a small part of a table, which is searched for it once, not for every write.
+        with read_once(rows):
+            return store(rows, *paths, load)
+
     return {
-        "vehicle_telemetry": store_telemetry(tables.vehicle_telemetry.where(chosen), *places("vehicle_telemetry"), load)[0],
-        "vehicle_alerts": store_alerts(tables.vehicle_alerts.where(chosen), *places("vehicle_alerts"), load)[0],
-        "sensor_reading": load_sensor_series(tables.sensor_reading.where(chosen), *places("sensor_reading"), load),
-        "road_congestion_ts": load_congestion_series(tables.road_congestion_ts.where(chosen), f"{path}/road_congestion_ts", load),
+        "vehicle_telemetry": stored(store_telemetry, tables.vehicle_telemetry.where(chosen), *places("vehicle_telemetry"))[0],
+        "vehicle_alerts": stored(store_alerts, tables.vehicle_alerts.where(chosen), *places("vehicle_alerts"))[0],
+        "sensor_reading": stored(load_sensor_series, tables.sensor_reading.where(chosen), *places("sensor_reading")),
+        "road_congestion_ts": stored(load_congestion_series, tables.road_congestion_ts.where(chosen), f"{path}/road_congestion_ts"),
     }
 
 
